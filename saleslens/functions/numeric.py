@@ -59,3 +59,20 @@ def normal_survival(x: Column, mean: Column, sd: Column) -> Column:
 def normal_pdf(x: Column, mean: Column, sd: Column) -> Column:
     z = (x - mean) / sd
     return F.exp(F.lit(-0.5) * z * z) / (sd * F.lit((2 * 3.141592653589793) ** 0.5))
+
+
+def pct_half_up(num: Column, den: Column, places: int = 2) -> Column:
+    """round(100 * num / den, places) half up, exact for cent amounts; null when den is 0.
+
+    ``num`` and ``den`` hold at most two decimals. Both are scaled to whole
+    cents and the quotient is rounded with exact integer arithmetic, so a
+    value just below a half is never pushed over it by an intermediate rounding.
+    """
+    scale = 10 ** places
+    n = (num * 100).cast("decimal(38,0)")
+    d = (den * 100).cast("decimal(38,0)")
+    numerator = (F.lit(2 * 100 * scale) * F.abs(n) + F.abs(d)).cast("decimal(38,0)")
+    denominator = F.nullif((F.lit(2) * F.abs(d)).cast("decimal(38,0)"), F.lit(0))
+    whole = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
+    sign = (F.signum(n) * F.signum(d)).cast("decimal(1,0)")
+    return ((sign * whole).cast("double") / F.lit(float(scale)))

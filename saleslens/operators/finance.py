@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens import config
-from saleslens.functions.numeric import dec
+from saleslens.functions.numeric import dec, pct_half_up
 from saleslens.operators.returns import is_cancelled, is_returned
 
 FINANCE_COLUMNS = ["cogs", "gross_profit", "gross_margin_pct", "packaging_cost",
@@ -23,8 +23,7 @@ NET_PROFIT_COSTS = ["cogs", "packaging_cost", "shipping_cost", "fuel_surcharge",
 
 
 def _pct_of_amount(col) -> F.Column:
-    return F.when(F.col("amount") == 0, F.lit(0.0)).otherwise(
-        F.round(dec(100, 0) * col / F.col("amount"), 2).cast("double"))
+    return F.when(F.col("amount") == 0, F.lit(0.0)).otherwise(pct_half_up(col, F.col("amount")))
 
 
 def add_finance(lines: DataFrame) -> DataFrame:

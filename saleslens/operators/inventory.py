@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saleslens import config
 from saleslens.config import DEFAULT_RULES, Rules
-from saleslens.functions.numeric import clip, normal_survival
+from saleslens.functions.numeric import clip, dec, normal_survival
 from saleslens.operators.joins import attach_key_stats, attach_scalars
 
 INVENTORY_COLUMNS = ["safety_stock", "reorder_point", "reorder_quantity", "inventory_available",
@@ -116,6 +116,7 @@ def add_inventory(lines: DataFrame, sku_profile: DataFrame, rules: Rules = DEFAU
                .withColumns({
                    "inventory_turnover": turnover,
                    "dead_stock_flag": F.when((F.col("inventory_age_days") > rules.dead_stock_age_days)
-                                             & (d < rules.dead_stock_daily_units), F.lit(1)).otherwise(F.lit(0)),
+                                             & (F.col("total_sold") < dec(rules.dead_stock_daily_units)
+                                                * F.col("_days")), F.lit(1)).otherwise(F.lit(0)),
                    "stockout_probability": stockout,
                }))

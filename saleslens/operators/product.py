@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saleslens import config
 from saleslens.config import DEFAULT_RULES, Rules
-from saleslens.functions.numeric import clip
+from saleslens.functions.numeric import clip, dec
 from saleslens.operators.inventory import sku_demand, stock_policy, valid_demand
 from saleslens.operators.joins import attach_scalars
 from saleslens.operators.ordering import global_positions
@@ -30,9 +30,10 @@ def abc_classes(sku: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ranked = global_positions(sold, "_valid_revenue", ["sku"], descending=True,
                               sum_col="_valid_revenue")
     ranked = attach_scalars(ranked, sold.agg(F.sum("_valid_revenue").alias("_total_revenue")))
-    share = F.col("_running").cast("double") / F.col("_total_revenue").cast("double")
-    label = (F.when(share <= rules.abc_a_share, F.lit("A"))
-              .when(share <= rules.abc_b_share, F.lit("B"))
+    # cumulative share <= threshold, compared exactly in decimals
+    running, total = F.col("_running"), F.col("_total_revenue")
+    label = (F.when(running <= dec(rules.abc_a_share) * total, F.lit("A"))
+              .when(running <= dec(rules.abc_b_share) * total, F.lit("B"))
               .otherwise(F.lit("C")))
     return ranked.select("sku", label.alias("abc_class"))
 
@@ -42,11 +43,22 @@ def xyz_classes(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     weekly = (lines.where(valid_demand(F.col("status")) & F.col("sale_date").isNotNull())
                    .groupBy("sku", F.date_trunc("week", F.col("sale_date")).alias("_week"))
                    .agg(F.sum("qty").alias("_week_qty")))
-    per_sku = weekly.groupBy("sku").agg(F.avg("_week_qty").alias("_m"),
-                                        F.stddev_samp("_week_qty").alias("_s"))
-    cv = F.when(F.col("_m") > 0, F.col("_s") / F.col("_m")).otherwise(F.lit(0.0))
-    label = (F.when(cv <= rules.xyz_x_cv, F.lit("X"))
-              .when(cv <= rules.xyz_y_cv, F.lit("Y"))
+    # Weekly sums are whole units, so cv <= t is decided exactly:
+    # n * (n * sum(x^2) - sum(x)^2) <= t^2 * (n - 1) * sum(x)^2.
+    x = F.col("_week_qty").cast("decimal(38,0)")
+    per_sku = weekly.groupBy("sku").agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
+                                        F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2"))
+    n, s1, s2 = F.col("_n"), F.col("_s1"), F.col("_s2")
+    spread = n * (n * s2 - s1 * s1)
+    scale = (n - 1) * s1 * s1
+
+    def within(t):
+        return spread <= dec(t * t) * scale
+
+    label = (F.when(s1 <= 0, F.lit("X"))
+              .when(n < 2, F.lit("Z"))
+              .when(within(rules.xyz_x_cv), F.lit("X"))
+              .when(within(rules.xyz_y_cv), F.lit("Y"))
               .otherwise(F.lit("Z")))
     return per_sku.select("sku", label.alias("xyz_class"))
 
@@ -55,7 +67,8 @@ def sku_profile(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per SKU with demand statistics, stock policy and product labels."""
     demand = stock_policy(sku_demand(lines))
     age = F.coalesce(F.datediff(F.col("_last_sale"), F.col("first_valid_sale")), F.lit(0))
-    d = F.col("daily_demand")
+    # daily demand = sold / days; thresholds are compared without division
+    sold, days = F.col("total_sold"), F.col("_days")
     profile = (demand
                .join(abc_classes(demand, rules), "sku", "left")
                .join(xyz_classes(lines, rules), "sku", "left")
@@ -66,8 +79,8 @@ def sku_profile(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                                        .when(age <= rules.growth_days, F.lit("Growth"))
                                        .when(age <= rules.maturity_days, F.lit("Maturity"))
                                        .otherwise(F.lit("Decline")),
-                   "velocity_class": F.when(d >= rules.fast_daily_units, F.lit("Fast"))
-                                      .when(d >= rules.medium_daily_units, F.lit("Medium"))
+                   "velocity_class": F.when(sold >= dec(rules.fast_daily_units) * days, F.lit("Fast"))
+                                      .when(sold >= dec(rules.medium_daily_units) * days, F.lit("Medium"))
                                       .otherwise(F.lit("Slow")),
                }))
     return profile.drop("_valid_revenue")
