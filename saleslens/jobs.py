@@ -9,13 +9,22 @@ so every report starts from a short plan over Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslens.operators import enrich as enrich_ops
 from saleslens.operators.customer import with_customer_key
-from saleslens.operators.inventory import cumulative_sold, sku_demand_stats
+from saleslens.operators.inventory import sku_demand_stats
+from saleslens.plans import customers as cust_plans
+from saleslens.plans import inventory as inv_plans
+from saleslens.plans import marketing as mkt_plans
+from saleslens.plans import products as prod_plans
+from saleslens.plans import profit as profit_plans
+from saleslens.plans import reports as report_plans
+from saleslens.plans import returns as ret_plans
+from saleslens.plans import warehouse as wh
 from saleslens.session import written_table
 from saleslens.sources import current_lines as cl
-from saleslens.sources.tables import read_category_rates, read_state_tiers
+from saleslens.sources.tables import read_category_rates, read_order_lines, read_state_tiers
 
 
 def current_lines_table(spark: SparkSession, base: str) -> DataFrame:
@@ -77,3 +86,269 @@ def sku_demand(spark: SparkSession, base: str) -> DataFrame:
 
 def running_stock(spark: SparkSession, base: str) -> DataFrame:
     return enriched_table(spark, base).select("row_index", "sku", "inventory_available")
+
+
+
+# ---- profit reports over the enriched lines ------------------------------------------------------
+
+def pnl_decomposition(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.pnl_decomposition(e)
+
+def pnl_bridge(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.pnl_bridge(profit_plans.pnl_decomposition(e))
+
+def leakage_by_driver(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.leakage_by_driver(e)
+
+def category_profit(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.category_profit(e)
+
+def category_pareto(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.category_pareto(profit_plans.category_profit(e))
+
+def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.monthly_trend(e)
+
+def top_loss_skus(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.top_loss_skus(e)
+
+def profit_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return profit_plans.profit_insights(spark, e)
+
+# ---- customer reports over the enriched lines ----------------------------------------------------
+
+def segment_profitability(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.segment_profitability(e)
+
+def channel_profitability(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.channel_profitability(e)
+
+def repeat_vs_new(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.repeat_vs_new(e)
+
+def clv_box_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.clv_box_by_segment(e)
+
+def month_segment_orders(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.month_segment_orders(e)
+
+def customer_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return cust_plans.customer_insights(spark, e)
+
+# ---- product reports over the enriched lines -----------------------------------------------------
+
+def category_performance(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.category_performance(e)
+
+def abc_summary(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.abc_summary(e)
+
+def velocity_summary(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.velocity_summary(e)
+
+def product_ranking(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.product_ranking(e)
+
+def top_bottom_products(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.top_bottom_products(prod_plans.product_ranking(e))
+
+def return_vs_contribution(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.return_vs_contribution(e)
+
+def product_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return prod_plans.product_insights(spark, e)
+
+# ---- inventory reports over the enriched lines ---------------------------------------------------
+
+def warehouse_performance(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return inv_plans.warehouse_performance(e)
+
+def dead_stock_by_category(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return inv_plans.dead_stock_by_category(e)
+
+def inventory_age_histogram(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return inv_plans.inventory_age_histogram(e)
+
+def stockout_risk_by_category(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return inv_plans.stockout_risk_by_category(e)
+
+def inventory_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return inv_plans.inventory_insights(spark, e)
+
+# ---- marketing reports over the enriched lines ---------------------------------------------------
+
+def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return mkt_plans.campaign_performance(e)
+
+def channel_marketing(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return mkt_plans.channel_marketing(e)
+
+def marketing_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return mkt_plans.marketing_insights(spark, e)
+
+# ---- returns reports over the enriched lines -----------------------------------------------------
+
+def return_reason_costs(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.return_reason_costs(e)
+
+def courier_performance(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.courier_performance(e)
+
+def return_cost_by_category(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.return_cost_by_category(e)
+
+def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.order_status_funnel(e)
+
+def returns_insights(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.returns_insights(spark, e)
+
+
+# ---- star schema ---------------------------------------------------------------------------
+
+def star_tables(spark: SparkSession, base: str, internal: bool = False) -> dict[str, DataFrame]:
+    """The seven dimensions and the fact, each written once and re-read.
+
+    With ``internal`` the dimensions keep their per-key line counts (used to
+    spread hot keys when the fact is linked); published tables drop them.
+    """
+    enriched = enriched_table(spark, base)
+    dims = {name: written_table(spark, base, name, lambda b=builder: b(enriched))
+            for name, builder in wh.DIMENSION_BUILDERS.items()}
+    fact = written_table(spark, base, "fact_sales", lambda: wh.fact_sales(enriched, dims))
+    tables = dims if internal else {n: wh.published(d) for n, d in dims.items()}
+    return {**tables, "fact_sales": fact}
+
+
+def staging_checks(spark: SparkSession, base: str) -> DataFrame:
+    return wh.staging_checks(current_lines_table(spark, base))
+
+
+def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Staging checks, the eight tables, key checks (must pass), the reporting view."""
+    staging_checks(spark, base).collect()
+    tables = star_tables(spark, base)
+    failed = wh.key_checks(tables).where(~F.col("passed")).collect()
+    if failed:
+        raise ValueError(f"star schema key checks failed: {[r.asDict() for r in failed]}")
+    wh.reporting_view(tables, register=True)
+    return wh.table_counts(tables)
+
+
+def _star(name: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return star_tables(spark, base)[name]
+    job.__name__ = name
+    job.__doc__ = f"The {name} table of the star schema."
+    return job
+
+
+dim_date = _star("dim_date")
+dim_customer = _star("dim_customer")
+dim_product = _star("dim_product")
+dim_location = _star("dim_location")
+dim_marketing = _star("dim_marketing")
+dim_inventory = _star("dim_inventory")
+dim_returns = _star("dim_returns")
+fact_sales = _star("fact_sales")
+
+
+def key_checks(spark: SparkSession, base: str) -> DataFrame:
+    return wh.key_checks(star_tables(spark, base))
+
+
+def reporting_view(spark: SparkSession, base: str) -> DataFrame:
+    return wh.reporting_view(star_tables(spark, base), register=True)
+
+
+def catalog_profile(spark: SparkSession, base: str) -> DataFrame:
+    return wh.catalog_profile(spark, star_tables(spark, base))
+
+
+def grain_report(spark: SparkSession, base: str) -> DataFrame:
+    return wh.grain_report(current_lines_table(spark, base))
+
+
+def layer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    raw_typed = cl.type_lines(read_order_lines(spark, base))
+    return wh.layer_reconciliation(raw_typed, current_lines_table(spark, base), enriched_table(spark, base),
+                                   star_tables(spark, base)["fact_sales"])
+
+
+# ---- dashboard and report measures over the star schema ------------------------------------
+
+def kpi_tiles(spark: SparkSession, base: str) -> DataFrame:
+    return report_plans.kpi_tiles(star_tables(spark, base)["fact_sales"])
+
+
+def monthly_revenue_first12(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.monthly_revenue_first12(t["fact_sales"], t["dim_date"])
+
+
+def revenue_by_category_star(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.revenue_by_category_star(t["fact_sales"], t["dim_product"])
+
+
+def profit_by_month_name(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.profit_by_month_name(t["fact_sales"], t["dim_date"])
+
+
+def rfm_per_customer(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.rfm_per_customer(t["fact_sales"], t["dim_date"])
+
+
+def quarterly_revenue_profit(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.quarterly_revenue_profit(t["fact_sales"], t["dim_date"])
+
+
+def top_products_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.top_products_by_revenue(t["fact_sales"], t["dim_product"])
+
+
+def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = star_tables(spark, base)
+    return report_plans.top_customers_by_revenue(t["fact_sales"], t["dim_customer"])
+
+
+def latest_vs_prior_month(spark: SparkSession, base: str) -> DataFrame:
+    return report_plans.latest_vs_prior_month(profit_plans.monthly_trend(enriched_table(spark, base)))

@@ -1,9 +1,12 @@
-"""Positions and running sums in one global order without a single-task window.
+"""Positions, running sums and exact quantiles without a single-task sort.
 
-A window with no PARTITION BY sorts every row in one task. Here rows are cut
-into ranges of the order value (range bounds from approximate quantiles), each
-range is ordered in its own task, and every range starts from the totals of
-the ranges before it (at most ``buckets`` rows, so that step is small).
+A window with no PARTITION BY (or a PARTITION BY on a group that may hold a
+third of all rows) sorts all of that in one task. Here rows of each group are
+cut into ranges of the order value (range bounds from approximate quantiles
+per group), each (group, range) is ordered in its own task, and every range
+starts from the totals of the ranges before it, a table of at most
+``buckets`` rows per group. Equal values always share a range, so ties are
+ordered exactly.
 """
 
 from __future__ import annotations
@@ -12,40 +15,131 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_positions(df: DataFrame, value: str, ties: list[str], descending: bool = True,
-                     sum_col: str | None = None, buckets: int = 64,
-                     position_col: str = "_position", running_col: str = "_running") -> DataFrame:
-    """Add the 1-based position of each row in the order (value, *ties) and,
-    when ``sum_col`` is given, the running sum of it up to and including the row.
-
-    Rows with a null ``value`` are ordered last (then by ``ties``).
-    Rows with equal ``value`` always fall in one range, so tie order is exact.
-    A range whose rows all share a value of zero weight is ordered like any
-    other; ranges are balanced by the quantiles of ``value``.
-    """
-    weight = F.col(sum_col) if sum_col else F.lit(0)
+def _with_range(df: DataFrame, partition: list[str], value: str, descending: bool,
+                buckets: int) -> tuple[DataFrame, list[str]]:
+    groups = list(partition) or ["_all"]
+    data = df if partition else df.withColumn("_all", F.lit(0))
     key = F.col(value).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(F.percentile_approx(key, probs, 10_000).alias("b")).scalar()
+    bounds = data.groupBy(*groups).agg(F.percentile_approx(key, probs, 10_000).alias("_bounds"))
+    # one row per group: a bounded lookup as long as the number of groups is
+    joined = data.join(F.broadcast(bounds) if not partition else bounds, groups)
     if descending:
         rng = F.size(F.filter(F.col("_bounds"), lambda b: b > key))
     else:
         rng = F.size(F.filter(F.col("_bounds"), lambda b: b < key))
     rng = F.when(key.isNull(), F.lit(buckets)).otherwise(rng)
-    ranged = (df.withColumn("_bounds", bounds)
-                .withColumn("_range", rng).withColumn("_w", weight).drop("_bounds"))
-    per_range = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_s"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn("_range", rng).drop("_bounds"), groups
+
+
+def ordered_running(df: DataFrame, value: str, ties: list[str] | None = None,
+                    partition: list[str] | None = None, descending: bool = True,
+                    sum_col: str | None = None, buckets: int = 64,
+                    position_col: str = "_position", running_col: str = "_running") -> DataFrame:
+    """Add, within each ``partition`` group, the 1-based position of each row in
+    the order (value, *ties) and, when ``sum_col`` is given, the running sum of
+    it up to and including the row. Null values order last.
+    """
+    ties = ties or []
+    partition = partition or []
+    ranged, groups = _with_range(df, partition, value, descending, buckets)
+    weight = F.col(sum_col) if sum_col else F.lit(0)
+    ranged = ranged.withColumn("_w", weight)
+    per_range = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"),
+                                                       F.sum("_w").alias("_s"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        "_range",
+        *groups, "_range",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"))
     order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    within = Window.partitionBy("_range").orderBy(order_value, *[F.col(t).asc_nulls_first() for t in ties])
-    running = Window.partitionBy("_range").orderBy(order_value, *[F.col(t).asc_nulls_first() for t in ties]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (ranged.join(F.broadcast(offsets), "_range")
+    order = [order_value, *[F.col(t).asc_nulls_first() for t in ties]]
+    within = Window.partitionBy(*groups, "_range").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (ranged.join(offsets, [*groups, "_range"])
                  .withColumn(position_col, F.col("_n_before") + F.row_number().over(within)))
     if sum_col:
         out = out.withColumn(running_col, F.col("_s_before") + F.sum("_w").over(running))
-    return out.drop("_range", "_w", "_n_before", "_s_before")
+    drop = ["_range", "_w", "_n_before", "_s_before"] + ([] if partition else ["_all"])
+    return out.drop(*drop)
+
+
+def global_positions(df: DataFrame, value: str, ties: list[str], descending: bool = True,
+                     sum_col: str | None = None, buckets: int = 64,
+                     position_col: str = "_position", running_col: str = "_running") -> DataFrame:
+    """``ordered_running`` over the whole frame (one order for all rows)."""
+    return ordered_running(df, value, ties, [], descending, sum_col, buckets, position_col, running_col)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], partition: list[str] | None = None,
+                    names: list[str] | None = None) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics (the
+    usual definition: position (n - 1) * p), one row per group that has a
+    non-null value, one column per probability.
+
+    Values are first counted per (group, value), so a value repeated by a
+    third of the rows is a single row; the counts are ranked with
+    ``ordered_running`` and only the rows holding the two order statistics
+    around each position are kept. No group is gathered into one task.
+    """
+    partition = list(partition or [])
+    names = names or [f"q{int(round(p * 100))}" for p in probs]
+    groups = partition or ["_all"]
+    data = df.where(F.col(value).isNotNull())
+    if not partition:
+        data = data.withColumn("_all", F.lit(0))
+    counts = data.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = ordered_running(counts, value, [], groups, descending=False, sum_col="_c",
+                             running_col="_cum")
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    ranked = ranked.join(sizes, groups).withColumn("_first", F.col("_cum") - F.col("_c") + 1)
+
+    def holds(rank):
+        return (F.col("_first") <= rank) & (rank <= F.col("_cum"))
+
+    targets = []
+    hit = F.lit(False)
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        hit = hit | holds(lo) | holds(hi)
+        targets.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi"),
+                                (h - F.floor(h)).alias("frac")))
+    hits = (ranked.where(hit)
+                  .withColumn("_t", F.explode(F.array(*targets)))
+                  .where(holds(F.col("_t.lo")) | holds(F.col("_t.hi"))))
+    v = F.col(value).cast("double")
+    per = hits.groupBy(*groups, F.col("_t.i").alias("_i")).agg(
+        F.max(F.when(holds(F.col("_t.lo")), v)).alias("_lo_v"),
+        F.max(F.when(holds(F.col("_t.hi")), v)).alias("_hi_v"),
+        F.max(F.col("_t.frac")).alias("_frac"))
+    q = F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))
+    out = per.groupBy(*groups).agg(*[F.max(F.when(F.col("_i") == i, q)).alias(n)
+                                     for i, n in enumerate(names)])
+    return out if partition else out.drop("_all")
+
+
+def surrogate_keys(df: DataFrame, order_cols: list[str], key_name: str, partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in ascending order of ``order_cols`` (nulls first,
+    strings in byte order) without sorting everything in one task.
+
+    Rows are range-partitioned and sorted inside each partition; every
+    partition then starts after the row counts of the partitions before it.
+    The partitioned frame is checkpointed first, so the partition ids and
+    positions used for the offsets are the same ones the keys are built from.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    staged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: a bounded frame
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return (staged.join(F.broadcast(offsets), "_pid")
+                  .withColumn(key_name, F.col("_offset") + local + 1)
+                  .drop("_pid", "_mid", "_offset"))

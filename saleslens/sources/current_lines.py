@@ -49,6 +49,7 @@ def type_lines(raw: DataFrame) -> DataFrame:
         parsing.is_true_text(F.col("b2b")).alias("is_b2b"),
         "courier_status", "courier_partner", "return_reason", "est_distance_km", "ingested_at",
         "ship_country",
+        parsing.amount_is_readable(F.col("amount")).alias("amount_readable"),
     )
 
 
@@ -60,7 +61,9 @@ def current_lines(raw: DataFrame) -> DataFrame:
 def load_current_lines(spark: SparkSession, base: str) -> DataFrame:
     """Read the feed with its declared schema and return the typed current lines.
 
-    The delivery country rides along for the location dimension.
+    The delivery country rides along for the location dimension, and
+    ``amount_readable`` records whether the amount text was a number before
+    the 0.00 default (for the staging checks).
     """
     return current_lines(read_order_lines(spark, base))
 
