@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from saleslens.operators import enrich as enrich_ops
 from saleslens.operators.customer import with_customer_key
 from saleslens.operators.inventory import sku_demand_stats
+from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
 from saleslens.plans import inventory as inv_plans
 from saleslens.plans import marketing as mkt_plans
 from saleslens.plans import products as prod_plans
+from saleslens.plans import quality as dq
 from saleslens.plans import profit as profit_plans
 from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
+from saleslens.plans import stats as stat_plans
 from saleslens.plans import warehouse as wh
-from saleslens.session import written_table
+from saleslens.session import materialize, written_table
 from saleslens.sources import current_lines as cl
-from saleslens.sources.tables import read_category_rates, read_order_lines, read_state_tiers
+from saleslens.sources.tables import read_category_rates, read_copilot_log, read_order_lines, read_state_tiers
 
 
 def current_lines_table(spark: SparkSession, base: str) -> DataFrame:
@@ -352,3 +355,90 @@ def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_vs_prior_month(spark: SparkSession, base: str) -> DataFrame:
     return report_plans.latest_vs_prior_month(profit_plans.monthly_trend(enriched_table(spark, base)))
+
+
+# ---- data quality ------------------------------------------------------------------------
+
+def raw_row_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Identical raw feed rows folded with their copy counts, written once."""
+    return written_table(spark, base, "raw_row_groups", lambda: dq.raw_row_groups(read_order_lines(spark, base)))
+
+
+def missing_values_report(spark: SparkSession, base: str) -> DataFrame:
+    return dq.missing_values_report(raw_row_groups(spark, base))
+
+
+def duplicate_report(spark: SparkSession, base: str) -> DataFrame:
+    return dq.duplicate_report(raw_row_groups(spark, base))
+
+
+def outlier_report(spark: SparkSession, base: str) -> DataFrame:
+    return dq.outlier_report(enriched_table(spark, base))
+
+
+def business_rule_report(spark: SparkSession, base: str) -> DataFrame:
+    return dq.business_rule_report(enriched_table(spark, base))
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Score 0-100 with a grade; the four reports are written on the way."""
+    groups = raw_row_groups(spark, base)
+    enriched = enriched_table(spark, base)
+    missing = written_table(spark, base, "missing_values_report", lambda: dq.missing_values_report(groups))
+    written_table(spark, base, "duplicate_report", lambda: dq.duplicate_report(groups))
+    outliers = written_table(spark, base, "outlier_report_unrounded",
+                             lambda: dq.outlier_report(enriched, unrounded=True))
+    rules = written_table(spark, base, "business_rule_report", lambda: dq.business_rule_report(enriched))
+    return dq.quality_score(dq.mean_missing_pct(groups), dq.duplicated_rows(groups), outliers, rules)
+
+
+# ---- statistics --------------------------------------------------------------------------
+
+def descriptive_stats(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.descriptive_stats(enriched_table(spark, base))
+
+
+def profit_density_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.profit_density_histogram(enriched_table(spark, base))
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.correlation_matrix(enriched_table(spark, base))
+
+
+def welch_ttest_repeat_vs_new(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.welch_ttest_repeat_vs_new(enriched_table(spark, base))
+
+
+def anova_segment_profit(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.anova_segment_profit(enriched_table(spark, base))
+
+
+def chi_square_category_returns(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.chi_square_category_returns(enriched_table(spark, base))
+
+
+def monthly_profit_trend(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.monthly_profit_trend(enriched_table(spark, base))
+
+
+def mean_confidence_interval(spark: SparkSession, base: str) -> DataFrame:
+    return stat_plans.mean_confidence_interval(enriched_table(spark, base))
+
+
+# ---- assistant question log --------------------------------------------------------------
+
+def route_copilot_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Counts per intent; the per-question labels are written on the way."""
+    log = read_copilot_log(spark, base)
+    written_table(spark, base, "question_intents", lambda: copilot_plans.question_intents(log))
+    return copilot_plans.route_copilot_questions(log)
+
+
+def audit_generated_sql(spark: SparkSession, base: str) -> DataFrame:
+    return copilot_plans.audit_generated_sql(read_copilot_log(spark, base))
+
+
+def query_result_shaping(spark: SparkSession, base: str) -> DataFrame:
+    """Daily question counts of the assistant log, shaped for display."""
+    return report_plans.shape_for_display(copilot_plans.daily_question_counts(read_copilot_log(spark, base)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from saleslens import config
 from saleslens.config import DEFAULT_RULES, Rules
 from saleslens.functions.numeric import clip, dec
-from saleslens.operators.joins import attach_key_stats, attach_scalars
 
 CUSTOMER_COLUMNS = ["customer_id", "repeat_customer_flag", "customer_segment", "loyalty_score",
                     "acquisition_channel", "estimated_clv", "estimated_cac"]
@@ -46,23 +45,33 @@ def segment(freq: Column, rules: Rules = DEFAULT_RULES) -> Column:
              .otherwise(F.lit("At_Risk")))
 
 
-def add_customer(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per-customer lines and amount are aggregated (partial sums before the
-    shuffle) and joined back with hot customers spread over several tasks."""
-    keyed = with_customer_key(lines)
-    stats = keyed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"),
-                                             F.sum("amount").alias("_cust_amount"))
-    stats = stats.withColumn("_cust_freq", F.col("_rows"))
-    out = attach_key_stats(keyed, stats, ["customer_id"])
-    out = attach_scalars(out, stats.agg(F.max("_cust_freq").alias("_max_freq")))
-    out = attach_scalars(out, keyed.agg(F.max("amount").cast("double").alias("_max_amount_raw")))
+def customer_stats(keyed: DataFrame) -> DataFrame:
+    """Lines and amount per customer key (partial sums before the shuffle).
+
+    The largest line amount and non-negative contribution margin of each key
+    ride along, so the table-wide maxima need no extra scan of the lines.
+    """
+    cm = F.greatest(F.col("contribution_margin"), F.lit(0)) if "contribution_margin" in keyed.columns \
+        else F.lit(None).cast("decimal(18,2)")
+    return (keyed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"),
+                                             F.sum("amount").alias("_cust_amount"),
+                                             F.max("amount").alias("_max_amount"),
+                                             F.max(cm).alias("_best_cm"))
+                 .withColumn("_cust_freq", F.col("_rows")))
+
+
+def add_customer(lines: DataFrame, max_freq: int, max_amount, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Needs ``_cust_freq`` (lines of the customer) and ``_cust_amount`` joined on the lines.
+
+    ``max_freq`` and ``max_amount`` are the largest customer frequency and
+    line amount of the whole table.
+    """
     freq = F.col("_cust_freq")
     flag = F.when(freq > 1, F.lit(1)).otherwise(F.lit(0))
     promo = promo_flag(F.col("promotion_ids"), rules)
-    max_amount = F.when(F.coalesce(F.col("_max_amount_raw") > 0, F.lit(False)),
-                        F.col("_max_amount_raw")).otherwise(F.lit(1.0))
-    loyalty = F.round(clip(F.lit(40.0) * flag + F.lit(30.0) * freq / F.col("_max_freq")
-                           + F.lit(20.0) * F.col("amount").cast("double") / max_amount
+    top_amount = float(max_amount) if max_amount is not None and float(max_amount) > 0 else 1.0
+    loyalty = F.round(clip(F.lit(40.0) * flag + F.lit(30.0) * freq / F.lit(float(max_freq or 1))
+                           + F.lit(20.0) * F.col("amount").cast("double") / F.lit(top_amount)
                            + F.lit(10.0) * promo, 0.0, 100.0), 1)
     seg = F.col("customer_segment")
     multiplier = F.lit(None).cast("decimal(4,2)")
@@ -78,12 +87,12 @@ def add_customer(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     cac_base = F.when(F.col("is_b2b"), dec(config.CAC_BASE_B2B, 0)).otherwise(dec(config.CAC_BASE_B2C, 0))
     cac = F.round(cac_base * (dec(1, 0) + dec(0.25) * promo.cast("decimal(1,0)")
                               + dec(0.30) * (dec(1, 0) - flag.cast("decimal(1,0)"))), 2)
-    return (out.withColumn("repeat_customer_flag", flag)
-               .withColumn("customer_segment", segment(freq, rules))
-               .withColumns({
-                   "loyalty_score": loyalty,
-                   "acquisition_channel": channel,
-                   "estimated_clv": F.round(F.col("_cust_amount") * multiplier, 2),
-                   "estimated_cac": cac,
-               })
-               .drop("_cust_freq", "_cust_amount", "_max_freq", "_max_amount_raw"))
+    return (lines.withColumn("repeat_customer_flag", flag)
+                 .withColumn("customer_segment", segment(freq, rules))
+                 .withColumns({
+                     "loyalty_score": loyalty,
+                     "acquisition_channel": channel,
+                     "estimated_clv": F.round(F.col("_cust_amount") * multiplier, 2),
+                     "estimated_cac": cac,
+                 })
+                 .drop("_cust_freq", "_cust_amount", "_max_amount", "_best_cm"))

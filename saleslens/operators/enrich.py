@@ -1,10 +1,15 @@
 """The enrichment pipeline: current lines in, one enriched row per line out.
 
 Steps run in dependency order: logistics, customer, inventory, returns,
-marketing, product, finance. Everything is one lazy Spark plan; the only
-shuffles are one per-customer and one per-SKU aggregation with their joins
-back, and the (SKU, date) running-stock aggregation. Lookups of rates and
-tiers are broadcast hash joins of tables with a checked size.
+marketing, product, finance. Three keyed statistics feed the line-level
+pass: per customer key, per SKU (demand, stock policy and labels) and per
+(SKU, sale date) cumulative quantity. Each is one aggregation with partial
+sums before its shuffle, materialized once, and joined back with hot keys
+spread over several tasks. Global figures (largest amount, date span, best
+contribution margin, largest customer frequency) are one-row aggregates whose
+values are planted into the plan as literals. Rate and tier lookups are
+broadcast hash joins of tables with a checked size. The line-level pass is
+then a single pipeline of joins and projections.
 """
 
 from __future__ import annotations
@@ -15,16 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.config import DEFAULT_RULES, Rules
-from saleslens.operators.customer import CUSTOMER_COLUMNS, add_customer
+from saleslens.operators.customer import CUSTOMER_COLUMNS, add_customer, customer_stats, with_customer_key
 from saleslens.operators.finance import FINANCE_COLUMNS, add_finance
-from saleslens.operators.inventory import INVENTORY_COLUMNS, add_inventory
-from saleslens.operators.joins import attach_scalars
+from saleslens.operators.inventory import INVENTORY_COLUMNS, add_inventory, cumulative_sold, sku_days, span_values
+from saleslens.operators.joins import attach_key_stats
 from saleslens.operators.logistics import LOGISTICS_COLUMNS, add_logistics
 from saleslens.operators.marketing import MARKETING_COLUMNS, add_marketing
-from saleslens.operators.product import (PRODUCT_COLUMNS, add_product, best_contribution,
-                                         contribution_margin, sku_profile)
+from saleslens.operators.product import PRODUCT_COLUMNS, add_product, contribution_margin, sku_profile
 from saleslens.operators.rates import RATE_COLUMNS, with_rates, with_zone
 from saleslens.operators.returns import RETURNS_COLUMNS, add_returns
+from saleslens.session import materialize
 from saleslens.sources.tables import require_columns
 
 INPUT_COLUMNS = ["row_index", "order_id", "sale_date", "status", "fulfilment", "sales_channel",
@@ -62,33 +67,41 @@ ENRICHED_COLUMNS = INPUT_COLUMNS + ["ship_country"] + [c for cols in STEP_COLUMN
 
 
 def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules = DEFAULT_RULES,
-           snapshot: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
+           freeze: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply the seven steps to typed current lines.
 
-    ``snapshot(step, df)`` is called after each step when given (it may write
-    the frame and return the re-read one). The result has every input line
-    exactly once with all generated columns.
+    ``freeze`` materializes the keyed statistics (default: written to the
+    session's shared work folder). The result has every input line exactly
+    once with all generated columns.
     """
     require_columns(lines, INPUT_COLUMNS, "enrichment input")
     if "ship_country" not in lines.columns:
         lines = lines.withColumn("ship_country", F.lit(None).cast("string"))
-    snap = snapshot or (lambda step, df: df)
-
-    base = with_zone(with_rates(lines, rates), tiers)
-    df = contribution_margin(add_logistics(base, rules))
-    df = attach_scalars(df, best_contribution(df))
-    df = snap("logistics", df)
-
-    df = snap("customer", add_customer(df, rules))
-    profile = sku_profile(lines, rules)
-    df = snap("inventory", add_inventory(df, profile, rules))
-    df = snap("returns", add_returns(df, rules))
-    df = snap("marketing", add_marketing(df, rules))
-    df = snap("product", add_product(df))
+    freeze = freeze or materialize
+
+    # logistics and everything else that needs only the line and its lookups
+    base = with_customer_key(contribution_margin(add_logistics(with_zone(with_rates(lines, rates), tiers), rules)))
+
+    customers = freeze(customer_stats(base))
+    top = customers.agg(F.max("_cust_freq").alias("freq"), F.max("_max_amount").alias("amount"),
+                        F.max("_best_cm").alias("cm")).collect()[0]
+    days_table = freeze(sku_days(lines))
+    days, last_sale = span_values(days_table)
+    profile = freeze(sku_profile(days_table, days, last_sale, rules, freeze))
+    daily = freeze(cumulative_sold(days_table))
+
+    df = attach_key_stats(base, customers, ["customer_id"])
+    df = attach_key_stats(df, profile, ["sku"])
+    df = attach_key_stats(df, daily, ["sku", "sale_date"])
+
+    df = add_customer(df, top["freq"], top["amount"], rules)
+    df = add_inventory(df, rules)
+    df = add_returns(df, rules)
+    df = add_marketing(df, rules)
+    df = add_product(df, top["cm"])
     df = add_finance(df)
     df = df.withColumns({c: F.col(c).cast("double") for c in DOUBLE_OUTPUTS})
-    df = df.select(*ENRICHED_COLUMNS)
-    return snap("finance", df)
+    return df.select(*ENRICHED_COLUMNS)
 
 
 def check_enriched(df: DataFrame) -> DataFrame:

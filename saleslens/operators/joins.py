@@ -6,9 +6,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest number of rows a lookup table may have to be broadcast by hand.
 LOOKUP_BROADCAST_ROWS = 100_000
+# Largest estimated size (rows times schema row width) of a keyed statistics
+# table that is broadcast instead of joined with a shuffle.
+STATS_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
@@ -21,6 +25,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> D
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough width of one row from the schema (text counted as 32 bytes)."""
+    widths = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
+              T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.DecimalType: 16}
+    return 8 + sum(next((w for t, w in widths.items() if isinstance(f.dataType, t)), 32)
+                   for f in df.schema.fields)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys, right_names) -> Column:
     conds = [left[k].eqNullSafe(right[r]) for k, r in zip(keys, right_names)]
     return reduce(lambda a, b: a & b, conds)
@@ -28,10 +40,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys, right_names) -> Colum
 
 def attach_key_stats(lines: DataFrame, stats: DataFrame, keys: list[str],
                      count_col: str = "_rows", salt_source: str = "row_index",
-                     how: str = "left") -> DataFrame:
+                     how: str = "left", broadcast_bytes: int = STATS_BROADCAST_BYTES) -> DataFrame:
     """Join per-key statistics onto every line, spreading hot keys over several tasks.
 
     ``stats`` holds one row per key with ``count_col`` = lines of the key.
+    When its estimated size is at most ``broadcast_bytes`` it is broadcast
+    (checked bound, no shuffle of the lines). Otherwise:
     A key with more lines than a fair share of one shuffle partition is hot;
     there are at most as many hot keys as shuffle partitions, so their list
     is broadcast. Lines of a hot key get a salt from ``salt_source`` and the
@@ -40,8 +54,16 @@ def attach_key_stats(lines: DataFrame, stats: DataFrame, keys: list[str],
     salt 0. Keys compare null-safe. Result: every line once, with its stats.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = stats.select(F.sum(count_col).alias("t")).scalar()
-    fair = F.greatest(F.ceil(total / F.lit(parts)), F.lit(1))
+    sizes = stats.agg(F.sum(count_col).alias("total"), F.count(F.lit(1)).alias("rows")).collect()[0]
+    total, rows = sizes["total"] or 0, sizes["rows"]
+    row_bytes = estimated_row_bytes(stats)
+    if rows * row_bytes <= broadcast_bytes:
+        # proven small: broadcast it; the lines are not shuffled, so no key can be hot
+        stat_names = [f"_stat_{k}" for k in keys]
+        small = F.broadcast(stats.select(*[F.col(k).alias(n) for k, n in zip(keys, stat_names)],
+                                         *[c for c in stats.columns if c not in keys and c != count_col]))
+        return lines.join(small, _null_safe_on(lines, small, keys, stat_names), how).drop(*stat_names)
+    fair = F.lit(max(-(-total // parts), 1))
     salted = stats.withColumn(
         "_salts", F.when(F.col(count_col) > fair, F.ceil(F.col(count_col) / fair))
                    .otherwise(F.lit(1)).cast("int"))
@@ -61,6 +83,11 @@ def attach_key_stats(lines: DataFrame, stats: DataFrame, keys: list[str],
     return tagged.join(exploded, on, how).drop(*stat_names, "_salt", "_stat_salt")
 
 
+def one_row_values(one_row: DataFrame) -> dict:
+    """The values of a one-row aggregate (a handful of numbers, not data)."""
+    return one_row.collect()[0].asDict()
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame, prefix: str = "") -> DataFrame:
     """Add the columns of a one-row aggregate to every row as scalar subqueries.
 

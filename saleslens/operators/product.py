@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from saleslens import config
 from saleslens.config import DEFAULT_RULES, Rules
 from saleslens.functions.numeric import clip, dec
-from saleslens.operators.inventory import sku_demand, stock_policy, valid_demand
-from saleslens.operators.joins import attach_scalars
+from saleslens.operators.inventory import sku_demand, stock_policy
 from saleslens.operators.ordering import global_positions
+from saleslens.session import materialize
 
 PRODUCT_COLUMNS = ["lifecycle_stage", "velocity_class", "abc_class", "xyz_class",
                    "contribution_margin", "product_profitability_score", "dead_stock_score"]
@@ -29,7 +29,8 @@ def abc_classes(sku: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     sold = sku.where(F.col("order_count") > 0).select("sku", "_valid_revenue")
     ranked = global_positions(sold, "_valid_revenue", ["sku"], descending=True,
                               sum_col="_valid_revenue")
-    ranked = attach_scalars(ranked, sold.agg(F.sum("_valid_revenue").alias("_total_revenue")))
+    total = sold.agg(F.sum("_valid_revenue")).collect()[0][0]
+    ranked = ranked.withColumn("_total_revenue", F.lit(total).cast("decimal(38,2)"))
     # cumulative share <= threshold, compared exactly in decimals
     running, total = F.col("_running"), F.col("_total_revenue")
     label = (F.when(running <= dec(rules.abc_a_share) * total, F.lit("A"))
@@ -38,11 +39,14 @@ def abc_classes(sku: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return ranked.select("sku", label.alias("abc_class"))
 
 
-def xyz_classes(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """XYZ class per SKU from the variation of weekly (Monday weeks) valid quantity."""
-    weekly = (lines.where(valid_demand(F.col("status")) & F.col("sale_date").isNotNull())
-                   .groupBy("sku", F.date_trunc("week", F.col("sale_date")).alias("_week"))
-                   .agg(F.sum("qty").alias("_week_qty")))
+def xyz_classes(days_table: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """XYZ class per SKU from the variation of weekly (Monday weeks) valid quantity.
+
+    Reads the per-(SKU, date) table; weeks without a valid line do not count.
+    """
+    weekly = (days_table.where((F.col("_vn") > 0) & F.col("sale_date").isNotNull())
+                        .groupBy("sku", F.date_trunc("week", F.col("sale_date")).alias("_week"))
+                        .agg(F.sum("_vq").alias("_week_qty")))
     # Weekly sums are whole units, so cv <= t is decided exactly:
     # n * (n * sum(x^2) - sum(x)^2) <= t^2 * (n - 1) * sum(x)^2.
     x = F.col("_week_qty").cast("decimal(38,0)")
@@ -63,15 +67,24 @@ def xyz_classes(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return per_sku.select("sku", label.alias("xyz_class"))
 
 
-def sku_profile(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per SKU with demand statistics, stock policy and product labels."""
-    demand = stock_policy(sku_demand(lines))
-    age = F.coalesce(F.datediff(F.col("_last_sale"), F.col("first_valid_sale")), F.lit(0))
+def sku_profile(days_table: DataFrame, days: int, last_sale, rules: Rules = DEFAULT_RULES,
+                freeze=None) -> DataFrame:
+    """One row per SKU with demand statistics, stock policy and product labels,
+    from the per-(SKU, date) table (see ``inventory.sku_days``).
+
+    ``days`` and ``last_sale`` are the span and the last sale date of the table.
+    ``freeze`` materializes the per-SKU demand before the ABC ranking reads it
+    several times.
+    """
+    freeze = freeze or materialize
+    demand = freeze(stock_policy(sku_demand(days_table, days)))
+    last = F.lit(last_sale).cast("date")
+    age = F.coalesce(F.datediff(last, F.col("first_valid_sale")), F.lit(0))
     # daily demand = sold / days; thresholds are compared without division
     sold, days = F.col("total_sold"), F.col("_days")
     profile = (demand
                .join(abc_classes(demand, rules), "sku", "left")
-               .join(xyz_classes(lines, rules), "sku", "left")
+               .join(xyz_classes(days_table, rules), "sku", "left")
                .withColumns({
                    "abc_class": F.coalesce(F.col("abc_class"), F.lit("C")),
                    "xyz_class": F.coalesce(F.col("xyz_class"), F.lit("Z")),
@@ -102,17 +115,12 @@ def _points(col, table: dict):
     return out
 
 
-def best_contribution(lines: DataFrame) -> DataFrame:
-    """One row: the largest non-negative contribution margin over all lines."""
-    return lines.agg(F.max(F.greatest(F.col("contribution_margin"), F.lit(0))).cast("double")
-                     .alias("_best_cm"))
-
-
-def add_product(lines: DataFrame) -> DataFrame:
-    """Needs the SKU profile labels, ``contribution_margin`` and ``_best_cm`` on the lines."""
+def add_product(lines: DataFrame, best_cm) -> DataFrame:
+    """Needs the SKU profile labels and ``contribution_margin`` on the lines;
+    ``best_cm`` is the largest non-negative contribution margin of the table."""
     out = lines
     cm_pos = F.greatest(F.col("contribution_margin").cast("double"), F.lit(0.0))
-    score = (F.lit(40.0) * cm_pos / F.greatest(F.coalesce(F.col("_best_cm"), F.lit(0.0)), F.lit(1.0))
+    score = (F.lit(40.0) * cm_pos / F.lit(max(float(best_cm or 0.0), 1.0))
              + _points(F.col("abc_class"), config.ABC_PROFIT_POINTS)
              + _points(F.col("velocity_class"), config.VELOCITY_PROFIT_POINTS)
              + _points(F.col("lifecycle_stage"), config.LIFECYCLE_PROFIT_POINTS))
@@ -122,4 +130,4 @@ def add_product(lines: DataFrame) -> DataFrame:
     return (out.withColumns({
         "product_profitability_score": F.round(clip(score, 0.0, 100.0), 1),
         "dead_stock_score": dead.cast("double"),
-    }).drop("_best_cm"))
+    }))

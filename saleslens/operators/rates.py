@@ -18,13 +18,14 @@ def with_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     The rate table is a small lookup (checked size), so both lookups are
     broadcast hash joins inside one pipelined stage.
     """
+    rates = bounded_broadcast(rates)
     exact = rates.select(F.col("category").alias("_rate_category"),
                          *[F.col(c).cast("decimal(12,6)").alias(f"_x_{c}") for c in RATE_COLUMNS])
     default = rates.where(F.col("category") == "default").select(
         F.lit(1).alias("_default_key"),
         *[F.col(c).cast("decimal(12,6)").alias(f"_d_{c}") for c in RATE_COLUMNS])
-    exact = bounded_broadcast(exact)
-    default = bounded_broadcast(default)
+    # rates were checked small above; both lookups derive from them
+    exact, default = F.broadcast(exact), F.broadcast(default)
     joined = (lines.join(exact, lines["category"] == exact["_rate_category"], "left")
                    .withColumn("_default_key", F.lit(1))
                    .join(default, "_default_key", "left"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,3 +98,15 @@ def written_table(spark: SparkSession, base: str, name: str, build) -> DataFrame
 def forget_written(spark: SparkSession, base: str, name: str) -> None:
     """Make the next ``written_table`` call rebuild ``name``."""
     _WRITTEN.pop((spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{name}"), None)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work folder and read it back.
+
+    One job, and the lineage of everything before is cut: a lost executor
+    re-reads the files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stages/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

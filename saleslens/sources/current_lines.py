@@ -27,10 +27,14 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
     One shuffle on ``row_index`` (a unique line id, so no hot key) and one
     sort inside each partition; copies of one version are identical, so the
-    pick among them does not matter.
+    pick among them does not matter. The shuffle keeps the configured number
+    of partitions (adaptive coalescing would fold a small feed into one task
+    and leave every later line-level pass single-threaded).
     """
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     newest_first = Window.partitionBy("row_index").orderBy(F.col("ingested_at").desc())
-    return (raw.withColumn("_version_rank", F.row_number().over(newest_first))
+    return (raw.repartition(parts, "row_index")
+               .withColumn("_version_rank", F.row_number().over(newest_first))
                .where(F.col("_version_rank") == 1)
                .drop("_version_rank"))
 
