@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from saleslens.operators import enrich as enrich_ops
 from saleslens.operators.customer import with_customer_key
 from saleslens.operators.inventory import sku_demand_stats
+from saleslens.plans import approximate as approx_plans
 from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
+from saleslens.plans import feed as feed_plans
 from saleslens.plans import inventory as inv_plans
 from saleslens.plans import marketing as mkt_plans
+from saleslens.plans import models as model_plans
 from saleslens.plans import products as prod_plans
 from saleslens.plans import quality as dq
 from saleslens.plans import profit as profit_plans
@@ -25,7 +28,9 @@ from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
 from saleslens.plans import stats as stat_plans
 from saleslens.plans import warehouse as wh
-from saleslens.session import materialize, written_table
+from saleslens.session import table_path, written_table
+from saleslens.streaming import current_lines as stream_lines
+from saleslens.streaming import questions as stream_questions
 from saleslens.sources import current_lines as cl
 from saleslens.sources.tables import read_category_rates, read_copilot_log, read_order_lines, read_state_tiers
 
@@ -442,3 +447,97 @@ def audit_generated_sql(spark: SparkSession, base: str) -> DataFrame:
 def query_result_shaping(spark: SparkSession, base: str) -> DataFrame:
     """Daily question counts of the assistant log, shaped for display."""
     return report_plans.shape_for_display(copilot_plans.daily_question_counts(read_copilot_log(spark, base)))
+
+
+# ---- approximate dashboards and feed health ----------------------------------------------
+
+def approx_customers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return approx_plans.approx_customers_by_state(current_lines_table(spark, base))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx_plans.approx_amount_quantiles(current_lines_table(spark, base))
+
+
+def heavy_hitter_skus(spark: SparkSession, base: str) -> DataFrame:
+    return approx_plans.heavy_hitter_skus(current_lines_table(spark, base))
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    return feed_plans.late_arrival_report(read_order_lines(spark, base))
+
+
+# ---- streams -----------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    root = table_path(spark, base, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_current_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Run the upsert stream over the feed until caught up; return the current table."""
+    table, checkpoint = _stream_paths(spark, base, "stream_current_lines")
+    query = stream_lines.run_current_lines_stream(spark, stream_lines.feed_stream(spark, base), table, checkpoint)
+    query.awaitTermination()
+    return stream_lines.read_current_table(spark, table).select(*stream_lines.STREAM_COLUMNS)
+
+
+def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the stream keeping current lines and daily totals; return the daily totals."""
+    table, checkpoint = _stream_paths(spark, base, "daily_sales_stream")
+    daily = table_path(spark, base, "daily_sales_stream") + "/daily"
+    query = stream_lines.run_current_lines_stream(spark, stream_lines.feed_stream(spark, base), table,
+                                                  checkpoint, daily_path=daily)
+    query.awaitTermination()
+    return stream_lines.read_daily_table(spark, daily)
+
+
+def copilot_intent_stream(spark: SparkSession, base: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, base, "copilot_intent_stream")
+    query = stream_questions.run_intent_stream(stream_questions.log_stream(spark, base), table, checkpoint)
+    query.awaitTermination()
+    return spark.read.parquet(table)
+
+
+# ---- profit models -----------------------------------------------------------------------
+
+_TRAINED: dict[tuple[str, str], tuple[str, str]] = {}
+
+
+def _trained_model(spark: SparkSession, base: str):
+    """Train once per application and input folder; the best pipeline, the baseline
+    row, feature importances and residuals are written under the work folder."""
+    key = (spark.sparkContext.applicationId, base)
+    root = table_path(spark, base, "profit_model")
+    if key not in _TRAINED:
+        enriched = enriched_table(spark, base)
+        result = model_plans.train_and_compare(enriched)
+        result.best_model.write().overwrite().save(f"{root}/pipeline")
+        result.comparison.write.mode("overwrite").parquet(f"{root}/comparison")
+        model_plans.baseline_row(enriched).write.mode("overwrite").parquet(f"{root}/baseline")
+        model_plans.feature_importance(result.best_model, model_plans.model_input(enriched)) \
+            .write.mode("overwrite").parquet(f"{root}/feature_importance")
+        result.test_predictions.select("row_index", model_plans.TARGET, "prediction") \
+            .write.mode("overwrite").parquet(f"{root}/test_predictions")
+        _TRAINED[key] = (root, result.best_name)
+    return _TRAINED[key][0]
+
+
+def train_profit_models(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{_trained_model(spark, base)}/comparison")
+
+
+def model_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{_trained_model(spark, base)}/feature_importance")
+
+
+def model_residuals(spark: SparkSession, base: str) -> DataFrame:
+    preds = spark.read.parquet(f"{_trained_model(spark, base)}/test_predictions")
+    return model_plans.residual_histogram(preds)
+
+
+def score_profit_what_if(spark: SparkSession, base: str) -> DataFrame:
+    root = _trained_model(spark, base)
+    from pyspark.ml import PipelineModel
+    model = PipelineModel.load(f"{root}/pipeline")
+    return model_plans.what_if_scenarios(model, spark.read.parquet(f"{root}/baseline"))
