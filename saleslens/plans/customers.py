@@ -94,3 +94,58 @@ def customer_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         (F.lit(100.0) * f["n_risk"] / F.nullif(f["n"], F.lit(0))).alias("at_risk_pct"),
         (F.lit(100.0) * (f["clv_champion"] - f["clv_risk"]) / F.greatest(f["clv_risk"], F.lit(1.0)))
         .alias("clv_gap_pct"))
+
+
+# ---- the same reports as plain SQL over the view ``enriched`` (used to check the plans) ----
+
+SEGMENT_PROFITABILITY_SQL = """
+SELECT customer_segment, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       count(*) AS orders, avg(estimated_clv) AS avg_clv, avg(estimated_cac) AS avg_cac,
+       avg(loyalty_score) AS avg_loyalty,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct,
+       avg(estimated_clv) / avg(estimated_cac) AS clv_cac_ratio
+FROM enriched GROUP BY customer_segment
+"""
+
+CHANNEL_PROFITABILITY_SQL = """
+SELECT acquisition_channel, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       count(*) AS orders, avg(estimated_cac) AS avg_cac,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct,
+       sum(amount)::DOUBLE / count(*) AS revenue_per_order
+FROM enriched GROUP BY acquisition_channel
+"""
+
+REPEAT_VS_NEW_SQL = """
+SELECT CASE repeat_customer_flag WHEN 1 THEN 'Repeat' ELSE 'New' END AS customer_type,
+       sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit, count(*) AS orders,
+       avg(amount)::DOUBLE AS avg_order_value, avg(estimated_clv) AS avg_clv, avg(return_probability) AS return_prob,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct
+FROM enriched WHERE repeat_customer_flag IN (0, 1) GROUP BY 1
+"""
+
+CLV_BOX_BY_SEGMENT_SQL = """
+WITH v AS (SELECT customer_segment, estimated_clv / 1000.0 AS x FROM enriched WHERE estimated_clv IS NOT NULL),
+q AS (SELECT customer_segment, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY customer_segment)
+SELECT q.customer_segment, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers,
+       count(*) AS n
+FROM v JOIN q USING (customer_segment) GROUP BY q.customer_segment, q1, median, q3
+"""
+
+MONTH_SEGMENT_ORDERS_SQL = """
+WITH span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM enriched),
+months AS (
+  SELECT e.*, strftime(sale_date, '%Y-%m') AS month FROM enriched e, span
+  WHERE sale_date IS NOT NULL
+    AND NOT (strftime(sale_date, '%Y-%m') = strftime(span.lo, '%Y-%m') AND span.lo <> date_trunc('month', span.lo))
+    AND NOT (strftime(sale_date, '%Y-%m') = strftime(span.hi, '%Y-%m') AND span.hi <> last_day(span.hi))
+)
+SELECT month, count(*) FILTER (WHERE customer_segment = 'Champion') AS Champion,
+       count(*) FILTER (WHERE customer_segment = 'Loyal') AS Loyal,
+       count(*) FILTER (WHERE customer_segment = 'Potential_Loyal') AS Potential_Loyal,
+       count(*) FILTER (WHERE customer_segment = 'At_Risk') AS At_Risk
+FROM months GROUP BY month
+"""

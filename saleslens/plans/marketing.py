@@ -58,3 +58,29 @@ def marketing_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         pick_last(chan, "acquisition_channel", *chan_order).alias("worst_channel"),
         F.coalesce(f["under"], F.lit("")).alias("underperforming"),
         f["wasted"].alias("wasted_spend"))
+
+
+# ---- the same reports as plain SQL over the view ``enriched`` (used to check the plans) ----
+
+CAMPAIGN_PERFORMANCE_SQL = """
+WITH per AS (
+  SELECT campaign_name, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+         count(*) AS orders, sum(campaign_cost::DECIMAL(18,2))::DOUBLE AS total_campaign_cost,
+         sum(discount_cost::DECIMAL(18,2))::DOUBLE AS total_discount_cost,
+         sum(attributed_revenue::DECIMAL(18,2))::DOUBLE AS attributed_revenue,
+         sum(marketing_attribution_cost::DECIMAL(18,2))::DOUBLE AS attribution_cost, avg(campaign_roi) AS avg_roi
+  FROM enriched GROUP BY campaign_name)
+SELECT *, total_campaign_cost + total_discount_cost AS total_marketing_spend, total_campaign_cost AS total_spend_net,
+       100.0 * net_profit / nullif(revenue, 0) AS net_margin_pct,
+       revenue / nullif(total_campaign_cost + total_discount_cost, 0) AS revenue_per_inr_spent,
+       CASE WHEN avg_roi >= 1.5 THEN 'good' WHEN avg_roi >= 1.0 THEN 'below_target' ELSE 'destroys_profit' END
+         AS roi_band
+FROM per
+"""
+
+CHANNEL_MARKETING_SQL = """
+SELECT acquisition_channel, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       count(*) AS orders, avg(estimated_cac) AS avg_cac, sum(amount)::DOUBLE / count(*) AS revenue_per_order,
+       sum(net_profit::DECIMAL(18,2))::DOUBLE / count(*) AS profit_per_order
+FROM enriched GROUP BY acquisition_channel
+"""

@@ -101,3 +101,63 @@ def product_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         ranking.agg(F.count(F.when(F.col("net_profit") < 0, F.lit(1)))).scalar().alias("loss_making_skus"),
         F.coalesce(velocity.where(F.col("velocity_class") == "Slow").select("net_profit").scalar(),
                    F.lit(0.0)).alias("slow_net_profit"))
+
+
+# ---- the same reports as plain SQL over the view ``enriched`` (used to check the plans) ----
+
+CATEGORY_PERFORMANCE_SQL = """
+SELECT category, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       count(*) AS orders, avg(return_probability) AS return_rate, avg(contribution_margin) AS contribution_margin,
+       avg(profit_margin_pct) AS avg_margin_pct,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct,
+       CASE WHEN avg(return_probability) > 0.15 THEN 'red' WHEN avg(return_probability) > 0.10 THEN 'orange'
+            ELSE 'green' END AS return_band
+FROM enriched GROUP BY category
+"""
+
+ABC_SUMMARY_SQL = """
+SELECT abc_class, count(DISTINCT sku) AS skus, sum(amount)::DOUBLE AS revenue,
+       sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit, count(*) AS orders,
+       100.0 * sum(amount)::DOUBLE / nullif((SELECT sum(amount)::DOUBLE FROM enriched), 0) AS revenue_share,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct
+FROM enriched GROUP BY abc_class
+"""
+
+VELOCITY_SUMMARY_SQL = """
+WITH classes AS (SELECT * FROM (VALUES ('Fast', 1), ('Medium', 2), ('Slow', 3)) t(velocity_class, class_order)),
+per AS (SELECT velocity_class, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+               count(*) AS orders, avg(return_probability) AS return_rate, avg(dead_stock_flag) AS dead_stock_rate,
+               100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct
+        FROM enriched GROUP BY velocity_class)
+SELECT c.velocity_class, c.class_order::INTEGER AS class_order, revenue, net_profit, orders, return_rate,
+       dead_stock_rate, net_margin_pct
+FROM classes c LEFT JOIN per USING (velocity_class)
+"""
+
+PRODUCT_RANKING_SQL = """
+SELECT sku, category, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       count(*) AS orders, avg(return_probability) AS return_rate,
+       100.0 * sum(net_profit::DECIMAL(18,2))::DOUBLE / nullif(sum(amount)::DOUBLE, 0) AS net_margin_pct,
+       row_number() OVER (ORDER BY sum(net_profit::DECIMAL(18,2)) DESC, sku, category) AS profit_rank
+FROM enriched GROUP BY sku, category
+"""
+
+TOP_BOTTOM_PRODUCTS_SQL = """
+WITH r AS (
+  SELECT sku, category, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+         row_number() OVER (ORDER BY sum(net_profit::DECIMAL(18,2)) DESC, sku, category) AS profit_rank,
+         count(*) OVER () AS n
+  FROM enriched GROUP BY sku, category)
+SELECT 'top' AS side, profit_rank::INTEGER AS position, sku, category, net_profit FROM r WHERE profit_rank <= 12
+UNION ALL
+SELECT 'bottom', (n - profit_rank + 1)::INTEGER, sku, category, net_profit FROM r WHERE profit_rank > n - 12
+"""
+
+RETURN_VS_CONTRIBUTION_SQL = """
+WITH per AS (SELECT category, avg(return_probability) AS return_rate, avg(contribution_margin) AS avg_contribution,
+                    sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit FROM enriched GROUP BY category)
+SELECT category, return_rate, avg_contribution, net_profit, avg(return_rate) OVER () AS mean_return_rate,
+       avg(avg_contribution) OVER () AS mean_contribution,
+       return_rate > avg(return_rate) OVER () AND avg_contribution < avg(avg_contribution) OVER () AS flagged
+FROM per
+"""

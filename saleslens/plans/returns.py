@@ -82,3 +82,49 @@ def returns_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         .alias("best_courier"),
         gap.alias("delay_gap"),
         f["cancelled"].alias("cancelled_pct"), f["delivered"].alias("delivered_pct"))
+
+
+# ---- the same reports as plain SQL over the view ``enriched`` (used to check the plans) ----
+
+RETURN_REASON_COSTS_SQL = """
+WITH per AS (
+  SELECT return_reason, count(*) AS count, sum(refund_amount::DECIMAL(18,2))::DOUBLE AS total_refund,
+         sum(refurbishment_cost::DECIMAL(18,2))::DOUBLE AS refurb_cost,
+         sum(disposal_cost::DECIMAL(18,2))::DOUBLE AS disposal_cost,
+         sum(refund_processing_cost::DECIMAL(18,2))::DOUBLE AS processing_cost,
+         sum(reverse_logistics_cost::DECIMAL(18,2))::DOUBLE AS reverse_logistics
+  FROM enriched WHERE refund_amount > 0 AND return_reason IS NOT NULL GROUP BY return_reason)
+SELECT *, total_refund + refurb_cost + disposal_cost + processing_cost + reverse_logistics AS total_return_cost,
+       100.0 * count / sum(count) OVER () AS pct_of_returns,
+       CASE WHEN 100.0 * count / sum(count) OVER () > 20 THEN 'red'
+            WHEN 100.0 * count / sum(count) OVER () > 10 THEN 'orange' ELSE 'green' END AS band
+FROM per
+"""
+
+COURIER_PERFORMANCE_SQL = """
+SELECT courier_partner, count(*) AS shipments, sum(shipping_cost::DECIMAL(18,2))::DOUBLE AS total_shipping_cost,
+       avg(shipping_cost) AS avg_shipping_cost, avg(delay_probability) AS avg_delay_prob,
+       avg(return_probability) AS return_rate, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       sum(shipping_cost::DECIMAL(18,2))::DOUBLE / count(*) AS cost_per_shipment,
+       CASE WHEN avg(delay_probability) < 0.10 THEN 'green' WHEN avg(delay_probability) < 0.15 THEN 'orange'
+            ELSE 'red' END AS delay_band
+FROM enriched WHERE courier_partner IS NOT NULL GROUP BY courier_partner
+"""
+
+RETURN_COST_BY_CATEGORY_SQL = """
+WITH per AS (
+  SELECT category, sum(refund_amount::DECIMAL(18,2))::DOUBLE AS a, sum(refurbishment_cost::DECIMAL(18,2))::DOUBLE AS b,
+         sum(disposal_cost::DECIMAL(18,2))::DOUBLE AS c, sum(refund_processing_cost::DECIMAL(18,2))::DOUBLE AS d,
+         sum(reverse_logistics_cost::DECIMAL(18,2))::DOUBLE AS e
+  FROM enriched WHERE refund_amount > 0 GROUP BY category)
+SELECT category, x.component, x.v / 1000000.0 AS cost_millions
+FROM per, unnest([{'component': 'Refund', 'v': a}, {'component': 'Refurb', 'v': b},
+                  {'component': 'Disposal', 'v': c}, {'component': 'Processing', 'v': d},
+                  {'component': 'Rev. Logistics', 'v': e}]) t(x)
+"""
+
+ORDER_STATUS_FUNNEL_SQL = """
+SELECT status, count(*) AS orders, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,
+       100.0 * count(*) / sum(count(*)) OVER () AS order_pct
+FROM enriched WHERE status IS NOT NULL GROUP BY status
+"""
