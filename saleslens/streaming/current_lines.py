@@ -34,11 +34,13 @@ STREAM_COLUMNS = ["row_index", "order_id", "sale_date", "status", "qty", "amount
 
 def feed_stream(spark: SparkSession, folder: str, name: str = "order_lines",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The feed table ``name`` of ``folder`` (a file or a folder of files) as a stream."""
+    """The feed as a stream: every Parquet file of ``folder`` whose name starts
+    with ``name`` (the table file itself, or files delivered as name-*.parquet).
+    New files are picked up as they arrive, in modification order."""
     reader = spark.readStream.schema(ORDER_LINES_SCHEMA).option("basePath", folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def newest_per_line(rows: DataFrame) -> DataFrame:
@@ -52,10 +54,13 @@ def _bucket(col: str = "row_index"):
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True once the table folder holds at least one bucket partition."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(st.getPath().getName().startswith("bucket=") for st in fs.listStatus(hpath))
 
 
 def merge_batch(batch: DataFrame, table_path: str, stage_root: str) -> DataFrame:

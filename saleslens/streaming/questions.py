@@ -14,7 +14,7 @@ def log_stream(spark: SparkSession, folder: str, name: str = "copilot_log",
     reader = spark.readStream.schema(COPILOT_LOG_SCHEMA).option("basePath", folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def intent_counts(log: DataFrame) -> DataFrame:
