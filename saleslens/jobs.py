@@ -273,7 +273,7 @@ def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
     failed = wh.key_checks(tables).where(~F.col("passed")).collect()
     if failed:
         raise ValueError(f"star schema key checks failed: {[r.asDict() for r in failed]}")
-    wh.reporting_view(tables, register=True)
+    wh.reporting_view(star_tables(spark, base, internal=True), register=True)
     return wh.table_counts(tables)
 
 
@@ -300,7 +300,7 @@ def key_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reporting_view(spark: SparkSession, base: str) -> DataFrame:
-    return wh.reporting_view(star_tables(spark, base), register=True)
+    return wh.reporting_view(star_tables(spark, base, internal=True), register=True)
 
 
 def catalog_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -119,22 +119,33 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], partition: li
     return out if partition else out.drop("_all")
 
 
-def surrogate_keys(df: DataFrame, order_cols: list[str], key_name: str, partitions: int | None = None) -> DataFrame:
+# Frames with at most this many rows are numbered by one window in one task.
+SINGLE_TASK_ROWS = 200_000
+
+
+def surrogate_keys(df: DataFrame, order_cols: list[str], key_name: str, partitions: int | None = None,
+                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Number rows 1, 2, ... in ascending order of ``order_cols`` (nulls first,
     strings in byte order) without sorting everything in one task.
 
     Rows are range-partitioned and sorted inside each partition; every
     partition then starts after the row counts of the partitions before it.
-    The partitioned frame is checkpointed first, so the partition ids and
+    The partitioned frame is written first, so the partition ids and
     positions used for the offsets are the same ones the keys are built from.
+    A frame proven to have at most ``single_task_rows`` rows is numbered by one
+    window instead.
     """
+    from saleslens.session import materialize
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    staged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        # proven small: one ordered window
+        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    frozen = materialize(df, "keys")
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = materialize(frozen.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                               .withColumn("_pid", F.spark_partition_id())
+                               .withColumn("_mid", F.monotonically_increasing_id()), "keys")
     sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a bounded frame

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens import config
+from saleslens.functions.numeric import dec
 from saleslens.operators.joins import bounded_broadcast
 
 RATE_COLUMNS = ["margin", "weight_kg", "commission", "return_rate", "packaging_per_unit"]
@@ -15,25 +16,27 @@ def with_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``_rate_<name>`` (exact decimals) from the rate row whose category equals
     the line's category, else from the row 'default'.
 
-    The rate table is a small lookup (checked size), so both lookups are
-    broadcast hash joins inside one pipelined stage.
+    The rate table is a small lookup (its size is checked before it is
+    broadcast). The default row is read once and planted as literals, so the
+    lookup is a single broadcast hash join inside one pipelined stage.
     """
     rates = bounded_broadcast(rates)
-    exact = rates.select(F.col("category").alias("_rate_category"),
-                         *[F.col(c).cast("decimal(12,6)").alias(f"_x_{c}") for c in RATE_COLUMNS])
-    default = rates.where(F.col("category") == "default").select(
-        F.lit(1).alias("_default_key"),
-        *[F.col(c).cast("decimal(12,6)").alias(f"_d_{c}") for c in RATE_COLUMNS])
-    # rates were checked small above; both lookups derive from them
-    exact, default = F.broadcast(exact), F.broadcast(default)
-    joined = (lines.join(exact, lines["category"] == exact["_rate_category"], "left")
-                   .withColumn("_default_key", F.lit(1))
-                   .join(default, "_default_key", "left"))
+    defaults = rates.where(F.col("category") == "default").limit(2).collect()
+    if len(defaults) > 1:
+        raise ValueError("category_rates holds more than one 'default' row")
+    default = defaults[0].asDict() if defaults else {c: None for c in RATE_COLUMNS}
+    exact = F.broadcast(rates.select(F.col("category").alias("_rate_category"),
+                                     *[F.col(c).cast("decimal(12,6)").alias(f"_x_{c}") for c in RATE_COLUMNS]))
+    joined = lines.join(exact, lines["category"] == exact["_rate_category"], "left")
     matched = F.col("_rate_category").isNotNull()
-    return (joined.withColumns({f"_rate_{c}": F.when(matched, F.col(f"_x_{c}")).otherwise(F.col(f"_d_{c}"))
+
+    def fallback(c):
+        value = default[c]
+        return F.lit(None).cast("decimal(12,6)") if value is None else dec(value).cast("decimal(12,6)")
+
+    return (joined.withColumns({f"_rate_{c}": F.when(matched, F.col(f"_x_{c}")).otherwise(fallback(c))
                                 for c in RATE_COLUMNS})
-                  .drop("_rate_category", "_default_key", *[f"_x_{c}" for c in RATE_COLUMNS],
-                        *[f"_d_{c}" for c in RATE_COLUMNS]))
+                  .drop("_rate_category", *[f"_x_{c}" for c in RATE_COLUMNS]))
 
 
 def with_zone(lines: DataFrame, tiers: DataFrame) -> DataFrame:

@@ -35,6 +35,13 @@ def ranked(df: DataFrame, *order: Column) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
 
 
+def small_table(df: DataFrame) -> DataFrame:
+    """Write a small aggregated frame once and read it back, so the several
+    facts picked from it do not each re-aggregate the lines."""
+    from saleslens.session import materialize
+    return materialize(df, "small")
+
+
 def pick(df: DataFrame, col: str, *order: Column) -> Column:
     """Scalar subquery: ``col`` of the first row of ``df`` in the given order."""
     r = ranked(df, *order)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.operators.ordering import exact_quantiles
-from saleslens.plans.common import complete_months, margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, complete_months, margin_pct, msum, one_row, pick, pick_last
 
 SEGMENTS = ["Champion", "Loyal", "Potential_Loyal", "At_Risk"]
 
@@ -70,8 +70,8 @@ def month_segment_orders(enriched: DataFrame) -> DataFrame:
 
 
 def customer_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    seg = segment_profitability(enriched)
-    chan = channel_profitability(enriched)
+    seg = small_table(segment_profitability(enriched))
+    chan = small_table(channel_profitability(enriched))
     seg_order = (F.col("net_profit").desc(), F.col("customer_segment").asc())
     chan_order = (F.col("net_profit").desc(), F.col("acquisition_channel").asc())
     facts = enriched.agg(

@@ -12,14 +12,15 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Rows per (sale week, delay band, kind) over every delivered row with a readable date.
 
     kind: 'copy' for a row identical to one already counted, 'correction' for a
-    newer version of a line (an older ingested_at exists for its row_index),
+    newer version of a line (an older ingested_at exists for its row_index
+    among all delivered rows),
     else 'first'. Copies are found by grouping identical rows; versions by
     ranking the distinct arrival times of each line (one shuffle by row_index).
     """
-    dated = raw.withColumn("_sale", sale_date(F.col("order_date"))).where(F.col("_sale").isNotNull())
-    groups = dated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"), F.first("_sale").alias("_sale"))
+    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first_arrival = F.min("ingested_at").over(Window.partitionBy("row_index"))
-    versions = groups.withColumn("_first", first_arrival)
+    versions = (groups.withColumn("_first", first_arrival)
+                      .withColumn("_sale", sale_date(F.col("order_date"))).where(F.col("_sale").isNotNull()))
     delay = F.floor((F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.to_timestamp(F.col("_sale"))))
                     / F.lit(86_400_000_000)).cast("bigint")
     band = (F.when(delay <= 1, F.lit("0-1")).when(delay <= 7, F.lit("2-7"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.plans.common import margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, margin_pct, msum, one_row, pick, pick_last
 
 
 def campaign_performance(enriched: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def channel_marketing(enriched: DataFrame) -> DataFrame:
 
 
 def marketing_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    camp = campaign_performance(enriched)
+    camp = small_table(campaign_performance(enriched))
     order = (F.col("avg_roi").desc(), F.col("campaign_name").asc())
-    chan = channel_marketing(enriched)
+    chan = small_table(channel_marketing(enriched))
     chan_order = (F.col("net_profit").desc(), F.col("acquisition_channel").asc())
     facts = camp.agg(
         F.sum("revenue").alias("rev"), F.sum("total_marketing_spend").alias("spend"),

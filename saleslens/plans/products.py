@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.ordering import ordered_running
-from saleslens.plans.common import band, margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, band, margin_pct, msum, one_row, pick, pick_last
 
 VELOCITY_ORDER = [("Fast", 1), ("Medium", 2), ("Slow", 3)]
 
@@ -84,11 +84,11 @@ def return_vs_contribution(enriched: DataFrame) -> DataFrame:
 
 
 def product_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    cats = category_performance(enriched)
+    cats = small_table(category_performance(enriched))
     order = (F.col("net_profit").desc(), F.col("category").asc())
-    abc = abc_summary(enriched)
-    ranking = product_ranking(enriched)
-    velocity = velocity_summary(enriched)
+    abc = small_table(abc_summary(enriched))
+    pairs = enriched.groupBy("sku", "category").agg(msum("net_profit").alias("net_profit"))
+    velocity = small_table(velocity_summary(enriched))
     return one_row(spark).select(
         pick(cats, "category", *order).alias("best_category"),
         pick_last(cats, "category", *order).alias("worst_category"),
@@ -98,7 +98,8 @@ def product_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         abc.where(F.col("abc_class") == "A").select("revenue_share").scalar().alias("a_revenue_share"),
         abc.where(F.col("abc_class") == "A").select("net_profit").scalar().alias("a_net_profit"),
         abc.where(F.col("abc_class") == "C").select("net_profit").scalar().alias("c_net_profit"),
-        ranking.agg(F.count(F.when(F.col("net_profit") < 0, F.lit(1)))).scalar().alias("loss_making_skus"),
+        F.lit(pairs.agg(F.count(F.when(F.col("net_profit") < 0, F.lit(1)))).collect()[0][0])
+        .alias("loss_making_skus"),
         F.coalesce(velocity.where(F.col("velocity_class") == "Slow").select("net_profit").scalar(),
                    F.lit(0.0)).alias("slow_net_profit"))
 

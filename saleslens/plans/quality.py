@@ -227,14 +227,18 @@ def business_rule_report(enriched: DataFrame) -> DataFrame:
     spark = enriched.sparkSession
     rules = business_rules()
     usable = {n for n, cols, _ in rules if all(x in enriched.columns for x in cols)}
+    # all failure counts in one pass over the lines
     counts = enriched.agg(*[F.count(F.when(F.coalesce(v, F.lit(False)), F.lit(1))).alias(f"r{n}")
-                            for n, _, v in rules if n in usable]) if usable else None
+                            for n, _, v in rules if n in usable]).collect()[0] if usable else {}
     rows = []
     for n, cols, v in rules:
         if n in usable:
-            failed = counts.select(f"r{n}").scalar()
-            violating = enriched.where(F.coalesce(v, F.lit(False))).select(cols[0])
-            sample = F.when(failed > 0, smallest_values(violating, cols[0])).otherwise(F.lit("None"))
+            failed = F.lit(counts[f"r{n}"])
+            if counts[f"r{n}"] > 0:
+                violating = enriched.where(F.coalesce(v, F.lit(False))).select(cols[0])
+                sample = smallest_values(violating, cols[0])
+            else:
+                sample = F.lit("None")
             status = F.when(failed == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
         else:
             failed, sample, status = F.lit(0), F.lit("None"), F.lit("SKIP")

@@ -45,8 +45,11 @@ def monthly_revenue_first12(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_star(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The fact is summed per product first (partial sums, no hot SKU reaches the
+    join), then joined to the product dimension and summed per category."""
+    per_product = fact.groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
     products = dim_product.select("product_id", "category")
-    return fact.join(products, "product_id").groupBy("category").agg(
+    return per_product.join(products, "product_id").groupBy("category").agg(
         F.sum("revenue").cast(D25).alias("revenue"))
 
 
@@ -78,9 +81,12 @@ def quarterly_revenue_profit(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
-    per = fact.join(dim_product.select("product_id", "sku", "category"), "product_id").groupBy("sku").agg(
-        F.first("category").alias("category"), F.sum("revenue").cast(D25).alias("revenue"),
-        F.sum("net_profit").cast(D25).alias("net_profit"), F.sum("quantity").cast("bigint").alias("units"))
+    per_product = fact.groupBy("product_id").agg(
+        F.sum("revenue").cast(D25).alias("revenue"), F.sum("net_profit").cast(D25).alias("net_profit"),
+        F.sum("quantity").cast("bigint").alias("units"))
+    # one row per product on both sides; a SKU is one product
+    per = per_product.join(dim_product.select("product_id", "sku", "category"), "product_id") \
+        .select("sku", "category", "revenue", "net_profit", "units")
     top = per.orderBy(F.col("revenue").desc(), F.col("sku").asc()).limit(n)
     return ranked(top, F.col("revenue").desc(), F.col("sku").asc()).select(
         F.col("_rn").cast("int").alias("rank"), "sku", "category", "revenue", "net_profit", "units")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslens.plans.common import band, msum, one_row, pick
+from saleslens.plans.common import small_table, band, msum, one_row, pick
 
 # Return cost components: display name and column.
 RETURN_COMPONENTS = [
@@ -61,9 +61,9 @@ def order_status_funnel(enriched: DataFrame) -> DataFrame:
 
 
 def returns_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    reasons = return_reason_costs(enriched)
+    reasons = small_table(return_reason_costs(enriched))
     order = (F.col("total_return_cost").desc(), F.col("return_reason").asc())
-    couriers = courier_performance(enriched)
+    couriers = small_table(courier_performance(enriched))
     facts = enriched.agg(
         msum("refund_amount").alias("refund"),
         (F.lit(100.0) * F.avg(F.when(F.col("status") == "Cancelled", 1.0).otherwise(0.0))).alias("cancelled"),

@@ -207,20 +207,36 @@ REPORTING_VIEW = "vw_sales_reporting"
 
 
 def reporting_view(tables: dict[str, DataFrame], register: bool = True) -> DataFrame:
-    """Every fact row joined to its seven dimension rows."""
+    """Every fact row joined to its seven dimension rows.
+
+    Small dimensions are broadcast after a size check; customer, product and
+    location are joined with hot keys spread over several tasks (they need
+    their line counts, kept on the internal dimension tables).
+    """
     f = tables["fact_sales"]
-    view = (f.join(tables["dim_date"].select("date_id", "full_date", "month_name", "year"), "date_id")
-             .join(tables["dim_customer"].select("customer_id", "customer_code", "customer_segment"),
-                   "customer_id")
-             .join(tables["dim_product"].select("product_id", "sku", "category"), "product_id")
-             .join(tables["dim_location"].select("location_id", "ship_state", "warehouse_zone"), "location_id")
-             .join(tables["dim_marketing"].select("marketing_id", "campaign_name"), "marketing_id")
-             .join(tables["dim_inventory"].select("inventory_id", "fulfilment", "courier_partner"),
-                   "inventory_id")
-             .join(tables["dim_returns"].select("return_id", "return_reason"), "return_id")
-             .select("sales_id", "order_id", "full_date", "month_name", "year", "customer_code",
-                     "customer_segment", "sku", "category", "ship_state", "warehouse_zone", "campaign_name",
-                     "fulfilment", "courier_partner", "return_reason", "quantity", "revenue", "net_profit"))
+
+    def lookup(name, cols):
+        dim = tables[name]
+        keep = [PRIMARY_KEYS[name], *cols] + (["_rows"] if "_rows" in dim.columns else [])
+        return dim.select(*keep)
+
+    view = f
+    for name, cols in [("dim_date", ["full_date", "month_name", "year"]),
+                       ("dim_marketing", ["campaign_name"]),
+                       ("dim_inventory", ["fulfilment", "courier_partner"]),
+                       ("dim_returns", ["return_reason"])]:
+        view = view.join(bounded_broadcast(lookup(name, cols).drop("_rows")), PRIMARY_KEYS[name])
+    for name, cols in [("dim_customer", ["customer_code", "customer_segment"]),
+                       ("dim_product", ["sku", "category"]),
+                       ("dim_location", ["ship_state", "warehouse_zone"])]:
+        dim = lookup(name, cols)
+        if "_rows" in dim.columns:
+            view = attach_key_stats(view, dim, [PRIMARY_KEYS[name]], salt_source="sales_id", how="inner")
+        else:
+            view = view.join(dim, PRIMARY_KEYS[name])
+    view = view.select("sales_id", "order_id", "full_date", "month_name", "year", "customer_code",
+                       "customer_segment", "sku", "category", "ship_state", "warehouse_zone", "campaign_name",
+                       "fulfilment", "courier_partner", "return_reason", "quantity", "revenue", "net_profit")
     if register:
         view.createOrReplaceTempView(REPORTING_VIEW)
     return view
