@@ -237,6 +237,11 @@ def return_cost_by_category(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return ret_plans.return_cost_by_category(e)
 
+def top_returned_products(spark: SparkSession, base: str) -> DataFrame:
+    e = enriched_table(spark, base)
+    return ret_plans.top_returned_products(e)
+
+
 def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return ret_plans.order_status_funnel(e)

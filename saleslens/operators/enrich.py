@@ -67,9 +67,14 @@ ENRICHED_COLUMNS = INPUT_COLUMNS + ["ship_country"] + [c for cols in STEP_COLUMN
 
 
 def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules = DEFAULT_RULES,
-           freeze: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+           freeze: Callable[[DataFrame], DataFrame] | None = None,
+           snapshot: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply the seven steps to typed current lines.
 
+    ``snapshot(step, frame)``, when given, is called after each step and its
+    return value continues the pipeline (it may write the frame and read it
+    back, leaving one table per step for inspection).
+
     ``freeze`` materializes the keyed statistics (default: written to the
     session's shared work folder). The result has every input line exactly
     once with all generated columns.
@@ -78,6 +83,7 @@ def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules =
     if "ship_country" not in lines.columns:
         lines = lines.withColumn("ship_country", F.lit(None).cast("string"))
     freeze = freeze or materialize
+    snap = snapshot or (lambda step, frame: frame)
 
     # logistics and everything else that needs only the line and its lookups
     base = with_customer_key(contribution_margin(add_logistics(with_zone(with_rates(lines, rates), tiers), rules)))
@@ -94,14 +100,15 @@ def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules =
     df = attach_key_stats(df, profile, ["sku"])
     df = attach_key_stats(df, daily, ["sku", "sale_date"])
 
-    df = add_customer(df, top["freq"], top["amount"], rules)
-    df = add_inventory(df, rules)
-    df = add_returns(df, rules)
-    df = add_marketing(df, rules)
-    df = add_product(df, top["cm"])
+    df = snap("logistics", df)
+    df = snap("customer", add_customer(df, top["freq"], top["amount"], rules))
+    df = snap("inventory", add_inventory(df, rules))
+    df = snap("returns", add_returns(df, rules))
+    df = snap("marketing", add_marketing(df, rules))
+    df = snap("product", add_product(df, top["cm"]))
     df = add_finance(df)
     df = df.withColumns({c: F.col(c).cast("double") for c in DOUBLE_OUTPUTS})
-    return df.select(*ENRICHED_COLUMNS)
+    return snap("finance", df.select(*ENRICHED_COLUMNS))
 
 
 def check_enriched(df: DataFrame) -> DataFrame:

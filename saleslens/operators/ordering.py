@@ -66,8 +66,21 @@ def ordered_running(df: DataFrame, value: str, ties: list[str] | None = None,
 
 def global_positions(df: DataFrame, value: str, ties: list[str], descending: bool = True,
                      sum_col: str | None = None, buckets: int = 64,
-                     position_col: str = "_position", running_col: str = "_running") -> DataFrame:
-    """``ordered_running`` over the whole frame (one order for all rows)."""
+                     position_col: str = "_position", running_col: str = "_running",
+                     single_task_rows: int | None = None) -> DataFrame:
+    """``ordered_running`` over the whole frame (one order for all rows).
+
+    With ``single_task_rows``, a frame proven to have at most that many rows
+    is ordered by one window instead (fewer jobs for small frames).
+    """
+    if single_task_rows is not None and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+        order = [order_value, *[F.col(t).asc_nulls_first() for t in ties]]
+        out = df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
+        if sum_col:
+            upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            out = out.withColumn(running_col, F.sum(sum_col).over(upto))
+        return out
     return ordered_running(df, value, ties, [], descending, sum_col, buckets, position_col, running_col)
 
 

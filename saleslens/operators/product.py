@@ -13,7 +13,7 @@ from saleslens import config
 from saleslens.config import DEFAULT_RULES, Rules
 from saleslens.functions.numeric import clip, dec
 from saleslens.operators.inventory import sku_demand, stock_policy
-from saleslens.operators.ordering import global_positions
+from saleslens.operators.ordering import SINGLE_TASK_ROWS, global_positions
 from saleslens.session import materialize
 
 PRODUCT_COLUMNS = ["lifecycle_stage", "velocity_class", "abc_class", "xyz_class",
@@ -28,7 +28,7 @@ def abc_classes(sku: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     sold = sku.where(F.col("order_count") > 0).select("sku", "_valid_revenue")
     ranked = global_positions(sold, "_valid_revenue", ["sku"], descending=True,
-                              sum_col="_valid_revenue")
+                              sum_col="_valid_revenue", single_task_rows=SINGLE_TASK_ROWS)
     total = sold.agg(F.sum("_valid_revenue")).collect()[0][0]
     ranked = ranked.withColumn("_total_revenue", F.lit(total).cast("decimal(38,2)"))
     # cumulative share <= threshold, compared exactly in decimals

@@ -134,20 +134,22 @@ def duplicate_report(groups: DataFrame) -> DataFrame:
                                        is_true_text(F.col("b2b"))).alias("customer_key"), w)
     custs = keyed.groupBy("customer_key").agg(F.sum(w).alias("_n")).where(F.col("_n") > 1)
 
-    def row(name, count, sample):
-        return F.struct(F.lit(name).alias("duplicate_type"), count.cast("bigint").alias("count"),
-                        F.when(count > 0, sample).otherwise(F.lit("N/A")).alias("sample_values"))
-
-    base = spark.range(1).select()
-    counts = base.select(
-        row("Duplicate Order IDs", F.coalesce(rep_orders.agg(F.sum("_n")).scalar(), F.lit(0)),
-            smallest_values(rep_orders, "order_id")),
-        row("Duplicate Rows (All Columns)", F.coalesce(rep_rows.agg(F.sum("_n")).scalar(), F.lit(0)),
-            smallest_values(rep_rows, "row_index")),
-        row("Duplicate SKUs", skus.agg(F.count(F.lit(1))).scalar(), smallest_values(skus, "sku")),
-        row("Duplicate Customer IDs", custs.agg(F.count(F.lit(1))).scalar(),
-            smallest_values(custs, "customer_key")))
-    return counts.select(F.explode(F.array(*counts.columns)).alias("r")).select("r.*")
+    # the four counts in one job each, then samples only where something repeats
+    counts = {
+        "Duplicate Order IDs": rep_orders.agg(F.sum("_n")).collect()[0][0] or 0,
+        "Duplicate Rows (All Columns)": rep_rows.agg(F.sum("_n")).collect()[0][0] or 0,
+        "Duplicate SKUs": skus.count(),
+        "Duplicate Customer IDs": custs.count(),
+    }
+    sources = {"Duplicate Order IDs": (rep_orders, "order_id"), "Duplicate Rows (All Columns)": (rep_rows, "row_index"),
+               "Duplicate SKUs": (skus, "sku"), "Duplicate Customer IDs": (custs, "customer_key")}
+    rows = []
+    for name, count in counts.items():
+        frame, col = sources[name]
+        sample = smallest_values(frame, col) if count > 0 else F.lit("N/A")
+        rows.append(F.struct(F.lit(name).alias("duplicate_type"), F.lit(count).cast("bigint").alias("count"),
+                             sample.alias("sample_values")))
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def duplicated_rows(groups: DataFrame) -> DataFrame:

@@ -128,3 +128,27 @@ SELECT status, count(*) AS orders, sum(amount)::DOUBLE AS revenue, sum(net_profi
        100.0 * count(*) / sum(count(*)) OVER () AS order_pct
 FROM enriched WHERE status IS NOT NULL GROUP BY status
 """
+
+
+def top_returned_products(enriched: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` SKUs with the largest refunds on returned lines (the returns report measure)."""
+    returned = enriched.where(F.coalesce(F.col("status").contains("Return"), F.lit(False)))
+    per = returned.groupBy("sku").agg(F.min("category").alias("category"),
+                                      F.count(F.lit(1)).alias("returned_lines"),
+                                      msum("refund_amount").alias("total_refund"),
+                                      msum("reverse_logistics_cost").alias("reverse_logistics"))
+    top = per.orderBy(F.col("total_refund").desc(), F.col("sku").asc()).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total_refund").desc(),
+                                                                     F.col("sku").asc())).cast("int")) \
+              .select("rank", "sku", "category", "returned_lines", "total_refund", "reverse_logistics")
+
+
+TOP_RETURNED_PRODUCTS_SQL = """
+SELECT row_number() OVER (ORDER BY total_refund DESC, sku)::INTEGER AS rank, sku, category, returned_lines,
+       total_refund, reverse_logistics
+FROM (SELECT sku, min(category) AS category, count(*) AS returned_lines,
+             sum(refund_amount::DECIMAL(18,2))::DOUBLE AS total_refund,
+             sum(reverse_logistics_cost::DECIMAL(18,2))::DOUBLE AS reverse_logistics
+      FROM enriched WHERE coalesce(contains(status, 'Return'), false) GROUP BY sku)
+QUALIFY rank <= 10
+"""

@@ -195,6 +195,7 @@ def statements() -> dict[str, str]:
         "courier_performance": over_enriched(returns.COURIER_PERFORMANCE_SQL),
         "return_cost_by_category": over_enriched(returns.RETURN_COST_BY_CATEGORY_SQL),
         "order_status_funnel": over_enriched(returns.ORDER_STATUS_FUNNEL_SQL),
+        "top_returned_products": over_enriched(returns.TOP_RETURNED_PRODUCTS_SQL),
     }
     for step, cols in enrich_ops.STEP_COLUMNS.items():
         out[f"enrich_{step}"] = _enriched_columns(cols)
@@ -220,7 +221,7 @@ KEYS = {
     "stockout_risk_by_category": ["category"], "campaign_performance": ["campaign_name"],
     "channel_marketing": ["acquisition_channel"], "return_reason_costs": ["return_reason"],
     "courier_performance": ["courier_partner"], "return_cost_by_category": ["category", "component"],
-    "order_status_funnel": ["status"],
+    "order_status_funnel": ["status"], "top_returned_products": ["rank"],
     **{f"enrich_{s}": ["row_index"] for s in ["logistics", "customer", "inventory", "returns", "marketing",
                                               "product", "finance"]},
 }
