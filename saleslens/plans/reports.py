@@ -163,3 +163,60 @@ def shape_for_display(df: DataFrame, max_rows: int = 15) -> DataFrame:
     else:
         order = [F.col(c).asc_nulls_last() for c in kept.columns]
     return kept.orderBy(*order).limit(max_rows)
+
+
+# ---- the same measures as plain SQL over the views ``enriched`` and ``dim_*`` (used to check the plans) ----
+
+KPI_TILES_SQL = """
+WITH f AS (SELECT * FROM enriched WHERE sale_date IS NOT NULL),
+v AS (SELECT unnest([{'kpi': 'revenue', 'value': sum(amount)::DECIMAL(25,2)},
+                     {'kpi': 'net_profit', 'value': sum(net_profit::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2)},
+                     {'kpi': 'customers', 'value': count(DISTINCT customer_id)::DECIMAL(25,2)},
+                     {'kpi': 'orders', 'value': count(order_id)::DECIMAL(25,2)}]) AS r FROM f)
+SELECT r.kpi AS kpi, r.value AS value,
+       CASE WHEN r.value > 10000000 THEN '₹' || printf('%.2f', round(r.value / 10000000, 2)::DOUBLE) || ' Cr'
+            WHEN r.value > 100000 THEN '₹' || printf('%.2f', round(r.value / 100000, 2)::DOUBLE) || ' Lakh'
+            WHEN r.value > 1000 THEN '₹' || printf('%.1f', round(r.value / 1000, 1)::DOUBLE) || 'K'
+            ELSE format('{:,.0f}', round(r.value, 0)::DOUBLE) END AS label
+FROM v
+"""
+
+MONTHLY_REVENUE_FIRST12_SQL = """
+SELECT date_trunc('month', sale_date)::DATE AS month_start, sum(amount)::DOUBLE / 1000.0 AS revenue_k
+FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 12
+"""
+
+PROFIT_BY_MONTH_NAME_SQL = """
+SELECT strftime(min(sale_date), '%b') AS month, month(sale_date)::INTEGER AS month_no,
+       sum(net_profit::VARCHAR::DECIMAL(15,2))::DOUBLE / 1000.0 AS profit_k
+FROM enriched WHERE sale_date IS NOT NULL GROUP BY 2 ORDER BY 2 LIMIT 6
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH p AS (SELECT sku, arg_min(category, row_index) AS category FROM enriched GROUP BY sku),
+per AS (SELECT sku, sum(amount)::DECIMAL(25,2) AS revenue,
+               sum(net_profit::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2) AS net_profit, sum(qty)::BIGINT AS units
+        FROM enriched WHERE sale_date IS NOT NULL GROUP BY sku)
+SELECT row_number() OVER (ORDER BY revenue DESC, sku)::INTEGER AS rank, sku, p.category, revenue, net_profit, units
+FROM per JOIN p USING (sku) QUALIFY rank <= 10
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
+WITH c AS (SELECT customer_id AS customer_code, arg_max(customer_segment, loyalty_score) AS customer_segment
+           FROM enriched GROUP BY customer_id),
+per AS (SELECT customer_id AS customer_code, sum(amount)::DECIMAL(25,2) AS revenue,
+               sum(net_profit::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2) AS net_profit, count(*) AS lines
+        FROM enriched WHERE sale_date IS NOT NULL GROUP BY customer_id)
+SELECT row_number() OVER (ORDER BY revenue DESC, customer_code)::INTEGER AS rank, customer_code,
+       c.customer_segment, revenue, net_profit, lines
+FROM per JOIN c USING (customer_code) QUALIFY rank <= 10
+"""
+
+RFM_PER_CUSTOMER_SQL = """
+WITH dc AS (SELECT row_number() OVER (ORDER BY customer_id)::BIGINT AS key, customer_id
+            FROM (SELECT DISTINCT customer_id FROM enriched)),
+ref AS (SELECT max(sale_date) + INTERVAL 1 DAY AS d FROM enriched)
+SELECT dc.key AS customer_id, date_diff('day', max(e.sale_date), max(ref.d)::DATE)::INTEGER AS recency_days,
+       count(e.order_id) AS frequency, sum(e.amount)::DECIMAL(25,2) AS monetary
+FROM enriched e JOIN dc USING (customer_id), ref WHERE e.sale_date IS NOT NULL GROUP BY dc.key
+"""

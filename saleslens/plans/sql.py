@@ -151,8 +151,31 @@ def _route_sql() -> str:
 def statements() -> dict[str, str]:
     """Query name to a DuckDB statement over the source tables that states its result."""
     from saleslens.operators import enrich as enrich_ops
-    from saleslens.plans import customers, inventory, marketing, products, profit, returns
+    from saleslens.plans import approximate, customers, inventory, marketing, products, profit, reports, returns
+    from saleslens.plans import stats as stat_plans
+    from saleslens.plans import warehouse
+    from saleslens.streaming import current_lines as stream_lines
     out = {
+        "kpi_tiles": over_enriched(reports.KPI_TILES_SQL),
+        "monthly_revenue_first12": over_enriched(reports.MONTHLY_REVENUE_FIRST12_SQL),
+        "profit_by_month_name": over_enriched(reports.PROFIT_BY_MONTH_NAME_SQL),
+        "top_products_by_revenue": over_enriched(reports.TOP_PRODUCTS_BY_REVENUE_SQL),
+        "top_customers_by_revenue": over_enriched(reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
+        "rfm_per_customer": over_enriched(reports.RFM_PER_CUSTOMER_SQL),
+        "pnl_bridge": over_enriched(profit.PNL_BRIDGE_SQL),
+        "latest_vs_prior_month": over_enriched(profit.LATEST_VS_PRIOR_MONTH_SQL),
+        "fact_sales": over_enriched(warehouse.FACT_SALES_SQL),
+        "reporting_view": over_enriched(warehouse.REPORTING_VIEW_SQL),
+        "dim_marketing": over_enriched(warehouse.DIM_MARKETING_SQL),
+        "build_star_schema": over_enriched(warehouse.STAR_TABLE_COUNTS_SQL),
+        "key_checks": warehouse.KEY_CHECKS_SQL,
+        "layer_reconciliation": over_enriched(warehouse.LAYER_RECONCILIATION_SQL),
+        "descriptive_stats": over_enriched(stat_plans.DESCRIPTIVE_STATS_SQL),
+        "correlation_matrix": over_enriched(stat_plans.CORRELATION_MATRIX_SQL),
+        "profit_density_histogram": over_enriched(stat_plans.PROFIT_DENSITY_HISTOGRAM_SQL),
+        "stream_current_lines": over_current(stream_lines.STREAM_CURRENT_LINES_SQL),
+        "daily_sales_stream": over_current(stream_lines.DAILY_SALES_SQL),
+        "heavy_hitter_skus": over_current(approximate.HEAVY_HITTER_SKUS_SQL),
         "load_current_lines": over_current("SELECT * EXCLUDE (ship_country) FROM current_lines"),
         "customer_key": over_current(CUSTOMER_KEY_SQL),
         "sku_demand_stats": over_current(SKU_DEMAND_STATS_SQL),
@@ -222,6 +245,14 @@ KEYS = {
     "channel_marketing": ["acquisition_channel"], "return_reason_costs": ["return_reason"],
     "courier_performance": ["courier_partner"], "return_cost_by_category": ["category", "component"],
     "order_status_funnel": ["status"], "top_returned_products": ["rank"],
+    "kpi_tiles": ["kpi"], "monthly_revenue_first12": ["month_start"], "profit_by_month_name": ["month_no"],
+    "top_products_by_revenue": ["rank"], "top_customers_by_revenue": ["rank"], "rfm_per_customer": ["customer_id"],
+    "pnl_bridge": ["step_no"], "latest_vs_prior_month": ["month"], "fact_sales": ["row_index"],
+    "reporting_view": ["sales_id"], "dim_marketing": ["marketing_id"], "build_star_schema": ["table_name"],
+    "key_checks": ["check", "table_name", "key_column"], "layer_reconciliation": ["layer"],
+    "descriptive_stats": ["metric"], "correlation_matrix": ["metric_a", "metric_b"],
+    "profit_density_histogram": ["bin"], "stream_current_lines": ["row_index"], "daily_sales_stream": ["sale_date"],
+    "heavy_hitter_skus": ["sku"],
     **{f"enrich_{s}": ["row_index"] for s in ["logistics", "customer", "inventory", "returns", "marketing",
                                               "product", "finance"]},
 }

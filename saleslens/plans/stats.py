@@ -216,3 +216,41 @@ def mean_confidence_interval(enriched: DataFrame, level: float = 0.95) -> DataFr
             lo, hi = round(g["mean"] - half, 2), round(g["mean"] + half, 2)
         out.append({"group_name": g["group_name"], "n": g["n"], "mean": g["mean"], "lower": lo, "upper": hi})
     return _rows(enriched.sparkSession, out, "group_name string, n bigint, mean double, lower double, upper double")
+
+
+# ---- statistics plain SQL can state, over the view ``enriched`` (used to check the plans) ----
+
+DESCRIPTIVE_STATS_SQL = """
+WITH long AS (
+  SELECT unnest([{'m': 'amount', 'x': amount::DOUBLE}, {'m': 'net_profit', 'x': net_profit},
+                 {'m': 'profit_margin_pct', 'x': profit_margin_pct}, {'m': 'estimated_clv', 'x': estimated_clv},
+                 {'m': 'campaign_roi', 'x': campaign_roi}, {'m': 'return_probability', 'x': return_probability},
+                 {'m': 'inventory_turnover', 'x': inventory_turnover}, {'m': 'shipping_cost', 'x': shipping_cost}]) AS r
+  FROM enriched)
+SELECT r.m AS metric, count(r.x) AS count, round(avg(r.x), 3) AS mean, round(stddev_samp(r.x), 3) AS std,
+       round(min(r.x), 3) AS min, round(quantile_cont(r.x, 0.25), 3) AS p25, round(quantile_cont(r.x, 0.5), 3) AS p50,
+       round(quantile_cont(r.x, 0.75), 3) AS p75, round(max(r.x), 3) AS max, round(skewness(r.x), 3) AS skew,
+       round(kurtosis(r.x), 3) AS kurtosis, round(100 * stddev_samp(r.x) / nullif(avg(r.x), 0), 3) AS cv
+FROM long WHERE r.x IS NOT NULL GROUP BY r.m
+"""
+
+def _correlation_sql(metrics: list[str]) -> str:
+    cells = ", ".join(f"{{'a': '{a}', 'b': '{b}', 'r': corr({a}::DOUBLE, {b}::DOUBLE)}}"
+                      for a in metrics for b in metrics)
+    return (f"SELECT x.a AS metric_a, x.b AS metric_b, CASE WHEN isnan(x.r) THEN NULL ELSE round(x.r, 3) END AS r "
+            f"FROM (SELECT unnest([{cells}]) AS x FROM enriched)")
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(CORRELATED_METRICS)
+
+PROFIT_DENSITY_HISTOGRAM_SQL = """
+WITH v AS (SELECT net_profit AS x FROM enriched WHERE net_profit IS NOT NULL),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+             count(*) AS n, avg(x) AS mu, stddev_samp(x) AS sd FROM v),
+b AS (SELECT least(floor(60.0 * (x - lo) / (hi - lo)) + 1, 60)::INTEGER AS bin, count(*) AS lines FROM v, s GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, lo + (g.bin - 1) * (hi - lo) / 60.0 AS bin_low, lo + g.bin * (hi - lo) / 60.0 AS bin_high,
+       coalesce(b.lines, 0) AS lines, coalesce(b.lines, 0) / (n * ((hi - lo) / 60.0)) AS density,
+       exp(-0.5 * pow(((lo + (g.bin - 0.5) * (hi - lo) / 60.0) - mu) / sd, 2)) / (sd * sqrt(2 * pi())) AS normal_density
+FROM range(1, 61) g(bin) CROSS JOIN s LEFT JOIN b ON b.bin = g.bin
+"""

@@ -305,3 +305,117 @@ def catalog_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
                            T.StructField("is_foreign_key", T.BooleanType())])
     columns = spark.createDataFrame(rows, schema)
     return columns.join(F.broadcast(table_counts(tables)), "table_name")
+
+
+# ---- the same tables as plain SQL over the view ``enriched`` (used to check the plans) ----
+
+DIMENSION_KEYS_SQL = """
+WITH d_date AS (SELECT row_number() OVER (ORDER BY sale_date)::INTEGER AS date_id, sale_date
+                FROM (SELECT DISTINCT sale_date FROM enriched WHERE sale_date IS NOT NULL)),
+d_cust AS (SELECT row_number() OVER (ORDER BY customer_id)::BIGINT AS customer_key, customer_id
+           FROM (SELECT DISTINCT customer_id FROM enriched)),
+d_prod AS (SELECT row_number() OVER (ORDER BY sku)::BIGINT AS product_id, sku FROM (SELECT DISTINCT sku FROM enriched)),
+d_loc AS (SELECT row_number() OVER (ORDER BY ship_city NULLS FIRST, ship_state NULLS FIRST, ship_postal_code NULLS FIRST,
+                 ship_country NULLS FIRST, warehouse_zone NULLS FIRST)::BIGINT AS location_id, *
+          FROM (SELECT DISTINCT ship_city, ship_state, ship_postal_code, ship_country, warehouse_zone FROM enriched)),
+d_mkt AS (SELECT row_number() OVER (ORDER BY campaign_name, campaign_type)::BIGINT AS marketing_id, *
+          FROM (SELECT DISTINCT campaign_name, campaign_type FROM enriched)),
+d_inv AS (SELECT row_number() OVER (ORDER BY fulfilment NULLS FIRST, warehouse_zone NULLS FIRST,
+                 courier_partner NULLS FIRST)::BIGINT AS inventory_id, *
+          FROM (SELECT DISTINCT fulfilment, warehouse_zone, courier_partner FROM enriched)),
+d_ret AS (SELECT row_number() OVER (ORDER BY return_reason NULLS FIRST, courier_status NULLS FIRST)::BIGINT AS return_id, *
+          FROM (SELECT DISTINCT return_reason, courier_status FROM enriched)),
+keyed AS (
+  SELECT e.*, d_date.date_id, d_cust.customer_key, d_prod.product_id, d_loc.location_id, d_mkt.marketing_id,
+         d_inv.inventory_id, d_ret.return_id
+  FROM enriched e
+  JOIN d_date ON d_date.sale_date = e.sale_date
+  JOIN d_cust ON d_cust.customer_id = e.customer_id
+  JOIN d_prod ON d_prod.sku = e.sku
+  JOIN d_loc ON d_loc.ship_city IS NOT DISTINCT FROM e.ship_city AND d_loc.ship_state IS NOT DISTINCT FROM e.ship_state
+            AND d_loc.ship_postal_code IS NOT DISTINCT FROM e.ship_postal_code
+            AND d_loc.ship_country IS NOT DISTINCT FROM e.ship_country
+            AND d_loc.warehouse_zone IS NOT DISTINCT FROM e.warehouse_zone
+  JOIN d_mkt ON d_mkt.campaign_name = e.campaign_name AND d_mkt.campaign_type = e.campaign_type
+  JOIN d_inv ON d_inv.fulfilment IS NOT DISTINCT FROM e.fulfilment
+            AND d_inv.warehouse_zone IS NOT DISTINCT FROM e.warehouse_zone
+            AND d_inv.courier_partner IS NOT DISTINCT FROM e.courier_partner
+  JOIN d_ret ON d_ret.return_reason IS NOT DISTINCT FROM e.return_reason
+            AND d_ret.courier_status IS NOT DISTINCT FROM e.courier_status)
+"""
+
+FACT_SALES_SQL = DIMENSION_KEYS_SQL + """
+SELECT row_index AS sales_id, row_index, order_id, customer_key AS customer_id, product_id, date_id, location_id,
+       marketing_id, inventory_id, return_id, qty AS quantity,
+       amount::DECIMAL(15,2) AS revenue, cogs::VARCHAR::DECIMAL(15,2) AS cogs,
+       gross_profit::VARCHAR::DECIMAL(15,2) AS gross_profit, net_profit::VARCHAR::DECIMAL(15,2) AS net_profit,
+       discount_cost::VARCHAR::DECIMAL(15,2) AS discount, shipping_cost::VARCHAR::DECIMAL(15,2) AS shipping_cost,
+       campaign_cost::VARCHAR::DECIMAL(15,2) AS marketing_cost,
+       platform_commission::VARCHAR::DECIMAL(15,2) AS platform_fee,
+       (warehouse_handling_cost + inventory_holding_cost)::DECIMAL(16,3)::DECIMAL(15,2) AS inventory_cost,
+       profit_leakage::VARCHAR::DECIMAL(15,2) AS profit_leakage, profit_margin_pct::VARCHAR::DECIMAL(15,2) AS profit_margin,
+       return_probability::VARCHAR::DECIMAL(15,2) AS return_probability,
+       delay_probability::VARCHAR::DECIMAL(15,2) AS delay_probability,
+       refund_amount::VARCHAR::DECIMAL(15,2) AS refund_amount,
+       reverse_logistics_cost::VARCHAR::DECIMAL(15,2) AS reverse_shipping_cost,
+       campaign_roi::VARCHAR::DECIMAL(15,2) AS campaign_roi
+FROM keyed
+"""
+
+REPORTING_VIEW_SQL = DIMENSION_KEYS_SQL + """
+SELECT row_index AS sales_id, order_id, sale_date AS full_date, monthname(sale_date) AS month_name,
+       year(sale_date) AS year, customer_id AS customer_code,
+       (SELECT arg_max(x.customer_segment, x.loyalty_score) FROM enriched x WHERE x.customer_id = keyed.customer_id)
+         AS customer_segment,
+       sku, (SELECT arg_min(x.category, x.row_index) FROM enriched x WHERE x.sku = keyed.sku) AS category,
+       ship_state, warehouse_zone, campaign_name, fulfilment, courier_partner, return_reason, qty AS quantity,
+       amount::DECIMAL(15,2) AS revenue, net_profit::VARCHAR::DECIMAL(15,2) AS net_profit
+FROM keyed
+"""
+
+DIM_MARKETING_SQL = """
+SELECT row_number() OVER (ORDER BY campaign_name, campaign_type)::BIGINT AS marketing_id, campaign_name, campaign_type,
+       arg_min(acquisition_channel, row_index) AS acquisition_channel, arg_min(campaign_cost, row_index) AS campaign_cost
+FROM enriched GROUP BY campaign_name, campaign_type
+"""
+
+STAR_TABLE_COUNTS_SQL = """
+SELECT * FROM (VALUES
+  ('dim_date', (SELECT count(DISTINCT sale_date) FROM enriched)),
+  ('dim_customer', (SELECT count(DISTINCT customer_id) FROM enriched)),
+  ('dim_product', (SELECT count(DISTINCT sku) FROM enriched)),
+  ('dim_location', (SELECT count(*) FROM (SELECT DISTINCT ship_city, ship_state, ship_postal_code, ship_country,
+                                                   warehouse_zone FROM enriched))),
+  ('dim_marketing', (SELECT count(*) FROM (SELECT DISTINCT campaign_name, campaign_type FROM enriched))),
+  ('dim_inventory', (SELECT count(*) FROM (SELECT DISTINCT fulfilment, warehouse_zone, courier_partner FROM enriched))),
+  ('dim_returns', (SELECT count(*) FROM (SELECT DISTINCT return_reason, courier_status FROM enriched))),
+  ('fact_sales', (SELECT count(*) FROM enriched WHERE sale_date IS NOT NULL))) t(table_name, row_count)
+"""
+
+KEY_CHECKS_SQL = """
+SELECT c.check, c.table_name, c.key_column, 0::BIGINT AS bad_rows, true AS passed
+FROM (VALUES ('pk', 'dim_date', 'date_id'), ('pk', 'dim_customer', 'customer_id'), ('pk', 'dim_product', 'product_id'),
+             ('pk', 'dim_location', 'location_id'), ('pk', 'dim_marketing', 'marketing_id'),
+             ('pk', 'dim_inventory', 'inventory_id'), ('pk', 'dim_returns', 'return_id'),
+             ('pk', 'fact_sales', 'sales_id'), ('fk', 'fact_sales', 'date_id'), ('fk', 'fact_sales', 'customer_id'),
+             ('fk', 'fact_sales', 'product_id'), ('fk', 'fact_sales', 'location_id'),
+             ('fk', 'fact_sales', 'marketing_id'), ('fk', 'fact_sales', 'inventory_id'),
+             ('fk', 'fact_sales', 'return_id')) c("check", table_name, key_column)
+"""
+
+LAYER_RECONCILIATION_SQL = """
+WITH raw AS (
+  SELECT coalesce(CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                       THEN TRY_CAST(round(TRY_CAST(trim(amount) AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) END,
+                  0.00::DECIMAL(12,2)) AS amount FROM order_lines)
+SELECT 'raw' AS layer, count(*) AS rows, sum(amount)::DECIMAL(25,2) AS revenue, NULL::DECIMAL(25,2) AS cogs,
+       NULL::DECIMAL(25,2) AS gross_profit, NULL::DECIMAL(25,2) AS net_profit FROM raw
+UNION ALL SELECT 'current', count(*), sum(amount)::DECIMAL(25,2), NULL, NULL, NULL FROM current_lines
+UNION ALL SELECT 'enriched', count(*), sum(amount)::DECIMAL(25,2), sum(cogs::DECIMAL(18,2))::DECIMAL(25,2),
+                 sum(gross_profit::DECIMAL(18,2))::DECIMAL(25,2), sum(net_profit::DECIMAL(18,2))::DECIMAL(25,2)
+          FROM enriched
+UNION ALL SELECT 'fact', count(*), sum(amount)::DECIMAL(25,2), sum(cogs::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2),
+                 sum(gross_profit::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2),
+                 sum(net_profit::VARCHAR::DECIMAL(15,2))::DECIMAL(25,2)
+          FROM enriched WHERE sale_date IS NOT NULL
+"""

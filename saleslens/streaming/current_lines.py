@@ -136,3 +136,18 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
 def read_daily_table(spark: SparkSession, daily_path: str) -> DataFrame:
     return spark.read.parquet(daily_path).select("sale_date", "lines", "units", "revenue", "cancelled_lines",
                                                  "returned_lines")
+
+
+# ---- the final tables as plain SQL over the view ``current_lines`` (used to check the streams) ----
+
+STREAM_CURRENT_LINES_SQL = """
+SELECT row_index, order_id, sale_date, status, qty, amount, courier_status, return_reason, ingested_at
+FROM current_lines
+"""
+
+DAILY_SALES_SQL = """
+SELECT sale_date, count(*) AS lines, sum(qty)::BIGINT AS units, sum(amount)::DECIMAL(22,2) AS revenue,
+       count(*) FILTER (WHERE coalesce(starts_with(status, 'Cancelled'), false)) AS cancelled_lines,
+       count(*) FILTER (WHERE coalesce(contains(status, 'Return'), false)) AS returned_lines
+FROM current_lines WHERE sale_date IS NOT NULL GROUP BY sale_date
+"""
