@@ -32,3 +32,24 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         labelled.where(F.col("_copies") > 1).select("week_start", "band", F.lit("copy").alias("kind"),
                                                      (F.col("_copies") - 1).alias("rows")))
     return counted.groupBy("week_start", "band", "kind").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+# The same report as plain SQL over ``order_lines`` (used to check the plan).
+LATE_ARRIVAL_REPORT_SQL = """
+WITH g AS (SELECT COLUMNS(*), count(*) AS copies FROM order_lines GROUP BY ALL),
+v AS (SELECT *, min(ingested_at) OVER (PARTITION BY row_index) AS first_at,
+             CASE WHEN regexp_full_match(order_date, '[0-9]{2}-[0-9]{2}-[0-9]{2}')
+                  THEN try_strptime('20' || substr(order_date, 7, 2) || '-' || substr(order_date, 1, 2) || '-'
+                                    || substr(order_date, 4, 2), '%Y-%m-%d')::DATE END AS sale
+      FROM g),
+d AS (SELECT date_trunc('week', sale)::DATE AS week_start,
+             floor((epoch_us(ingested_at) - epoch_us(sale::TIMESTAMP)) / 86400000000.0) AS delay,
+             CASE WHEN ingested_at > first_at THEN 'correction' ELSE 'first' END AS kind, copies
+      FROM v WHERE sale IS NOT NULL),
+b AS (SELECT week_start, CASE WHEN delay <= 1 THEN '0-1' WHEN delay <= 7 THEN '2-7' WHEN delay <= 30 THEN '8-30'
+                              ELSE '31+' END AS band, kind, copies FROM d)
+SELECT week_start, band, kind, sum(rows)::BIGINT AS rows FROM (
+  SELECT week_start, band, kind, 1 AS rows FROM b
+  UNION ALL SELECT week_start, band, 'copy', copies - 1 FROM b WHERE copies > 1)
+GROUP BY week_start, band, kind
+"""

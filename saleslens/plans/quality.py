@@ -273,3 +273,105 @@ def quality_score(missing: DataFrame, duplicates: DataFrame, outliers: DataFrame
                                         .when(F.col("total_score") >= 75, F.lit("Good"))
                                         .when(F.col("total_score") >= 50, F.lit("Fair"))
                                         .otherwise(F.lit("Poor"))))
+
+
+# ---- the same reports as plain SQL (used to check the plans) ----
+
+def _rate_sql(count: str, total: str) -> str:
+    return f"round((100.0 * {count} / {total})::DECIMAL(38,10), 4)::DOUBLE"
+
+
+OUTLIER_REPORT_SQL = """
+WITH long AS (SELECT unnest([""" + ", ".join(f"{{'c': '{c}', 'x': {c}::DOUBLE}}" for c in OUTLIER_COLUMNS) + """]) AS r
+              FROM enriched),
+total AS (SELECT count(*) AS n FROM enriched),
+b AS (SELECT r.c AS c, quantile_cont(r.x, 0.25) AS q1, quantile_cont(r.x, 0.75) AS q3, avg(r.x) AS mu,
+             stddev_pop(r.x) AS sd FROM long WHERE r.x IS NOT NULL GROUP BY r.c),
+cnt AS (SELECT b.c, count(*) FILTER (WHERE l.r.x < q1 - 1.5 * (q3 - q1) OR l.r.x > q3 + 1.5 * (q3 - q1)) AS iqr,
+               count(*) FILTER (WHERE sd > 0 AND abs(l.r.x - mu) / sd > 3) AS z
+        FROM long l JOIN b ON b.c = l.r.c GROUP BY b.c)
+SELECT c AS column_name, 'IQR' AS method, iqr AS outlier_count, """ + _rate_sql("iqr", "n") + """ AS outlier_pct
+FROM cnt, total
+UNION ALL
+SELECT c, 'Z-Score', z, """ + _rate_sql("z", "n") + """ FROM cnt, total
+"""
+
+_CUSTOMER_KEY_RAW = ("'C' || upper(substr(sha1(coalesce(upper(ship_city), 'NAN') || '|' || coalesce(upper(ship_state), "
+                     "'NAN') || '|' || upper(substr(style, 1, 3)) || '|' || CASE WHEN b2b = 'True' THEN 'B2B' ELSE "
+                     "'B2C' END), 1, 9))")
+
+
+def _sample_sql(values: str, col: str) -> str:
+    return (f"(SELECT coalesce(string_agg(coalesce({col}::VARCHAR, 'None'), ' | ' ORDER BY {col} NULLS FIRST), 'N/A') "
+            f"FROM (SELECT DISTINCT {col} FROM {values} ORDER BY {col} NULLS FIRST LIMIT 5))")
+
+
+DUPLICATE_REPORT_SQL = """
+WITH o AS (SELECT order_id, count(*) AS n FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id HAVING n > 1),
+r AS (SELECT row_index, n FROM (SELECT COLUMNS(*), count(*) AS n FROM order_lines GROUP BY ALL) WHERE n > 1),
+s AS (SELECT sku FROM order_lines GROUP BY sku HAVING count(*) > 1),
+k AS (SELECT """ + _CUSTOMER_KEY_RAW + """ AS customer_key FROM order_lines),
+c AS (SELECT customer_key FROM k GROUP BY customer_key HAVING count(*) > 1)
+SELECT 'Duplicate Order IDs' AS duplicate_type, (SELECT coalesce(sum(n), 0) FROM o)::BIGINT AS count,
+       """ + _sample_sql("o", "order_id") + """ AS sample_values
+UNION ALL SELECT 'Duplicate Rows (All Columns)', (SELECT coalesce(sum(n), 0) FROM r)::BIGINT, """ + \
+    _sample_sql("r", "row_index") + """
+UNION ALL SELECT 'Duplicate SKUs', (SELECT count(*) FROM s)::BIGINT, """ + _sample_sql("s", "sku") + """
+UNION ALL SELECT 'Duplicate Customer IDs', (SELECT count(*) FROM c)::BIGINT, """ + _sample_sql("c", "customer_key") + """
+"""
+
+# The fifteen rules as SQL: (number, sampled column, needed columns, violation).
+_RULES_SQL = [
+    (1, "qty", "qty <= 0"), (2, "amount", "amount < 0"), (3, "shipping_cost", "shipping_cost < 0"),
+    (4, "cogs", "cogs > amount"), (5, "profit_margin_pct", "profit_margin_pct < -100 OR profit_margin_pct > 100"),
+    (6, "return_probability", "return_probability < 0 OR return_probability > 1"),
+    (7, "inventory_available", "inventory_available < 0"), (8, "customer_id", "customer_id IS NULL"),
+    (9, "gross_profit", "abs(gross_profit - (amount - cogs)) > 0.01"), (10, "net_profit", "net_profit > gross_profit"),
+    (11, "delay_probability", "delay_probability < 0 OR delay_probability > 1"),
+    (12, "stockout_probability", "stockout_probability < 0 OR stockout_probability > 1"),
+    (13, "loyalty_score", "loyalty_score < 0 OR loyalty_score > 100"), (14, "campaign_roi", "campaign_roi < -100"),
+    (15, "order_id", "order_id IS NULL"),
+]
+
+BUSINESS_RULE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT {n}::INTEGER AS rule_no, CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status, f AS failed_rows, "
+    f"CASE WHEN f = 0 THEN 'None' ELSE s END AS sample_values FROM (SELECT "
+    f"(SELECT count(*) FROM enriched WHERE coalesce({cond}, false)) AS f, "
+    f"(SELECT string_agg(coalesce(v::VARCHAR, 'None'), ' | ' ORDER BY v NULLS FIRST) FROM "
+    f"(SELECT DISTINCT {col} AS v FROM enriched WHERE coalesce({cond}, false) ORDER BY v NULLS FIRST LIMIT 5)) AS s)"
+    for n, col, cond in _RULES_SQL)
+
+
+def _missing_values_sql() -> str:
+    from saleslens.sources.tables import ORDER_LINES_SCHEMA
+    layouts = ["%Y-%m-%d", "%m-%d-%y", "%m-%d-%Y", "%m/%d/%y", "%m/%d/%Y", "%d-%m-%Y", "%d/%m/%Y", "%Y/%m/%d",
+               "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"]
+    fmt = "[" + ", ".join(f"'{x}'" for x in layouts) + "]"
+    shape = r"^\d{1,4}[-/]\d{1,2}[-/]\d{1,4}([ T]\d{1,2}:\d{2}(:\d{2})?)?$"
+    parts = []
+    for f in ORDER_LINES_SCHEMA.fields:
+        c = f.name
+        label = {"BooleanType": "'Boolean'", "TimestampType": "'DateTime'", "DateType": "'DateTime'"}.get(
+            type(f.dataType).__name__)
+        if label is None and type(f.dataType).__name__ in ("IntegerType", "LongType", "DoubleType"):
+            label = "'Numeric'"
+        if label is None:
+            label = (f"CASE WHEN count({c}) > 0 AND count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce("
+                     f"regexp_matches({c}, '{shape}') AND try_strptime({c}, {fmt}) IS NOT NULL, false)) = 0 "
+                     f"THEN 'DateTime' ELSE 'Categorical' END")
+        parts.append(f"{{'c': '{c}', 't': {label}, 'm': count(*) FILTER (WHERE {c} IS NULL)}}")
+    return f"""
+WITH t AS (SELECT count(*) AS n, unnest([{', '.join(parts)}]) AS r FROM order_lines)
+SELECT r.c AS column_name, r.t AS data_type, r.m AS missing_count,
+       round((100.0 * r.m / n)::DECIMAL(38,10), 4)::DOUBLE AS missing_pct,
+       CASE WHEN r.m = 0 THEN 'Keep'
+            WHEN r.c IN ('order_id', 'order_date', 'sku', 'amount', 'qty', 'status') THEN 'Investigate'
+            WHEN round((100.0 * r.m / n)::DECIMAL(38,10), 4) >= 80 THEN 'Remove'
+            WHEN round((100.0 * r.m / n)::DECIMAL(38,10), 4) >= 50 THEN 'Investigate'
+            WHEN r.t = 'Numeric' AND r.c = 'est_distance_km' THEN 'Impute Mean'
+            WHEN r.t = 'Numeric' THEN 'Impute Median' ELSE 'Keep' END AS recommendation
+FROM t
+"""
+
+
+MISSING_VALUES_REPORT_SQL = _missing_values_sql()

@@ -139,19 +139,17 @@ SELECT category, sum(amount)::DECIMAL(25,2) AS revenue FROM enriched WHERE sale_
 
 
 def _route_sql() -> str:
-    from saleslens.functions.keywords import DEFAULT_INTENT, INTENT_KEYWORDS
-    q = "lower(trim(question, ' \t\n\r'))"
-    cases = " ".join(
-        f"WHEN {' OR '.join(f'contains({q}, ' + repr(w) + ')' for w in words)} THEN '{name}'"
-        for name, words in INTENT_KEYWORDS)
+    from saleslens.functions.keywords import intent_case_sql
     return (f"SELECT intent, count(*) AS questions, count(DISTINCT user_id) AS users FROM "
-            f"(SELECT user_id, CASE {cases} ELSE '{DEFAULT_INTENT}' END AS intent FROM copilot_log) GROUP BY intent")
+            f"(SELECT user_id, {intent_case_sql()} AS intent FROM copilot_log) GROUP BY intent")
 
 
 def statements() -> dict[str, str]:
     """Query name to a DuckDB statement over the source tables that states its result."""
     from saleslens.operators import enrich as enrich_ops
     from saleslens.plans import approximate, customers, inventory, marketing, products, profit, reports, returns
+    from saleslens.functions import keywords
+    from saleslens.plans import feed, quality
     from saleslens.plans import stats as stat_plans
     from saleslens.plans import warehouse
     from saleslens.streaming import current_lines as stream_lines
@@ -176,6 +174,13 @@ def statements() -> dict[str, str]:
         "stream_current_lines": over_current(stream_lines.STREAM_CURRENT_LINES_SQL),
         "daily_sales_stream": over_current(stream_lines.DAILY_SALES_SQL),
         "heavy_hitter_skus": over_current(approximate.HEAVY_HITTER_SKUS_SQL),
+        "outlier_report": over_enriched(quality.OUTLIER_REPORT_SQL),
+        "duplicate_report": quality.DUPLICATE_REPORT_SQL,
+        "business_rule_report": over_enriched(quality.BUSINESS_RULE_REPORT_SQL),
+        "missing_values_report": quality.MISSING_VALUES_REPORT_SQL,
+        "late_arrival_report": feed.LATE_ARRIVAL_REPORT_SQL,
+        "audit_generated_sql": keywords.AUDIT_GENERATED_SQL_SQL,
+        "copilot_intent_stream": keywords.COPILOT_INTENT_STREAM_SQL,
         "load_current_lines": over_current("SELECT * EXCLUDE (ship_country) FROM current_lines"),
         "customer_key": over_current(CUSTOMER_KEY_SQL),
         "sku_demand_stats": over_current(SKU_DEMAND_STATS_SQL),
@@ -252,7 +257,10 @@ KEYS = {
     "key_checks": ["check", "table_name", "key_column"], "layer_reconciliation": ["layer"],
     "descriptive_stats": ["metric"], "correlation_matrix": ["metric_a", "metric_b"],
     "profit_density_histogram": ["bin"], "stream_current_lines": ["row_index"], "daily_sales_stream": ["sale_date"],
-    "heavy_hitter_skus": ["sku"],
+    "heavy_hitter_skus": ["sku"], "outlier_report": ["column_name", "method"],
+    "duplicate_report": ["duplicate_type"], "business_rule_report": ["rule_no"],
+    "missing_values_report": ["column_name"], "late_arrival_report": ["week_start", "band", "kind"],
+    "audit_generated_sql": ["log_id"], "copilot_intent_stream": ["day", "intent", "status"],
     **{f"enrich_{s}": ["row_index"] for s in ["logistics", "customer", "inventory", "returns", "marketing",
                                               "product", "finance"]},
 }
