@@ -149,3 +149,20 @@ SELECT month, count(*) FILTER (WHERE customer_segment = 'Champion') AS Champion,
        count(*) FILTER (WHERE customer_segment = 'At_Risk') AS At_Risk
 FROM months GROUP BY month
 """
+
+CUSTOMER_INSIGHTS_SQL = """
+WITH s AS (""" + SEGMENT_PROFITABILITY_SQL + """), ch AS (""" + CHANNEL_PROFITABILITY_SQL + """)
+SELECT (SELECT customer_segment FROM s ORDER BY net_profit DESC, customer_segment LIMIT 1) AS best_segment,
+       (SELECT customer_segment FROM s ORDER BY net_profit ASC, customer_segment DESC LIMIT 1) AS worst_segment,
+       (SELECT net_profit FROM s ORDER BY net_profit DESC, customer_segment LIMIT 1)
+         - (SELECT net_profit FROM s ORDER BY net_profit ASC, customer_segment DESC LIMIT 1) AS segment_gap,
+       (SELECT acquisition_channel FROM ch ORDER BY net_profit DESC, acquisition_channel LIMIT 1) AS best_channel,
+       (SELECT acquisition_channel FROM ch ORDER BY net_profit ASC, acquisition_channel DESC LIMIT 1) AS worst_channel,
+       100.0 * coalesce(sum(amount) FILTER (WHERE repeat_customer_flag = 1), 0)::DOUBLE
+         / nullif(sum(amount)::DOUBLE, 0) AS repeat_revenue_pct,
+       100.0 * count(*) FILTER (WHERE customer_segment = 'At_Risk') / nullif(count(*), 0) AS at_risk_pct,
+       100.0 * (avg(estimated_clv) FILTER (WHERE customer_segment = 'Champion')
+                - avg(estimated_clv) FILTER (WHERE customer_segment = 'At_Risk'))
+         / greatest(avg(estimated_clv) FILTER (WHERE customer_segment = 'At_Risk'), 1.0) AS clv_gap_pct
+FROM enriched
+"""

@@ -84,3 +84,18 @@ SELECT acquisition_channel, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECI
        sum(net_profit::DECIMAL(18,2))::DOUBLE / count(*) AS profit_per_order
 FROM enriched GROUP BY acquisition_channel
 """
+
+MARKETING_INSIGHTS_SQL = """
+WITH c AS (""" + CAMPAIGN_PERFORMANCE_SQL + """), ch AS (""" + CHANNEL_MARKETING_SQL + """)
+SELECT (SELECT campaign_name FROM c ORDER BY avg_roi DESC, campaign_name LIMIT 1) AS best_campaign,
+       (SELECT campaign_name FROM c ORDER BY avg_roi ASC, campaign_name DESC LIMIT 1) AS worst_campaign,
+       (SELECT avg_roi FROM c ORDER BY avg_roi DESC, campaign_name LIMIT 1)
+         - (SELECT avg_roi FROM c ORDER BY avg_roi ASC, campaign_name DESC LIMIT 1) AS roi_gap,
+       (SELECT CASE WHEN sum(total_marketing_spend) > 0 THEN sum(revenue) / sum(total_marketing_spend) ELSE 0.0 END
+        FROM c) AS portfolio_roi,
+       (SELECT acquisition_channel FROM ch ORDER BY net_profit DESC, acquisition_channel LIMIT 1) AS best_channel,
+       (SELECT acquisition_channel FROM ch ORDER BY net_profit ASC, acquisition_channel DESC LIMIT 1) AS worst_channel,
+       coalesce((SELECT string_agg(campaign_name, ', ' ORDER BY campaign_name) FROM c WHERE avg_roi < 1.5), '')
+         AS underperforming,
+       coalesce((SELECT sum(total_marketing_spend) FROM c WHERE avg_roi < 1.0), 0.0) AS wasted_spend
+"""

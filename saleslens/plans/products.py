@@ -162,3 +162,19 @@ SELECT category, return_rate, avg_contribution, net_profit, avg(return_rate) OVE
        return_rate > avg(return_rate) OVER () AND avg_contribution < avg(avg_contribution) OVER () AS flagged
 FROM per
 """
+
+PRODUCT_INSIGHTS_SQL = """
+WITH c AS (""" + CATEGORY_PERFORMANCE_SQL + """), a AS (""" + ABC_SUMMARY_SQL + """),
+v AS (""" + VELOCITY_SUMMARY_SQL + """),
+p AS (SELECT sku, category, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit FROM enriched GROUP BY sku, category)
+SELECT (SELECT category FROM c ORDER BY net_profit DESC, category LIMIT 1) AS best_category,
+       (SELECT category FROM c ORDER BY net_profit ASC, category DESC LIMIT 1) AS worst_category,
+       abs((SELECT net_margin_pct FROM c ORDER BY net_profit DESC, category LIMIT 1)
+           - (SELECT net_margin_pct FROM c ORDER BY net_profit ASC, category DESC LIMIT 1)) AS margin_gap,
+       (SELECT category FROM c ORDER BY return_rate DESC, category LIMIT 1) AS highest_return_category,
+       (SELECT revenue_share FROM a WHERE abc_class = 'A') AS a_revenue_share,
+       (SELECT net_profit FROM a WHERE abc_class = 'A') AS a_net_profit,
+       (SELECT net_profit FROM a WHERE abc_class = 'C') AS c_net_profit,
+       (SELECT count(*) FROM p WHERE net_profit < 0) AS loss_making_skus,
+       coalesce((SELECT net_profit FROM v WHERE velocity_class = 'Slow'), 0.0) AS slow_net_profit
+"""

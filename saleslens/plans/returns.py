@@ -152,3 +152,17 @@ FROM (SELECT sku, min(category) AS category, count(*) AS returned_lines,
       FROM enriched WHERE coalesce(contains(status, 'Return'), false) GROUP BY sku)
 QUALIFY rank <= 10
 """
+
+RETURNS_INSIGHTS_SQL = """
+WITH r AS (""" + RETURN_REASON_COSTS_SQL + """), c AS (""" + COURIER_PERFORMANCE_SQL + """)
+SELECT (SELECT return_reason FROM r ORDER BY total_return_cost DESC, return_reason LIMIT 1) AS top_reason,
+       (SELECT pct_of_returns FROM r ORDER BY total_return_cost DESC, return_reason LIMIT 1) AS top_reason_pct,
+       sum(refund_amount::DECIMAL(18,2))::DOUBLE AS total_refund,
+       (SELECT sum(total_return_cost) FROM r) AS total_return_cost,
+       0.2 * (SELECT sum(total_return_cost) FROM r) AS saving_20pct,
+       (SELECT courier_partner FROM c ORDER BY net_profit DESC, courier_partner LIMIT 1) AS best_courier,
+       (SELECT max(avg_delay_prob) - min(avg_delay_prob) FROM c) AS delay_gap,
+       100.0 * avg(CASE WHEN status = 'Cancelled' THEN 1.0 ELSE 0.0 END) AS cancelled_pct,
+       100.0 * avg(CASE WHEN status = 'Shipped - Delivered to Buyer' THEN 1.0 ELSE 0.0 END) AS delivered_pct
+FROM enriched
+"""

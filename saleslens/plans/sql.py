@@ -175,6 +175,12 @@ def statements() -> dict[str, str]:
         "daily_sales_stream": over_current(stream_lines.DAILY_SALES_SQL),
         "heavy_hitter_skus": over_current(approximate.HEAVY_HITTER_SKUS_SQL),
         "outlier_report": over_enriched(quality.OUTLIER_REPORT_SQL),
+        "profit_insights": over_enriched(profit.PROFIT_INSIGHTS_SQL),
+        "customer_insights": over_enriched(customers.CUSTOMER_INSIGHTS_SQL),
+        "product_insights": over_enriched(products.PRODUCT_INSIGHTS_SQL),
+        "inventory_insights": over_enriched(inventory.INVENTORY_INSIGHTS_SQL),
+        "marketing_insights": over_enriched(marketing.MARKETING_INSIGHTS_SQL),
+        "returns_insights": over_enriched(returns.RETURNS_INSIGHTS_SQL),
         "duplicate_report": quality.DUPLICATE_REPORT_SQL,
         "business_rule_report": over_enriched(quality.BUSINESS_RULE_REPORT_SQL),
         "missing_values_report": quality.MISSING_VALUES_REPORT_SQL,
@@ -258,6 +264,8 @@ KEYS = {
     "descriptive_stats": ["metric"], "correlation_matrix": ["metric_a", "metric_b"],
     "profit_density_histogram": ["bin"], "stream_current_lines": ["row_index"], "daily_sales_stream": ["sale_date"],
     "heavy_hitter_skus": ["sku"], "outlier_report": ["column_name", "method"],
+    "profit_insights": [], "customer_insights": [], "product_insights": [], "inventory_insights": [],
+    "marketing_insights": [], "returns_insights": [],
     "duplicate_report": ["duplicate_type"], "business_rule_report": ["rule_no"],
     "missing_values_report": ["column_name"], "late_arrival_report": ["week_start", "band", "kind"],
     "audit_generated_sql": ["log_id"], "copilot_intent_stream": ["day", "intent", "status"],
