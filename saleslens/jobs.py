@@ -275,7 +275,7 @@ def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
     """Staging checks, the eight tables, key checks (must pass), the reporting view."""
     staging_checks(spark, base).collect()
     tables = star_tables(spark, base)
-    failed = wh.key_checks(tables).where(~F.col("passed")).collect()
+    failed = wh.key_checks(star_tables(spark, base, internal=True)).where(~F.col("passed")).collect()
     if failed:
         raise ValueError(f"star schema key checks failed: {[r.asDict() for r in failed]}")
     wh.reporting_view(star_tables(spark, base, internal=True), register=True)
@@ -301,7 +301,7 @@ fact_sales = _star("fact_sales")
 
 
 def key_checks(spark: SparkSession, base: str) -> DataFrame:
-    return wh.key_checks(star_tables(spark, base))
+    return wh.key_checks(star_tables(spark, base, internal=True))
 
 
 def reporting_view(spark: SparkSession, base: str) -> DataFrame:

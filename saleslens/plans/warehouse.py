@@ -178,29 +178,40 @@ def fact_sales(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary keys unique and not null; every fact foreign key found in its dimension."""
-    spark = tables["fact_sales"].sparkSession
+    """Primary keys unique and not null; every fact foreign key found in its dimension.
+
+    The seven foreign keys are checked in one pass over the fact: each
+    dimension's keys are linked to the fact rows (broadcast when small, else
+    with hot keys salted; line counts ``_rows`` are used when present) and
+    the misses are counted in one aggregation.
+    """
     parts = []
     for name in TABLES:
         key = PRIMARY_KEYS[name]
-        t = tables[name]
-        dup = t.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
+        dup = tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0))
             .alias("bad_rows"))
         parts.append(dup.select(F.lit("pk").alias("check"), F.lit(name).alias("table_name"),
                                 F.lit(key).alias("key_column"), F.col("bad_rows").cast("bigint")))
     fact = tables["fact_sales"]
+    linked = fact.select("sales_id", *[PRIMARY_KEYS[d] for d in DIMENSIONS])
     for name in DIMENSIONS:
         key = PRIMARY_KEYS[name]
-        dim_keys = tables[name].select(F.col(key).alias("_k"))
-        orphans = fact.join(dim_keys, fact[key] == dim_keys["_k"], "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows")).select(
-            F.lit("fk").alias("check"), F.lit("fact_sales").alias("table_name"),
-            F.lit(key).alias("key_column"), "bad_rows"))
+        dim = tables[name]
+        counts = F.col("_rows") if "_rows" in dim.columns else F.lit(1).cast("bigint")
+        found = dim.select(key, F.lit(True).alias(f"_found_{key}"), counts.alias("_rows"))
+        linked = attach_key_stats(linked, found, [key], salt_source="sales_id")
+    missing = linked.agg(*[F.count(F.when(F.col(PRIMARY_KEYS[d]).isNull()
+                                          | F.col(f"_found_{PRIMARY_KEYS[d]}").isNull(), F.lit(1)))
+                           .alias(PRIMARY_KEYS[d]) for d in DIMENSIONS])
+    fk = missing.select(F.explode(F.array(*[
+        F.struct(F.lit("fk").alias("check"), F.lit("fact_sales").alias("table_name"),
+                 F.lit(PRIMARY_KEYS[d]).alias("key_column"), F.col(PRIMARY_KEYS[d]).cast("bigint").alias("bad_rows"))
+        for d in DIMENSIONS])).alias("r")).select("r.*")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("passed", F.col("bad_rows") == 0)
+    return out.unionByName(fk).withColumn("passed", F.col("bad_rows") == 0)
 
 
 REPORTING_VIEW = "vw_sales_reporting"

@@ -44,6 +44,16 @@ def build_session(master: str | None = None, app_name: str = "saleslens",
     return spark
 
 
+def ensure_settings(spark: SparkSession) -> None:
+    """Settings every job relies on, applied to a session built elsewhere too.
+
+    Sale dates and arrival times are UTC, so day boundaries are taken in UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only in local mode.
 

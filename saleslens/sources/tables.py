@@ -90,6 +90,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     The file's own schema is checked first: reading with an explicit schema
     alone would turn an absent column into silent nulls.
     """
+    from saleslens.session import ensure_settings
+    ensure_settings(spark)
     schema = SCHEMAS[name]
     path = table_location(base, name)
     present = spark.read.parquet(path).columns
