@@ -84,6 +84,29 @@ def enrich_finance(spark: SparkSession, base: str) -> DataFrame:
     return enrich_ops.step_view(enriched_table(spark, base), "finance")
 
 
+def enriched_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched line table: current lines with every generated column."""
+    carried = set(enrich_ops.SKU_CARRIED)
+    return enriched_table(spark, base).select(*[c for c in enrich_ops.ENRICHED_COLUMNS if c not in carried])
+
+
+def sku_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One row per SKU: demand statistics, stock policy and the four product labels."""
+    from saleslens.operators import inventory as inv_ops
+    from saleslens.operators import product as prod_ops
+    lines = current_lines_table(spark, base)
+    days_table = inv_ops.sku_days(lines)
+    days, last_sale = inv_ops.span_values(days_table)
+    profile = prod_ops.sku_profile(days_table, days, last_sale)
+    return profile.select(*inv_ops.SKU_DEMAND_COLUMNS, "safety_stock", "reorder_point", "reorder_quantity",
+                          "lifecycle_stage", "velocity_class", "abc_class", "xyz_class")
+
+
+def question_intents(spark: SparkSession, base: str) -> DataFrame:
+    """Per logged question: its intent label."""
+    return copilot_plans.question_intents(read_copilot_log(spark, base))
+
+
 def customer_key(spark: SparkSession, base: str) -> DataFrame:
     return with_customer_key(current_lines_table(spark, base)).select("row_index", "customer_id")
 

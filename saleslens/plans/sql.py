@@ -144,6 +144,11 @@ def _route_sql() -> str:
             f"(SELECT user_id, {intent_case_sql()} AS intent FROM copilot_log) GROUP BY intent")
 
 
+def _intents_sql() -> str:
+    from saleslens.functions.keywords import intent_case_sql
+    return f"SELECT log_id, {intent_case_sql()} AS intent FROM copilot_log"
+
+
 def statements() -> dict[str, str]:
     """Query name to a DuckDB statement over the source tables that states its result."""
     from saleslens.operators import enrich as enrich_ops
@@ -191,6 +196,8 @@ def statements() -> dict[str, str]:
         "customer_key": over_current(CUSTOMER_KEY_SQL),
         "sku_demand_stats": over_current(SKU_DEMAND_STATS_SQL),
         "running_stock": _enriched_columns(["sku", "inventory_available"]),
+        "enriched_lines": over_enriched("SELECT * FROM enriched"),
+        "question_intents": _intents_sql(),
         "staging_checks": over_current(STAGING_CHECKS_SQL),
         "grain_report": over_current(GRAIN_REPORT_SQL),
         "route_copilot_questions": _route_sql(),
@@ -239,7 +246,7 @@ def statements() -> dict[str, str]:
 # Key columns of each checked result, for row matching.
 KEYS = {
     "load_current_lines": ["row_index"], "customer_key": ["row_index"], "sku_demand_stats": ["sku"],
-    "running_stock": ["row_index"], "staging_checks": [], "grain_report": ["lines_per_order"],
+    "running_stock": ["row_index"], "enriched_lines": ["row_index"], "question_intents": ["log_id"], "staging_checks": [], "grain_report": ["lines_per_order"],
     "route_copilot_questions": ["intent"], "dim_date": ["full_date"], "dim_product": ["sku"],
     "dim_returns": ["return_id"], "dim_inventory": ["inventory_id"], "dim_location": ["location_id"],
     "dim_customer": ["customer_code"], "quarterly_revenue_profit": ["year", "quarter"],

@@ -58,3 +58,16 @@ def test_missing_generated_column_fails(spark, sf001):
     enriched = jobs.enriched_table(spark, sf001).drop("net_profit")
     with pytest.raises(ValueError):
         enrich_ops.run_summary(enriched)
+
+
+def test_sku_profile_agrees_with_enriched_lines(spark, sf001):
+    profile = jobs.sku_profile(spark, sf001).toPandas().set_index("sku")
+    lines = jobs.enriched_table(spark, sf001).select(
+        "sku", "safety_stock", "reorder_point", "reorder_quantity", "lifecycle_stage", "velocity_class", "abc_class",
+        "xyz_class", "total_sold").distinct().toPandas()
+    assert lines["sku"].is_unique  # every line of a SKU carries the same SKU figures
+    lines = lines.set_index("sku")
+    assert set(lines.index) == set(profile.index)
+    for c in ["safety_stock", "reorder_point", "reorder_quantity", "lifecycle_stage", "velocity_class", "abc_class",
+              "xyz_class", "total_sold"]:
+        assert (profile.loc[lines.index, c] == lines[c]).all(), c

@@ -58,11 +58,13 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     assert np.allclose(out[["q25", "q50", "q90"]].values, ref.loc[out.index].values)
 
 
-def test_surrogate_keys_follow_byte_order_with_nulls_first(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_surrogate_keys_follow_byte_order_with_nulls_first(spark, single_task_rows):
     # made-up codes; some differ only in case, one is null
-    codes = ["b", "B", "a", None, "ä", "A10", "A9", "c"] * 1
+    codes = ["b", "B", "a", None, "ä", "A10", "A9", "c"] + [f"k{i:03d}" for i in range(200)]
     df = spark.createDataFrame([(c,) for c in codes], "code string")
-    out = surrogate_keys(df, ["code"], "id", partitions=3).toPandas().sort_values("id")
+    out = surrogate_keys(df, ["code"], "id", partitions=3, single_task_rows=single_task_rows) \
+        .toPandas().sort_values("id")
     assert list(out["id"]) == list(range(1, len(codes) + 1))
     expected = [None] + sorted([c for c in codes if c is not None], key=lambda s: s.encode("utf-8"))
     assert list(out["code"]) == expected
