@@ -1,11 +1,11 @@
 """The enrichment pipeline: current lines in, one enriched row per line out.
 
 Steps run in dependency order: logistics, customer, inventory, returns,
-marketing, product, finance. Three keyed statistics feed the line-level
-pass: per customer key, per SKU (demand, stock policy and labels) and per
-(SKU, sale date) cumulative quantity. Each is one aggregation with partial
-sums before its shuffle, materialized once, and joined back with hot keys
-spread over several tasks. Global figures (largest amount, date span, best
+marketing, product, finance. Two keyed statistics feed the line-level pass:
+per customer key, and per (SKU, sale date) the cumulative quantity together
+with the SKU's demand, stock policy and labels. Each comes from one
+aggregation with partial sums before its shuffle, is materialized once, and
+is joined back with hot keys spread over several tasks. Global figures (largest amount, date span, best
 contribution margin, largest customer frequency) are one-row aggregates whose
 values are planted into the plan as literals. Rate and tier lookups are
 broadcast hash joins of tables with a checked size. The line-level pass is
@@ -93,11 +93,11 @@ def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules =
                         F.max("_best_cm").alias("cm")).collect()[0]
     days_table = freeze(sku_days(lines))
     days, last_sale = span_values(days_table)
-    profile = freeze(sku_profile(days_table, days, last_sale, rules, freeze))
-    daily = freeze(cumulative_sold(days_table))
+    profile = sku_profile(days_table, days, last_sale, rules, freeze).drop("_rows")
+    # SKU figures ride on the (SKU, day) rows, so the lines need one keyed join, not two
+    daily = freeze(cumulative_sold(days_table).join(profile, "sku"))
 
     df = attach_key_stats(base, customers, ["customer_id"])
-    df = attach_key_stats(df, profile, ["sku"])
     df = attach_key_stats(df, daily, ["sku", "sale_date"])
 
     df = snap("logistics", df)
