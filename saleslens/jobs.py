@@ -421,6 +421,8 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     written_table(spark, base, "duplicate_report", lambda: dq.duplicate_report(groups))
     outliers = written_table(spark, base, "outlier_report_unrounded",
                              lambda: dq.outlier_report(enriched, unrounded=True))
+    written_table(spark, base, "outlier_report",
+                  lambda: outliers.withColumn("outlier_pct", F.round(F.col("outlier_pct"), 4)))
     rules = written_table(spark, base, "business_rule_report", lambda: dq.business_rule_report(enriched))
     return dq.quality_score(dq.mean_missing_pct(groups), dq.duplicated_rows(groups), outliers, rules)
 
@@ -547,6 +549,10 @@ def _trained_model(spark: SparkSession, base: str):
             .write.mode("overwrite").parquet(f"{root}/feature_importance")
         result.test_predictions.select("row_index", model_plans.TARGET, "prediction") \
             .write.mode("overwrite").parquet(f"{root}/test_predictions")
+        predictions = spark.read.parquet(f"{root}/test_predictions")
+        predictions.withColumn("residual", F.col(model_plans.TARGET) - F.col("prediction")) \
+            .write.mode("overwrite").parquet(f"{root}/residuals")
+        model_plans.residual_histogram(predictions).write.mode("overwrite").parquet(f"{root}/residual_histogram")
         _TRAINED[key] = (root, result.best_name)
     return _TRAINED[key][0]
 
@@ -560,8 +566,7 @@ def model_feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_residuals(spark: SparkSession, base: str) -> DataFrame:
-    preds = spark.read.parquet(f"{_trained_model(spark, base)}/test_predictions")
-    return model_plans.residual_histogram(preds)
+    return spark.read.parquet(f"{_trained_model(spark, base)}/residual_histogram")
 
 
 def score_profit_what_if(spark: SparkSession, base: str) -> DataFrame:

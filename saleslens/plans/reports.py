@@ -220,3 +220,32 @@ SELECT dc.key AS customer_id, date_diff('day', max(e.sale_date), max(ref.d)::DAT
        count(e.order_id) AS frequency, sum(e.amount)::DECIMAL(25,2) AS monetary
 FROM enriched e JOIN dc USING (customer_id), ref WHERE e.sale_date IS NOT NULL GROUP BY dc.key
 """
+
+
+def head_and_tail(df: DataFrame, order: list[str], head: int = 20, tail: int = 10) -> DataFrame:
+    """The first ``head`` and last ``tail`` rows of a long result in the given order
+    (each side is a distributed top-k; a row in both appears once)."""
+    first = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(head)
+    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(tail)
+    return first.unionByName(last).dropDuplicates()
+
+
+def best_row(df: DataFrame, metric: str) -> DataFrame:
+    """The row with the largest ``metric`` (a distributed top-1)."""
+    return df.orderBy(F.col(metric).desc_nulls_last()).limit(1)
+
+
+def latest_vs_prior(df: DataFrame, period: str, metric: str) -> DataFrame:
+    """One row: the latest period's ``metric`` against the period before, with direction.
+
+    Only the two latest periods are kept (a distributed top-2) before they are compared.
+    """
+    last_two = df.select(period, metric).orderBy(F.col(period).desc_nulls_last()).limit(2)
+    pair = last_two.agg(F.max_by(F.col(metric), F.col(period)).alias("latest"),
+                        F.min_by(F.col(metric), F.col(period)).alias("prior"),
+                        F.max(period).alias("latest_period"), F.count(F.lit(1)).alias("_n"))
+    prior = F.when(F.col("_n") == 2, F.col("prior"))
+    return pair.select("latest_period", F.col("latest").alias("latest_value"), prior.alias("prior_value"),
+                       F.when(prior.isNull(), F.lit(None).cast("string"))
+                        .when(F.col("latest") > prior, F.lit("up"))
+                        .when(F.col("latest") < prior, F.lit("down")).otherwise(F.lit("flat")).alias("direction"))
