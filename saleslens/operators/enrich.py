@@ -23,7 +23,7 @@ from saleslens.config import DEFAULT_RULES, Rules
 from saleslens.operators.customer import CUSTOMER_COLUMNS, add_customer, customer_stats, with_customer_key
 from saleslens.operators.finance import FINANCE_COLUMNS, add_finance
 from saleslens.operators.inventory import INVENTORY_COLUMNS, add_inventory, cumulative_sold, sku_days, span_values
-from saleslens.operators.joins import attach_key_stats
+from saleslens.operators.joins import STATS_BROADCAST_BYTES, attach_key_stats
 from saleslens.operators.logistics import LOGISTICS_COLUMNS, add_logistics
 from saleslens.operators.marketing import MARKETING_COLUMNS, add_marketing
 from saleslens.operators.product import PRODUCT_COLUMNS, add_product, contribution_margin, sku_profile
@@ -68,7 +68,8 @@ ENRICHED_COLUMNS = INPUT_COLUMNS + ["ship_country"] + [c for cols in STEP_COLUMN
 
 def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules = DEFAULT_RULES,
            freeze: Callable[[DataFrame], DataFrame] | None = None,
-           snapshot: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
+           snapshot: Callable[[str, DataFrame], DataFrame] | None = None,
+           stats_broadcast_bytes: int = STATS_BROADCAST_BYTES) -> DataFrame:
     """Apply the seven steps to typed current lines.
 
     ``snapshot(step, frame)``, when given, is called after each step and its
@@ -76,7 +77,9 @@ def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules =
     back, leaving one table per step for inspection).
 
     ``freeze`` materializes the keyed statistics (default: written to the
-    session's shared work folder). The result has every input line exactly
+    session's shared work folder). Keyed statistics estimated at most
+    ``stats_broadcast_bytes`` are broadcast; larger ones are joined by a
+    shuffle with hot keys salted. The result has every input line exactly
     once with all generated columns.
     """
     require_columns(lines, INPUT_COLUMNS, "enrichment input")
@@ -97,8 +100,8 @@ def enrich(lines: DataFrame, rates: DataFrame, tiers: DataFrame, rules: Rules =
     # SKU figures ride on the (SKU, day) rows, so the lines need one keyed join, not two
     daily = freeze(cumulative_sold(days_table).join(profile, "sku"))
 
-    df = attach_key_stats(base, customers, ["customer_id"])
-    df = attach_key_stats(df, daily, ["sku", "sale_date"])
+    df = attach_key_stats(base, customers, ["customer_id"], broadcast_bytes=stats_broadcast_bytes)
+    df = attach_key_stats(df, daily, ["sku", "sale_date"], broadcast_bytes=stats_broadcast_bytes)
 
     df = snap("logistics", df)
     df = snap("customer", add_customer(df, top["freq"], top["amount"], rules))

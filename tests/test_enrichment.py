@@ -71,3 +71,18 @@ def test_sku_profile_agrees_with_enriched_lines(spark, sf001):
     for c in ["safety_stock", "reorder_point", "reorder_quantity", "lifecycle_stage", "velocity_class", "abc_class",
               "xyz_class", "total_sold"]:
         assert (profile.loc[lines.index, c] == lines[c]).all(), c
+
+
+def test_salted_shuffle_joins_give_the_same_lines(spark, sf001):
+    """The path a large table takes (keyed statistics too big to broadcast, hot keys
+    salted) gives the same enriched lines as the plain-SQL version."""
+    from saleslens.sources.tables import read_category_rates, read_state_tiers
+    lines = jobs.current_lines_table(spark, sf001)
+    out = enrich_ops.enrich(lines, read_category_rates(spark, sf001), read_state_tiers(spark, sf001),
+                            stats_broadcast_bytes=0)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" in plan.lower() or "generate" in plan.lower()
+    actual = out.toPandas()
+    expected = duck_frame(sf001, enriched_sql("SELECT * FROM enriched"))
+    assert len(actual) == len(expected)
+    assert mismatches(actual, expected, "row_index", tol=1e-9) == {}
