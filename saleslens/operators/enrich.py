@@ -27,7 +27,7 @@ from saleslens.operators.joins import STATS_BROADCAST_BYTES, attach_key_stats
 from saleslens.operators.logistics import LOGISTICS_COLUMNS, add_logistics
 from saleslens.operators.marketing import MARKETING_COLUMNS, add_marketing
 from saleslens.operators.product import PRODUCT_COLUMNS, add_product, contribution_margin, sku_profile
-from saleslens.operators.rates import RATE_COLUMNS, with_rates, with_zone
+from saleslens.operators.rates import with_rates, with_zone
 from saleslens.operators.returns import RETURNS_COLUMNS, add_returns
 from saleslens.session import materialize
 from saleslens.sources.tables import require_columns
@@ -139,5 +139,3 @@ def step_view(enriched: DataFrame, step: str) -> DataFrame:
     """The columns one step publishes, keyed by ``row_index``."""
     return enriched.select("row_index", *STEP_COLUMNS[step])
 
-
-RATE_HELPERS = [f"_rate_{c}" for c in RATE_COLUMNS]

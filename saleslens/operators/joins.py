@@ -82,16 +82,3 @@ def attach_key_stats(lines: DataFrame, stats: DataFrame, keys: list[str],
     on = _null_safe_on(tagged, exploded, keys, stat_names) & (tagged["_salt"] == exploded["_stat_salt"])
     return tagged.join(exploded, on, how).drop(*stat_names, "_salt", "_stat_salt")
 
-
-def one_row_values(one_row: DataFrame) -> dict:
-    """The values of a one-row aggregate (a handful of numbers, not data)."""
-    return one_row.collect()[0].asDict()
-
-
-def attach_scalars(df: DataFrame, one_row: DataFrame, prefix: str = "") -> DataFrame:
-    """Add the columns of a one-row aggregate to every row as scalar subqueries.
-
-    The aggregate runs once and its values are planted as constants; no join.
-    """
-    packed = one_row.select(F.struct(*one_row.columns).alias("s")).scalar()
-    return df.withColumns({f"{prefix}{c}": packed.getField(c) for c in one_row.columns})

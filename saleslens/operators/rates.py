@@ -46,7 +46,3 @@ def with_zone(lines: DataFrame, tiers: DataFrame) -> DataFrame:
     joined = lines.join(lookup, F.upper(F.trim(lines["ship_state"])) == lookup["_tier_state"], "left")
     return (joined.withColumn("warehouse_zone", F.coalesce(F.col("_tier"), F.lit(config.DEFAULT_TIER)))
                   .drop("_tier_state", "_tier"))
-
-
-def drop_rates(df: DataFrame) -> DataFrame:
-    return df.drop(*[f"_rate_{c}" for c in RATE_COLUMNS])

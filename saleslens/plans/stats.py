@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saleslens.functions import distributions as dist
 from saleslens.functions.numeric import normal_pdf
@@ -55,7 +54,10 @@ def descriptive_stats(enriched: DataFrame, metrics: list[str] | None = None) ->
     skew = F.when(n > 2, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(n > 3, (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * F.col("g2") + 6))
     out = moments.join(quart, "metric", "left")
-    r3 = lambda c: F.round(c, 3)
+
+    def r3(c):
+        return F.round(c, 3)
+
     return out.select("metric", F.col("n").alias("count"), r3(F.col("mean")).alias("mean"),
                       r3(F.col("std")).alias("std"), r3(F.col("min")).alias("min"), r3(F.col("p25")).alias("p25"),
                       r3(F.col("p50")).alias("p50"), r3(F.col("p75")).alias("p75"), r3(F.col("max")).alias("max"),

@@ -105,10 +105,6 @@ def written_table(spark: SparkSession, base: str, name: str, build) -> DataFrame
     return spark.read.parquet(path)
 
 
-def forget_written(spark: SparkSession, base: str, name: str) -> None:
-    """Make the next ``written_table`` call rebuild ``name``."""
-    _WRITTEN.pop((spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{name}"), None)
-
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from saleslens import jobs
 from saleslens.streaming import current_lines as sl
 from saleslens.streaming import questions as sq
-from saleslens.plans import copilot
 from tests.helpers import mismatches
 
 
