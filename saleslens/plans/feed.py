@@ -13,11 +13,13 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
 
     kind: 'copy' for a row identical to one already counted, 'correction' for a
     newer version of a line (an older ingested_at exists for its row_index
-    among all delivered rows),
-    else 'first'. Copies are found by grouping identical rows; versions by
-    ranking the distinct arrival times of each line (one shuffle by row_index).
+    among all delivered rows), else 'first'. The feed promises that rows equal
+    in (row_index, ingested_at) are copies, so copies are counted per that
+    pair, shuffling three columns rather than whole rows; versions are then
+    compared within each row_index.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = raw.groupBy("row_index", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"),
+                                                         F.first("order_date").alias("order_date"))
     first_arrival = F.min("ingested_at").over(Window.partitionBy("row_index"))
     versions = (groups.withColumn("_first", first_arrival)
                       .withColumn("_sale", sale_date(F.col("order_date"))).where(F.col("_sale").isNotNull()))
