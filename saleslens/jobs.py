@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslens.operators import enrich as enrich_ops
 from saleslens.operators.customer import with_customer_key
-from saleslens.operators.inventory import sku_demand_stats
+from saleslens.operators import inventory as inventory_ops
 from saleslens.plans import approximate as approx_plans
 from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
@@ -111,8 +111,8 @@ def customer_key(spark: SparkSession, base: str) -> DataFrame:
     return with_customer_key(current_lines_table(spark, base)).select("row_index", "customer_id")
 
 
-def sku_demand(spark: SparkSession, base: str) -> DataFrame:
-    return sku_demand_stats(current_lines_table(spark, base))
+def sku_demand_stats(spark: SparkSession, base: str) -> DataFrame:
+    return inventory_ops.sku_demand_stats(current_lines_table(spark, base))
 
 
 def running_stock(spark: SparkSession, base: str) -> DataFrame:

@@ -8,14 +8,13 @@ from saleslens import jobs
 from saleslens.plans import sql
 from tests.helpers import duck_frame, mismatches
 
-JOBS = {"sku_demand_stats": jobs.sku_demand}
 STATEMENTS = sql.statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_report_matches_sql(spark, data_root, name):
     base = os.path.join(data_root, "sf0.01")
-    job = JOBS.get(name) or getattr(jobs, name)
+    job = getattr(jobs, name)
     actual = job(spark, base).toPandas()
     expected = duck_frame(base, STATEMENTS[name])
     key = sql.KEYS[name] or None
