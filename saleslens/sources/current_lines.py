@@ -22,16 +22,35 @@ CURRENT_LINE_COLUMNS = [
 ]
 
 
+# Target size of one partition of a line-level shuffle.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Partitions for a shuffle of ``df``: about 128 MB each by the optimizer's size
+    estimate, at least the default parallelism, at most the configured number of
+    shuffle partitions (which a cluster sets for its largest inputs)."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parallel = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate: keep the configured count
+        return configured
+    wanted = -(-size // PARTITION_BYTES)
+    return max(min(wanted, max(configured, parallel)), min(parallel, configured))
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Keep one row per ``row_index``: the one with the greatest ``ingested_at``.
 
     One shuffle on ``row_index`` (a unique line id, so no hot key) and one
     sort inside each partition; copies of one version are identical, so the
-    pick among them does not matter. The shuffle keeps the configured number
-    of partitions (adaptive coalescing would fold a small feed into one task
-    and leave every later line-level pass single-threaded).
+    pick among them does not matter. The shuffle has an explicit number of
+    partitions sized from the input (adaptive coalescing would fold a small
+    feed into one task and leave every later line-level pass single-threaded).
     """
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions_for(raw)
     newest_first = Window.partitionBy("row_index").orderBy(F.col("ingested_at").desc())
     return (raw.repartition(parts, "row_index")
                .withColumn("_version_rank", F.row_number().over(newest_first))
