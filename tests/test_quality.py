@@ -9,6 +9,7 @@ from saleslens import jobs
 from saleslens.plans import quality as dq
 from saleslens.sources.tables import read_order_lines
 
+# made-up enriched-line values for the test
 CLEAN = dict(qty=1, amount=100.0, shipping_cost=5.0, cogs=50.0, profit_margin_pct=10.0, return_probability=0.1,
              inventory_available=10, customer_id="C1", gross_profit=50.0, net_profit=10.0, delay_probability=0.1,
              stockout_probability=0.1, loyalty_score=50.0, campaign_roi=1.0, order_id="O1")

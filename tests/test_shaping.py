@@ -15,6 +15,7 @@ def test_display_columns_from_schema():
 
 
 def test_shape_orders_by_metric_drops_empty_columns_and_trims(spark):
+    # made-up result rows for the test
     rows = [(f"s{i:02d}", float(i), None) for i in range(40)]
     df = spark.createDataFrame(rows, "state string, revenue double, note string")
     out = reports.shape_for_display(df, max_rows=15).toPandas()

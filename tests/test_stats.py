@@ -62,6 +62,7 @@ def _chi2_brute(table: pd.DataFrame, yates: bool) -> float:
     return float((d ** 2 / exp).sum())
 
 
+# made-up contingency tables for the test
 @pytest.mark.parametrize("cells,yates", [
     ({("A", "r1"): 10, ("A", "r2"): 20, ("B", "r1"): 30, ("B", "r2"): 5}, True),
     ({("A", "r1"): 12, ("A", "r2"): 3, ("B", "r1"): 7, ("B", "r3"): 9, ("C", "r2"): 4, ("C", "r3"): 11}, False),
