@@ -112,3 +112,16 @@ def test_late_arrival_report_matches_pandas(spark, data_root):
     expected = pd.DataFrame({"week_start": week, "band": band, "kind": kind}).groupby(
         ["week_start", "band", "kind"]).size().rename("rows").reset_index()
     assert mismatches(out, expected, ["week_start", "band", "kind"]) == {}
+
+
+def test_catalog_profile_laws(spark, sf001):
+    out = jobs.catalog_profile(spark, sf001).toPandas()
+    tables = jobs.star_tables(spark, sf001)
+    assert len(out) == sum(len(t.columns) for t in tables.values())
+    assert (out.groupby("table_name")["is_primary_key"].sum() == 1).all()
+    assert out.loc[out["is_foreign_key"], "table_name"].eq("fact_sales").all()
+    assert out["is_foreign_key"].sum() == 7
+    counts = out.groupby("table_name")["row_count"].first()
+    assert counts["fact_sales"] == tables["fact_sales"].count()
+    types = out.set_index(["table_name", "column_name"])["data_type"]
+    assert types[("fact_sales", "revenue")] == "decimal(15,2)" and types[("dim_date", "date_id")] == "int"
