@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from saleslens.operators.joins import bounded_broadcast
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """A per-group (or per-range) frame: written once, then broadcast if its row
+    count is within the lookup bound. Writing first means neither the count nor
+    the join recomputes the pass over the data that produced it."""
+    from saleslens.session import materialize
+    return bounded_broadcast(materialize(df, "groups"))
+
+
 def _with_range(df: DataFrame, partition: list[str], value: str, descending: bool,
                 buckets: int) -> tuple[DataFrame, list[str]]:
     groups = list(partition) or ["_all"]
@@ -25,7 +33,7 @@ def _with_range(df: DataFrame, partition: list[str], value: str, descending: boo
     probs = [i / buckets for i in range(1, buckets)]
     bounds = data.groupBy(*groups).agg(F.percentile_approx(key, probs, 10_000).alias("_bounds"))
     # one row per group, broadcast after a size check, so a hot group is never shuffled to one task
-    joined = data.join(bounded_broadcast(bounds), groups)
+    joined = data.join(_small(bounds), groups)
     if descending:
         rng = F.size(F.filter(F.col("_bounds"), lambda b: b > key))
     else:
@@ -58,7 +66,7 @@ def ordered_running(df: DataFrame, value: str, ties: list[str] | None = None,
     order = [order_value, *[F.col(t).asc_nulls_first() for t in ties]]
     within = Window.partitionBy(*groups, "_range").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (ranged.join(bounded_broadcast(offsets), [*groups, "_range"])
+    out = (ranged.join(_small(offsets), [*groups, "_range"])
                  .withColumn(position_col, F.col("_n_before") + F.row_number().over(within)))
     if sum_col:
         out = out.withColumn(running_col, F.col("_s_before") + F.sum("_w").over(running))
@@ -107,7 +115,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], partition: li
     ranked = ordered_running(counts, value, [], groups, descending=False, sum_col="_c",
                              running_col="_cum")
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(bounded_broadcast(sizes), groups).withColumn("_first", F.col("_cum") - F.col("_c") + 1)
+    ranked = ranked.join(_small(sizes), groups).withColumn("_first", F.col("_cum") - F.col("_c") + 1)
 
     def holds(rank):
         return (F.col("_first") <= rank) & (rank <= F.col("_cum"))
