@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from saleslens.llm.blocks import comparison_blocks
+from saleslens.llm.blocks import comparison_blocks, each_block
 from saleslens.llm.components import LocalGroups, connected_components
 from saleslens.llm.corpus import ascii_words, read_corpus, spare_name
 from saleslens.session import materialize
@@ -116,7 +116,7 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, block in rows.groupby("_block", sort=False):
+        for block in each_block(rows, ["node"]):
             nodes = block["node"].tolist()
             values = block["fp"].to_numpy(np.int64).view(np.uint64).tolist()
             found += [(nodes[i], nodes[j]) for i, j in block_links(values, block["_side"].tolist(), max_bits)]
