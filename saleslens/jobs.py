@@ -28,7 +28,7 @@ from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
 from saleslens.plans import stats as stat_plans
 from saleslens.plans import warehouse as wh
-from saleslens.session import table_path, written_table
+from saleslens.session import input_version, table_path, written_table
 from saleslens.streaming import current_lines as stream_lines
 from saleslens.streaming import questions as stream_questions
 from saleslens.sources import current_lines as cl
@@ -513,13 +513,11 @@ def stream_current_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Run the stream keeping current lines and daily totals; return the daily totals."""
+    """Run the stream that keeps the current lines; return their daily totals."""
     table, checkpoint = _stream_paths(spark, base, "daily_sales_stream")
-    daily = table_path(spark, base, "daily_sales_stream") + "/daily"
-    query = stream_lines.run_current_lines_stream(spark, stream_lines.feed_stream(spark, base), table,
-                                                  checkpoint, daily_path=daily)
+    query = stream_lines.run_current_lines_stream(spark, stream_lines.feed_stream(spark, base), table, checkpoint)
     query.awaitTermination()
-    return stream_lines.read_daily_table(spark, daily)
+    return stream_lines.daily_totals(stream_lines.read_current_table(spark, table))
 
 
 def copilot_intent_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -537,14 +535,15 @@ _TRAINED: dict[tuple[str, str], tuple[str, str]] = {}
 def _trained_model(spark: SparkSession, base: str):
     """Train once per application and input folder; the best pipeline, the baseline
     row, feature importances and residuals are written under the work folder."""
-    key = (spark.sparkContext.applicationId, base)
-    root = table_path(spark, base, "profit_model")
+    version = input_version(spark, base)
+    key = (spark.sparkContext.applicationId, f"{base}::{version}")
+    root = f"{table_path(spark, base, 'profit_model')}-{version}"
     if key not in _TRAINED:
         enriched = enriched_table(spark, base)
         result = model_plans.train_and_compare(enriched)
         result.best_model.write().overwrite().save(f"{root}/pipeline")
         result.comparison.write.mode("overwrite").parquet(f"{root}/comparison")
-        model_plans.baseline_row(enriched).write.mode("overwrite").parquet(f"{root}/baseline")
+        model_plans.baseline_row(model_plans.split(enriched)[0]).write.mode("overwrite").parquet(f"{root}/baseline")
         model_plans.feature_importance(result.best_model, model_plans.model_input(enriched)) \
             .write.mode("overwrite").parquet(f"{root}/feature_importance")
         result.test_predictions.select("row_index", model_plans.TARGET, "prediction") \

@@ -20,12 +20,11 @@ def with_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     broadcast). The default row is read once and planted as literals, so the
     lookup is a single broadcast hash join inside one pipelined stage.
     """
-    rates = bounded_broadcast(rates)
     defaults = rates.where(F.col("category") == "default").limit(2).collect()
     if len(defaults) > 1:
         raise ValueError("category_rates holds more than one 'default' row")
     default = defaults[0].asDict() if defaults else {c: None for c in RATE_COLUMNS}
-    exact = F.broadcast(rates.select(F.col("category").alias("_rate_category"),
+    exact = bounded_broadcast(rates.select(F.col("category").alias("_rate_category"),
                                      *[F.col(c).cast("decimal(12,6)").alias(f"_x_{c}") for c in RATE_COLUMNS]))
     joined = lines.join(exact, lines["category"] == exact["_rate_category"], "left")
     matched = F.col("_rate_category").isNotNull()

@@ -121,20 +121,24 @@ def latest_vs_prior_month(monthly: DataFrame) -> DataFrame:
 # ---- display shaping of any result table --------------------------------------------------
 
 _ID_HINTS = ("id", "code", "key", "index", "zip", "postal", "phone")
+# Words in the names of columns that are preferred as the metric.
+_METRIC_HINTS = ("revenue", "profit", "amount", "sales", "cost", "margin", "total", "count", "orders", "units")
+_IDENTIFIERS = ("sku", "asin")
 _DATE_HINTS = ("date", "day", "month", "week", "quarter", "year", "time", "period")
 
 
 def _is_identifier(name: str) -> bool:
     low = name.lower()
-    return any(low == h or low.endswith("_" + h) or low.startswith(h + "_") for h in _ID_HINTS)
+    return low in _IDENTIFIERS or any(low == h or low.endswith("_" + h) or low.startswith(h + "_") for h in _ID_HINTS)
 
 
 def display_columns(schema: T.StructType) -> dict:
     """Choose the label, metric and date columns of a result from its schema alone.
 
-    Metric: the first numeric column that is not an identifier or a date
-    part. Label: the first text column. Date: the first date or timestamp
-    column, else the first column named like a period.
+    Metric: of the numeric columns that are not an identifier or a date part,
+    the first one named like a usual measure, else the first. Label: the first
+    text column that is not an identifier, else the first. Date: the first date
+    or timestamp column, else the first column named like a period.
     """
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
     fields = schema.fields
@@ -142,23 +146,36 @@ def display_columns(schema: T.StructType) -> dict:
     if date is None:
         date = next((f.name for f in fields if any(h in f.name.lower() for h in _DATE_HINTS)
                      and not isinstance(f.dataType, numeric)), None)
-    metric = next((f.name for f in fields if isinstance(f.dataType, numeric) and not _is_identifier(f.name)
-                   and not any(h in f.name.lower() for h in _DATE_HINTS)), None)
-    label = next((f.name for f in fields if isinstance(f.dataType, T.StringType) and f.name != date), None)
+    metrics = [f.name for f in fields if isinstance(f.dataType, numeric) and not _is_identifier(f.name)
+               and not any(h in f.name.lower() for h in _DATE_HINTS)]
+    metric = next((m for m in metrics if any(h in m.lower() for h in _METRIC_HINTS)), next(iter(metrics), None))
+    labels = [f.name for f in fields if isinstance(f.dataType, T.StringType) and f.name != date]
+    label = next((c for c in labels if not _is_identifier(c)), next(iter(labels), None))
     return {"label": label, "metric": metric, "date": date}
 
 
+def period_number(schema: T.StructType, date: str) -> str | None:
+    """The numeric column that puts named periods in order, such as month_no beside month."""
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if not isinstance(schema[date].dataType, T.StringType):
+        return None
+    return next((f.name for f in schema.fields if f.name != date and isinstance(f.dataType, numeric)
+                 and any(h in f.name.lower() for h in _DATE_HINTS)), None)
+
+
 def shape_for_display(df: DataFrame, max_rows: int = 15) -> DataFrame:
-    """Drop all-null columns, order chronologically (date column) or by the
-    metric descending, and keep the first ``max_rows`` rows."""
+    """Drop all-null columns and order the rows: a series by time, with all its periods;
+    any other result by the metric descending, of which the first ``max_rows`` rows stay."""
     non_null = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).collect()[0].asDict()
     kept = df.select(*[c for c in df.columns if non_null[c] > 0])
     roles = display_columns(kept.schema)
     if roles["date"]:
-        order = [F.col(roles["date"]).asc_nulls_last()]
+        number = period_number(kept.schema, roles["date"])
+        order = [F.col(c).asc_nulls_last() for c in (number, roles["date"]) if c]
         if roles["label"]:
             order.append(F.col(roles["label"]).asc_nulls_last())
-    elif roles["metric"]:
+        return kept.orderBy(*order)
+    if roles["metric"]:
         order = [F.col(roles["metric"]).desc_nulls_last()]
     else:
         order = [F.col(c).asc_nulls_last() for c in kept.columns]
@@ -223,11 +240,15 @@ FROM enriched e JOIN dc USING (customer_id), ref WHERE e.sale_date IS NOT NULL G
 
 
 def head_and_tail(df: DataFrame, order: list[str], head: int = 20, tail: int = 10) -> DataFrame:
-    """The first ``head`` and last ``tail`` rows of a long result in the given order
-    (each side is a distributed top-k; a row in both appears once)."""
-    first = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(head)
-    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(tail)
-    return first.unionByName(last).dropDuplicates()
+    """The first ``head`` and last ``tail`` rows of a long result in the given order.
+
+    Each side is a distributed top-k. The other columns order ties, and in a short
+    result the tail starts where the head ends, so every row appears as often as it is there.
+    """
+    columns = [*order, *[c for c in df.columns if c not in order]]
+    first = df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]).limit(head)
+    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in columns]).limit(min(tail, max(df.count() - head, 0)))
+    return first.unionByName(last)
 
 
 def best_row(df: DataFrame, metric: str) -> DataFrame:

@@ -80,6 +80,18 @@ def work_dir(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/saleslens-{spark.sparkContext.applicationId}"
 
 
+def input_version(spark: SparkSession, base: str) -> str:
+    """Changes whenever a file below ``base`` is added, removed or rewritten."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    seen = []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of a written table derived from the input folder ``base``."""
     tag = hashlib.sha1(os.path.abspath(base).encode("utf-8")).hexdigest()[:12]
@@ -90,16 +102,17 @@ _WRITTEN: dict[tuple[str, str], str] = {}
 
 
 def written_table(spark: SparkSession, base: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per application and input folder, then read it back.
+    """Write ``build()`` once per application and state of the input folder, then read it back.
 
     Writing cuts the lineage of long plans (a lost executor recomputes from
     the written files, not from the raw feed) and lets later reports share one
     computation, the way the enriched snapshot feeds every analysis.
     """
-    key = (spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{name}")
+    version = input_version(spark, base)
+    key = (spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{version}::{name}")
     path = _WRITTEN.get(key)
     if path is None:
-        path = table_path(spark, base, name)
+        path = f"{table_path(spark, base, name)}-{version}"
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)

@@ -28,8 +28,7 @@ PARTITION_BYTES = 128 * 1024 * 1024
 
 def partitions_for(df: DataFrame) -> int:
     """Partitions for a shuffle of ``df``: about 128 MB each by the optimizer's size
-    estimate, at least the default parallelism, at most the configured number of
-    shuffle partitions (which a cluster sets for its largest inputs)."""
+    estimate, and at least the default parallelism."""
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parallel = spark.sparkContext.defaultParallelism
@@ -38,7 +37,7 @@ def partitions_for(df: DataFrame) -> int:
     except Exception:  # no estimate: keep the configured count
         return configured
     wanted = -(-size // PARTITION_BYTES)
-    return max(min(wanted, max(configured, parallel)), min(parallel, configured))
+    return max(wanted, min(parallel, configured))
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:

@@ -17,17 +17,12 @@ current version.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.sources.current_lines import CURRENT_LINE_COLUMNS, type_lines
 from saleslens.sources.tables import ORDER_LINES_SCHEMA
 
-# Width of a row_index bucket of the current-lines table.
-BUCKET_WIDTH = 1 << 20
-
 STREAM_COLUMNS = ["row_index", "order_id", "sale_date", "status", "qty", "amount", "courier_status",
                   "return_reason", "ingested_at"]
 
@@ -49,48 +44,14 @@ def newest_per_line(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v")
 
 
-def _bucket(col: str = "row_index"):
-    return F.floor(F.col(col) / F.lit(BUCKET_WIDTH)).cast("bigint")
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True once the table folder holds at least one bucket partition."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.getPath().getName().startswith("bucket=") for st in fs.listStatus(hpath))
-
-
-def merge_batch(batch: DataFrame, table_path: str, stage_root: str) -> DataFrame:
-    """Upsert one micro-batch of raw feed rows into the current-lines table.
+def append_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store the newest version of each line of one micro-batch in a folder of its own.
 
-    Returns the rows whose stored version changed (old and new day keys are
-    both needed for daily totals), as (sale_date) values.
+    Nothing stored earlier is touched, so the work follows the size of the batch. A
+    batch that is run again after a stop replaces its own folder, whole or not.
     """
-    spark = batch.sparkSession
-    incoming = newest_per_line(type_lines(batch)).select(*CURRENT_LINE_COLUMNS).withColumn("bucket", _bucket())
-    stage = f"{stage_root}/{uuid.uuid4().hex}"
-    incoming.write.parquet(stage + "/incoming")
-    incoming = spark.read.parquet(stage + "/incoming")
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if _table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-    else:
-        stored = incoming.limit(0)
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
-    # newest wins; on equal ingested_at the stored row stays
-    order = Window.partitionBy("row_index").orderBy(F.col("ingested_at").desc(), F.col("_stored").desc())
-    merged = both.withColumn("_v", F.row_number().over(order)).where(F.col("_v") == 1)
-    merged.drop("_v", "_stored").write.parquet(stage + "/merged")
-    changed_days = (merged.where(~F.col("_stored")).select("row_index", "sale_date")
-                    .join(stored.select("row_index", F.col("sale_date").alias("_old_day")), "row_index", "left"))
-    days = changed_days.select(F.explode(F.array("sale_date", "_old_day")).alias("sale_date")).distinct()
-    days.write.parquet(stage + "/days")
-    spark.read.parquet(stage + "/merged").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-    return spark.read.parquet(stage + "/days")
+    rows = newest_per_line(type_lines(batch)).select(*CURRENT_LINE_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
@@ -104,38 +65,21 @@ def daily_totals(current: DataFrame) -> DataFrame:
         F.count(F.when(returned, F.lit(1))).alias("returned_lines"))
 
 
-def refresh_daily(spark: SparkSession, table_path: str, daily_path: str, days: DataFrame) -> None:
-    """Recompute the touched days from the current table and replace their partitions."""
-    day_list = [r["sale_date"] for r in days.where(F.col("sale_date").isNotNull()).collect()]
-    if not day_list:
-        return
-    current = spark.read.parquet(table_path).where(F.col("sale_date").isin(day_list))
-    daily_totals(current).withColumn("day", F.col("sale_date").cast("string")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path)
-
-
 def run_current_lines_stream(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str,
-                             daily_path: str | None = None, available_now: bool = True):
-    """Start the upsert stream; with ``available_now`` it stops after the data present."""
-    stage_root = f"{checkpoint.rstrip('/')}/stages"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = merge_batch(batch, table_path, stage_root)
-        if daily_path:
-            refresh_daily(spark, table_path, daily_path, days)
+                             available_now: bool = True):
+    """Start the stream; with ``available_now`` it stops after the data present.
 
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    The table and the checkpoint belong together: batch numbers go on from the checkpoint.
+    """
+    writer = (source.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, table_path, batch_id))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_LINE_COLUMNS)
-
-
-def read_daily_table(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).select("sale_date", "lines", "units", "revenue", "cancelled_lines",
-                                                 "returned_lines")
+    """The newest version of every line over all batches."""
+    return newest_per_line(spark.read.parquet(table_path)).select(*CURRENT_LINE_COLUMNS)
 
 
 # ---- the final tables as plain SQL over the view ``current_lines`` (used to check the streams) ----

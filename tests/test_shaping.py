@@ -40,3 +40,22 @@ def test_head_tail_best_and_latest(spark):
     assert (lv["latest_period"], lv["latest_value"], lv["prior_value"], lv["direction"]) == ("2024-12", 120.0, 110.0, "up")
     one = reports.latest_vs_prior(df.limit(1), "month", "revenue").collect()[0]
     assert one["prior_value"] is None and one["direction"] is None
+
+
+def test_series_keep_every_period_in_order(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 1) + dt.timedelta(days=i), i) for i in range(40)], "day date, questions int")
+    assert [r.questions for r in reports.shape_for_display(days).collect()] == list(range(40))
+    months = spark.createDataFrame([("Mar", 3, 1.0), ("Jan", 1, 2.0), ("Feb", 2, 3.0)], "month string, month_no int, profit double")
+    assert [r.month for r in reports.shape_for_display(months).collect()] == ["Jan", "Feb", "Mar"]
+
+
+def test_usual_measures_and_readable_labels_are_preferred():
+    schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("category", T.StringType()),
+                           T.StructField("rating", T.DoubleType()), T.StructField("net_profit", T.DoubleType())])
+    assert reports.display_columns(schema) == {"label": "category", "metric": "net_profit", "date": None}
+
+
+def test_head_and_tail_keep_repeated_rows(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "name string, n int")
+    assert sorted(reports.head_and_tail(df, ["name"], 2, 2).collect()) == [("a", 1), ("a", 1), ("b", 2)]
+    assert sorted(reports.head_and_tail(df, ["name"], 1, 1).collect()) == [("a", 1), ("b", 2)]

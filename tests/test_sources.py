@@ -1,5 +1,6 @@
 """Source readers: required columns, the CSV export round trip, snapshots, SQL views."""
 
+import shutil
 import os
 import tempfile
 
@@ -66,3 +67,16 @@ def test_sql_over_registered_views(spark, sf0001):
     assert empty.collect()[0]["n"] == 0
     with pytest.raises(Exception):
         views.run_sql(spark, "SELECT * FROM no_such_table", fallback=fallback)
+
+
+def test_new_feed_files_are_seen_within_a_session(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="growing-feed-")
+    for name in ("category_rates", "state_tiers"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), folder)
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
+    feed = os.path.join(folder, "order_lines.parquet")
+    raw.where("row_index % 2 = 0").write.parquet(feed)
+    before = jobs.load_current_lines(spark, folder).count(), jobs.category_profit(spark, folder).toPandas()["orders"].sum()
+    raw.where("row_index % 2 = 1").write.mode("append").parquet(feed)
+    after = jobs.load_current_lines(spark, folder).count(), jobs.category_profit(spark, folder).toPandas()["orders"].sum()
+    assert after[0] == raw.select("row_index").distinct().count() > before[0] and after[1] > before[1]

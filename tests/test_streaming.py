@@ -33,11 +33,10 @@ def test_upsert_stream_survives_restart_and_replay(spark, data_root, feed):
     work = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(work, "src")
     os.makedirs(src)
-    table, checkpoint, daily = (os.path.join(work, x) for x in ("table", "checkpoint", "daily"))
+    table, checkpoint = (os.path.join(work, x) for x in ("table", "checkpoint"))
 
     def run():
-        q = sl.run_current_lines_stream(spark, sl.feed_stream(spark, src, files_per_batch=2), table, checkpoint,
-                                        daily_path=daily)
+        q = sl.run_current_lines_stream(spark, sl.feed_stream(spark, src, files_per_batch=2), table, checkpoint)
         q.awaitTermination()
 
     _deliver(feed, src, 0, 3, 6, "order_lines")
@@ -49,31 +48,41 @@ def test_upsert_stream_survives_restart_and_replay(spark, data_root, feed):
     streamed = sl.read_current_table(spark, table).toPandas()
     assert len(streamed) == len(batch)
     assert mismatches(streamed, batch, "row_index") == {}
-    totals = sl.read_daily_table(spark, daily).toPandas()
+    totals = sl.daily_totals(sl.read_current_table(spark, table)).toPandas()
     expected = sl.daily_totals(jobs.current_lines_table(spark, os.path.join(data_root, "odd"))).toPandas()
     assert mismatches(totals, expected, "sale_date") == {}
 
 
-def test_replayed_batch_changes_nothing(spark, data_root):
-    work = tempfile.mkdtemp(prefix="replay-test-")
+def test_stopped_batch_is_made_whole_by_its_replay(spark, data_root):
+    table = os.path.join(tempfile.mkdtemp(prefix="replay-test-"), "table")
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
-    table = os.path.join(work, "table")
-    sl.merge_batch(raw, table, os.path.join(work, "stages"))
-    first = sl.read_current_table(spark, table).toPandas()
-    days = sl.merge_batch(raw, table, os.path.join(work, "stages"))
-    again = sl.read_current_table(spark, table).toPandas()
-    assert mismatches(again, first, "row_index") == {}
-    assert days.where(F.col("sale_date").isNotNull()).count() == 0
+    early, late = (raw.where(F.col("row_index") % 2 == k) for k in (0, 1))
+    sl.append_batch(early, table, 0)
+    sl.append_batch(late.limit(50), table, 1)   # as if the job had stopped half-way
+    sl.append_batch(late, table, 1)             # the same batch again
+    found = sl.read_current_table(spark, table).toPandas()
+    expected = jobs.load_current_lines(spark, os.path.join(data_root, "sf0.001")).toPandas()
+    assert len(found) == len(expected) and mismatches(found, expected, "row_index") == {}
+
+
+def test_correction_moves_a_line_to_another_day(spark, data_root):
+    table = os.path.join(tempfile.mkdtemp(prefix="moved-test-"), "table")
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
+    line = raw.where("order_date = '01-05-24'").limit(1)
+    sl.append_batch(line, table, 0)
+    sl.append_batch(line.withColumn("order_date", F.lit("01-09-24"))
+                        .withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")), table, 1)
+    totals = sl.daily_totals(sl.read_current_table(spark, table)).collect()
+    assert [(str(r.sale_date), r.lines) for r in totals] == [("2024-01-09", 1)]
 
 
 def test_older_arrival_never_replaces_newer(spark, data_root):
-    work = tempfile.mkdtemp(prefix="order-test-")
+    table = os.path.join(tempfile.mkdtemp(prefix="order-test-"), "table")
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet"))
     newer = raw.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")) \
                .withColumn("status", F.lit("Shipped - Delivered to Buyer"))
-    table = os.path.join(work, "table")
-    sl.merge_batch(newer, table, os.path.join(work, "stages"))
-    sl.merge_batch(raw, table, os.path.join(work, "stages"))   # late, older copies
+    sl.append_batch(newer, table, 0)
+    sl.append_batch(raw, table, 1)   # late, older copies
     out = sl.read_current_table(spark, table)
     assert out.where(F.col("status") != "Shipped - Delivered to Buyer").count() == 0
 
