@@ -30,13 +30,41 @@ from saleslens.session import materialize
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR = 1
 MAX_TOKENS = 4096
-_CACHED_WORDS = 2_000_000
+_KEPT_WORDS = 200_000
+_KEPT_STEMS = 400_000
 _WORDS_AT_ONCE = 256
 _TAILS = ".,"
 
 
+class RecentlyUsed:
+    """Values of the keys used last: at most ``size`` of them, in two generations."""
+
+    def __init__(self, size: int):
+        self.half, self.young, self.old = size // 2, {}, {}
+
+    def find(self, keys) -> tuple[dict, list]:
+        """Values of the known keys, and the keys that are not known."""
+        found, missing = {}, []
+        young, old = self.young, self.old
+        for key in keys:
+            value = young.get(key)
+            if value is None:
+                value = old.get(key)
+                if value is None:
+                    missing.append(key)
+                    continue
+                young[key] = value
+            found[key] = value
+        return found, missing
+
+    def add(self, values: dict) -> None:
+        self.young.update(values)
+        if len(self.young) > self.half:
+            self.old, self.young = self.young, {}
+
+
 class WordEncoder:
-    """Token ids of texts, equal to encoding them whole, with each word encoded once.
+    """Token ids of texts, equal to encoding them whole, with frequent words encoded once.
 
     The vocabulary never joins characters across blanks, nor letters with the
     punctuation after them, so ids of words and of their trailing points and
@@ -49,56 +77,58 @@ class WordEncoder:
         self.plain = Tokenizer.from_buffer(vocabulary)
         self.plain.normalizer = Normalizers([])
         self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = RecentlyUsed(_KEPT_WORDS)
+        self.stems = RecentlyUsed(_KEPT_STEMS)
+        self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
 
     @staticmethod
     def _plain_parts(word: str) -> tuple[str, str] | None:
+        """Normalized letters and the points and commas after them; none for any other word."""
         stem = word.rstrip(_TAILS)
-        if stem.isascii():
-            return (stem.lower(), word[len(stem):]) if stem.isalpha() else None
-        stem_low = unicodedata.normalize("NFC", stem).lower()
-        if stem_low.isalpha() and "Σ" not in stem:  # capital sigma: lower() looks at its neighbours
-            return stem_low, word[len(stem):]
+        low = stem.lower() if stem.isascii() else unicodedata.normalize("NFC", stem).lower()
+        if low.isalpha() and "Σ" not in stem:  # how lower() treats a capital sigma depends on its neighbours
+            return low, word[len(stem):]
         return None
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain, other = {}, []
+    def _encode_stems(self, stems: set[str]) -> dict[str, bytes]:
+        found, missing = self.stems.find(stems)
+        groups = [missing[i:i + _WORDS_AT_ONCE] for i in range(0, len(missing), _WORDS_AT_ONCE)]
+        encoded = {}
+        for group, result in zip(groups, self.plain.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(result.ids, "<u4")
+            data, at = ids.tobytes(), 0
+            for stem, end in zip(group, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                encoded[stem] = data[at:end]
+                at = end
+        self.stems.add(encoded)
+        return found | encoded
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(r.ids, "<u4").tobytes() for r in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        plain, other = {}, {}
         for word in words:
             text = word.decode("utf-8", "surrogatepass")
-            parts = self._plain_parts(text)
-            if parts:
+            if parts := self._plain_parts(text):
                 plain[word] = parts
             else:
-                other.append((word, text))
-        stems = list({stem for stem, _ in plain.values()} - self.parts.keys())
-        groups = [stems[i:i + _WORDS_AT_ONCE] for i in range(0, len(stems), _WORDS_AT_ONCE)]
-        for group, found in zip(groups, self.plain.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            cuts = np.searchsorted(np.array(found.word_ids), np.arange(len(group) + 1))
-            for k, stem in enumerate(group):
-                self.parts[stem] = ids[cuts[k]:cuts[k + 1]].tobytes()
-        tails = list({tail for _, tail in plain.values()} - self.parts.keys())
-        for texts, store in ((tails, self.parts), ([t for _, t in other], None)):
-            found = self.whole.encode_batch(texts, add_special_tokens=False)
-            encoded = [np.array(f.ids, "<u4").tobytes() for f in found]
-            if store is None:
-                self.words.update(zip((w for w, _ in other), encoded))
-            else:
-                store.update(zip(texts, encoded))
-        for word, (stem, tail) in plain.items():
-            self.words[word] = self.parts[stem] + self.parts[tail]
+                other[word] = text
+        stems = self._encode_stems({stem for stem, _ in plain.values()})
+        tails = list({tail for _, tail in plain.values()})
+        tails = dict(zip(tails, self._encode_whole(tails)))
+        return ({word: stems[stem] + tails[tail] for word, (stem, tail) in plain.items()}
+                | dict(zip(other, self._encode_whole(list(other.values())))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-            self.parts.clear()
         split = [ascii_words(t) for t in texts]
-        unseen = set().union(*split) - self.words.keys()
-        if unseen:
-            self._learn(unseen)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        found, missing = self.words.find(set().union(*split))
+        encoded = self._encode_words(missing)
+        self.words.add(encoded)
+        found |= encoded
+        return [b"".join(map(found.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
