@@ -31,11 +31,11 @@ _STEPS = np.random.default_rng(13).integers(0, 2 ** 63, 1024, np.uint64) * np.ui
 
 def path_codes(words: list[bytes], depths: tuple[int, ...]) -> list[np.ndarray]:
     """Codes of the first 1, 2, ... words of each suffix that is as long as the last depth."""
-    codes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    codes = mixed(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
     n = max(len(words) - depths[-1] + 1, 0)
     path, found = np.zeros(n, np.uint64), []
     for k in range(depths[-1] if n else 0):
-        path += mixed(codes[k:k + n]) * _STEPS[k % len(_STEPS)]
+        path += codes[k:k + n] * _STEPS[k % len(_STEPS)]
         if k + 1 in depths:
             found.append(mixed(path))
     return found or [path] * len(depths)
@@ -98,10 +98,12 @@ def _documents(row, plan: PrefixPlan):
 
 def _repeated(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Suffixes below a node (an equal path code) that a document with a smaller id also reaches."""
-    order = np.lexsort((docs, codes))
+    if not len(codes):
+        return np.zeros(0, bool)
+    order = np.argsort(codes)
     codes, docs = codes[order], docs[order]
     node = np.concatenate(([True], codes[1:] != codes[:-1]))
-    smallest = docs[np.flatnonzero(node)][np.cumsum(node) - 1]
+    smallest = np.minimum.reduceat(docs, np.flatnonzero(node))[np.cumsum(node) - 1]
     found = np.empty(len(codes), bool)
     found[order] = docs > smallest
     return found
