@@ -95,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, names: tuple[str, ...] = LABELS,
 
     kinds = ", ".join(f"_{n} double" for n in names)
     taught = materialize(docs.where("text is not null").select("doc_id", "text").join(sample, "doc_id").mapInPandas(
-        extract, f"doc_id long, text string, {kinds}, found array<string>".replace("text string, ", "")), "label-features")
+        extract, f"doc_id long, {kinds}, found array<string>"), "label-features")
     sums = taught.agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"_{n}").alias(n) for n in names]).first()
     per_feature = (taught.select(F.explode("found").alias("feature"), *[f"_{n}" for n in names]).groupBy("feature")
                          .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"_{n}").alias(n) for n in names]).where("n >= 5"))
