@@ -1,7 +1,7 @@
 """Source readers: required columns, the CSV export round trip, snapshots, SQL views."""
 
-import shutil
 import os
+import shutil
 import tempfile
 
 import pytest
