@@ -30,8 +30,8 @@ from saleslens.session import materialize
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR = 1
 MAX_TOKENS = 4096
-_KEPT_WORDS = 200_000
-_KEPT_STEMS = 400_000
+_KEPT_WORDS = 100_000
+_KEPT_STEMS = 200_000
 _WORDS_AT_ONCE = 256
 _TAILS = ".,"
 
@@ -77,11 +77,14 @@ class WordEncoder:
         self.plain = Tokenizer.from_buffer(vocabulary)
         self.plain.normalizer = Normalizers([])
         self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.words = RecentlyUsed(_KEPT_WORDS)
-        self.stems = RecentlyUsed(_KEPT_STEMS)
+        self.forget()
         self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
 
+    def forget(self) -> None:
+        """Let go of the kept words, so that a worker waiting for its next task holds little memory."""
+        self.words, self.stems = RecentlyUsed(_KEPT_WORDS), RecentlyUsed(_KEPT_STEMS)
+
     @staticmethod
     def _plain_parts(word: str) -> tuple[str, str] | None:
         """Normalized letters and the points and commas after them; none for any other word."""
@@ -168,6 +171,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, max_tokens: int = MAX_TO
                         own = ids[at:at + 4 * max_tokens]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own)[:len(columns)])
                 yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+        encoder.forget()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
