@@ -161,10 +161,11 @@ def surrogate_keys(df: DataFrame, order_cols: list[str], key_name: str, partitio
     from saleslens.session import materialize
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        # proven small: one ordered window
-        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    # written first, so that counting and numbering do not each aggregate the lines
     frozen = materialize(df, "keys")
+    if frozen.limit(single_task_rows + 1).count() <= single_task_rows:
+        # proven small: one ordered window
+        return frozen.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = materialize(frozen.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                                .withColumn("_pid", F.spark_partition_id())
