@@ -8,6 +8,8 @@ so every report starts from a short plan over Parquet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
 from saleslens.plans import feed as feed_plans
 from saleslens.plans import inventory as inv_plans
+from saleslens.plans import management as management_plans
 from saleslens.plans import marketing as mkt_plans
 from saleslens.plans import models as model_plans
 from saleslens.plans import products as prod_plans
@@ -28,7 +31,7 @@ from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
 from saleslens.plans import stats as stat_plans
 from saleslens.plans import warehouse as wh
-from saleslens.session import input_version, table_path, written_table
+from saleslens.session import ensure_settings, input_version, table_path, written_table
 from saleslens.streaming import current_lines as stream_lines
 from saleslens.streaming import questions as stream_questions
 from saleslens.sources import current_lines as cl
@@ -176,6 +179,9 @@ def month_segment_orders(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return cust_plans.month_segment_orders(e)
 
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return cust_plans.customer_retention(with_customer_key(current_lines_table(spark, base)))
+
 def customer_insights(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return cust_plans.customer_insights(spark, e)
@@ -228,6 +234,9 @@ def stockout_risk_by_category(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return inv_plans.stockout_risk_by_category(e)
 
+def reorder_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return inv_plans.reorder_alerts(enriched_table(spark, base))
+
 def inventory_insights(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return inv_plans.inventory_insights(spark, e)
@@ -390,6 +399,43 @@ def latest_vs_prior_month(spark: SparkSession, base: str) -> DataFrame:
     return report_plans.latest_vs_prior_month(profit_plans.monthly_trend(enriched_table(spark, base)))
 
 
+def long_result_excerpt(spark: SparkSession, base: str) -> DataFrame:
+    """First 20 and last 10 of all current lines by date, category, quantity and amount."""
+    lines = current_lines_table(spark, base).select("sale_date", "category", "qty", "amount")
+    return report_plans.excerpt(lines, lines.columns)
+
+
+# ---- management reports --------------------------------------------------------------------
+
+def kpi_drill_through(spark: SparkSession, base: str) -> DataFrame:
+    return management_plans.kpi_drill_through(enriched_table(spark, base))
+
+
+def executive_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The seven standing reports, each written as a table of its own, in one frame."""
+    reports = management_plans.executive_reports(enriched_table(spark, base))
+    written = [written_table(spark, base, name.lower().replace(" ", "_"), lambda r=report: r)
+               .select(F.lit(name).alias("report"), "measure", "item", "value") for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, written)
+
+
+# Reports with a headline; the column that orders the monthly series.
+HEADLINED = {"category_profit": None, "segment_profitability": None, "channel_profitability": None,
+             "campaign_performance": None, "warehouse_performance": None, "courier_performance": None,
+             "return_reason_costs": None, "order_status_funnel": None, "monthly_trend": "month",
+             "profit_by_month_name": "month_no"}
+
+
+def report_headlines(spark: SparkSession, base: str) -> DataFrame:
+    """The best row of each business report, or its latest month against the one before."""
+    return reduce(DataFrame.unionByName, [management_plans.headline(name, globals()[name](spark, base), period)
+                                          for name, period in HEADLINED.items()])
+
+
+def profit_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return management_plans.profit_forecast(enriched_table(spark, base))
+
+
 # ---- data quality ------------------------------------------------------------------------
 
 def raw_row_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -474,6 +520,20 @@ def audit_generated_sql(spark: SparkSession, base: str) -> DataFrame:
     return copilot_plans.audit_generated_sql(read_copilot_log(spark, base))
 
 
+def run_logged_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Run the valid statements of the assistant's log over the star schema, in a session
+    that knows no other tables or files."""
+    warehouse = spark.newSession()
+    ensure_settings(warehouse)
+    warehouse.conf.set("spark.sql.runSQLOnFiles", "false")
+    for name, table in star_tables(warehouse, base).items():
+        table.createOrReplaceTempView(name)
+    wh.reporting_view(star_tables(warehouse, base, internal=True), register=True)
+    outcomes = written_table(spark, base, "logged_sql_outcomes",
+                             lambda: copilot_plans.run_logged_sql(read_copilot_log(spark, base), warehouse))
+    return outcomes.select("generated_sql", "questions", "outcome", "result_rows")
+
+
 def query_result_shaping(spark: SparkSession, base: str) -> DataFrame:
     """Daily question counts of the assistant log, shaped for display."""
     return report_plans.shape_for_display(copilot_plans.daily_question_counts(read_copilot_log(spark, base)))
@@ -497,6 +557,19 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     return feed_plans.late_arrival_report(read_order_lines(spark, base))
 
 
+def quarantine_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One row per failed check; quarantined and clean lines are written as tables of their own."""
+    def checked():
+        latest = cl.latest_versions(read_order_lines(spark, base))
+        return latest.withColumn("failed_checks", feed_plans.failed_checks(F.col("order_date"), F.col("amount")))
+    lines = written_table(spark, base, "checked_feed_lines", checked)
+    failed = F.size("failed_checks") > 0
+    written_table(spark, base, "clean_feed_lines",
+                  lambda: cl.published_current_lines(cl.type_lines(lines.where(~failed))))
+    quarantined = written_table(spark, base, "quarantined_feed_lines", lambda: lines.where(failed))
+    return quarantined.select("row_index", F.explode("failed_checks").alias("c")).select("row_index", "c.*")
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
@@ -546,9 +619,9 @@ def _trained_model(spark: SparkSession, base: str):
         model_plans.baseline_row(model_plans.split(enriched)[0]).write.mode("overwrite").parquet(f"{root}/baseline")
         model_plans.feature_importance(result.best_model, model_plans.model_input(enriched)) \
             .write.mode("overwrite").parquet(f"{root}/feature_importance")
-        result.test_predictions.select("row_index", model_plans.TARGET, "prediction") \
-            .write.mode("overwrite").parquet(f"{root}/test_predictions")
-        predictions = spark.read.parquet(f"{root}/test_predictions")
+        model_plans.comparison_by_category(result.predictions, result.comparison, enriched) \
+            .write.mode("overwrite").parquet(f"{root}/comparison_by_category")
+        predictions = result.test_predictions.select("row_index", model_plans.TARGET, "prediction")
         predictions.withColumn("residual", F.col(model_plans.TARGET) - F.col("prediction")) \
             .write.mode("overwrite").parquet(f"{root}/residuals")
         model_plans.residual_histogram(predictions).write.mode("overwrite").parquet(f"{root}/residual_histogram")
@@ -560,6 +633,10 @@ def train_profit_models(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{_trained_model(spark, base)}/comparison")
 
 
+def profit_model_comparison_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{_trained_model(spark, base)}/comparison_by_category")
+
+
 def model_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{_trained_model(spark, base)}/feature_importance")
 

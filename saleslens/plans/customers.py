@@ -3,7 +3,7 @@ plot, monthly segment mix and headline facts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.joins import bounded_broadcast
@@ -71,6 +71,33 @@ def month_segment_orders(enriched: DataFrame) -> DataFrame:
         *[F.count(F.when(F.col("customer_segment") == s, F.lit(1))).alias(s) for s in SEGMENTS])
 
 
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Weekly cohorts by first purchase: how many customers buy again in each later week
+    up to the latest sale, and their revenue. Weeks without purchases are kept.
+
+    ``lines`` carry ``customer_id``. They are summed per customer and week first, so
+    the window sees at most one row per week of a customer, however active.
+    """
+    monday = F.trunc("sale_date", "week")
+    weekly = (lines.where(F.col("sale_date").isNotNull()).groupBy("customer_id", monday.alias("week"))
+                   .agg(F.sum("amount").alias("revenue")))
+    first_week = F.min("week").over(Window.partitionBy("customer_id"))
+    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    # one row per pair of weeks
+    found = small_table(weekly.withColumn("cohort_week", first_week).withColumn("weeks_since", weeks_since)
+                        .groupBy("cohort_week", "weeks_since")
+                        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue")))
+    latest = found.agg(F.max(F.date_add("cohort_week", F.col("weeks_since") * 7))).scalar()
+    cohorts = found.where(F.col("weeks_since") == 0).select(
+        "cohort_week", F.col("active_customers").alias("cohort_size"),
+        F.explode(F.sequence(F.lit(0), (F.datediff(latest, "cohort_week") / 7).cast("int"))).alias("weeks_since"))
+    active = F.coalesce("active_customers", F.lit(0))
+    return cohorts.join(found, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "cohort_size", active.alias("active_customers"),
+        (F.lit(100.0) * active / F.col("cohort_size")).alias("retention_pct"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+
+
 def customer_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
     seg = small_table(segment_profitability(enriched))
     chan = small_table(channel_profitability(enriched))
@@ -168,3 +195,19 @@ SELECT (SELECT customer_segment FROM s ORDER BY net_profit DESC, customer_segmen
          / greatest(avg(estimated_clv) FILTER (WHERE customer_segment = 'At_Risk'), 1.0) AS clv_gap_pct
 FROM enriched
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH l AS (SELECT customer_id, date_trunc('week', sale_date)::DATE AS week, amount FROM enriched
+           WHERE sale_date IS NOT NULL),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM l GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+grid AS (SELECT cohort_week, cohort_size,
+                unnest(range(0, date_diff('day', cohort_week, (SELECT max(week) FROM l)) // 7 + 1))::INTEGER AS weeks_since
+         FROM size),
+act AS (SELECT cohort_week, (date_diff('day', cohort_week, week) // 7)::INTEGER AS weeks_since,
+               count(DISTINCT customer_id) AS n, sum(amount) AS revenue
+        FROM l JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_week, weeks_since, cohort_size, coalesce(n, 0) AS active_customers,
+       100.0 * coalesce(n, 0) / cohort_size AS retention_pct, coalesce(revenue, 0)::DECIMAL(22,2) AS revenue
+FROM grid LEFT JOIN act USING (cohort_week, weeks_since)
+"""

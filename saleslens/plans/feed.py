@@ -1,11 +1,30 @@
-"""Feed health: how late rows arrive, and how many are re-deliveries or corrections."""
+"""Feed health: how late rows arrive, how many are re-deliveries or corrections, and which
+lines have an unusable date or amount."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.parsing import sale_date
+from saleslens.functions.parsing import amount_is_readable, sale_date
+
+
+def failed_checks(order_date: Column, amount: Column) -> Column:
+    """Array of (failed_check, raw_value): what typing would turn into a null date or a
+    zero amount, and negative amounts. A null or blank amount is normal for cancelled lines."""
+    def check(name: str, value: Column, failed: Column) -> Column:
+        return F.when(failed, F.struct(F.lit(name).alias("failed_check"), value.alias("raw_value")))
+
+    no_date = F.coalesce(F.trim(order_date) == "", F.lit(True))
+    has_amount = F.coalesce(F.trim(amount) != "", F.lit(False))
+    readable = amount_is_readable(amount)
+    # judged on the text, so that no rounding hides a small negative amount
+    negative = readable & F.trim(amount).rlike("^-.*[1-9]")
+    return F.array_compact(F.array(
+        check("date_missing", order_date, no_date),
+        check("date_unreadable", order_date, ~no_date & sale_date(order_date).isNull()),
+        check("amount_unreadable", amount, has_amount & ~readable),
+        check("amount_negative", amount, negative)))
 
 
 def late_arrival_report(raw: DataFrame) -> DataFrame:
@@ -55,3 +74,14 @@ SELECT week_start, band, kind, sum(rows)::BIGINT AS rows FROM (
   UNION ALL SELECT week_start, band, 'copy', copies - 1 FROM b WHERE copies > 1)
 GROUP BY week_start, band, kind
 """
+
+QUARANTINE_FEED_LINES_SQL = """
+WITH latest AS (SELECT row_index, arg_max({'d': order_date, 'a': amount}, ingested_at) AS r FROM order_lines GROUP BY 1),
+t AS (SELECT row_index, r.d AS d, r.a AS a, coalesce(trim(r.d), '') AS dt, coalesce(trim(r.a), '') AS amt FROM latest),
+j AS (SELECT *, regexp_full_match(amt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AS readable FROM t)
+SELECT row_index, 'date_missing' AS failed_check, d AS raw_value FROM j WHERE dt = ''
+UNION ALL SELECT j.row_index, 'date_unreadable', d FROM j JOIN current_lines c USING (row_index)
+          WHERE dt <> '' AND c.sale_date IS NULL
+UNION ALL SELECT row_index, 'amount_unreadable', a FROM j WHERE amt <> '' AND NOT readable
+UNION ALL SELECT row_index, 'amount_negative', a FROM j WHERE readable AND try_cast(amt AS DOUBLE) < 0
+"""

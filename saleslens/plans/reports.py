@@ -239,16 +239,33 @@ FROM enriched e JOIN dc USING (customer_id), ref WHERE e.sale_date IS NOT NULL G
 """
 
 
-def head_and_tail(df: DataFrame, order: list[str], head: int = 20, tail: int = 10) -> DataFrame:
-    """The first ``head`` and last ``tail`` rows of a long result in the given order.
+LONG_RESULT_EXCERPT_SQL = """
+SELECT row_number() OVER (ORDER BY sale_date NULLS FIRST, category NULLS FIRST, qty, amount)::BIGINT AS position,
+       count(*) OVER ()::BIGINT AS total_rows, sale_date, category, qty, amount
+FROM current_lines QUALIFY position <= 20 OR position > total_rows - 10
+"""
+
+
+def excerpt(df: DataFrame, order: list[str], head: int = 20, tail: int = 10) -> DataFrame:
+    """The first ``head`` and last ``tail`` rows of a long result in ascending order (nulls
+    first), each with its ``position`` and the ``total_rows`` of the result.
 
     Each side is a distributed top-k. The other columns order ties, and in a short
     result the tail starts where the head ends, so every row appears as often as it is there.
     """
     columns = [*order, *[c for c in df.columns if c not in order]]
-    first = df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]).limit(head)
-    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in columns]).limit(min(tail, max(df.count() - head, 0)))
-    return first.unionByName(last)
+    total = df.count()
+    upwards = [F.col(c).asc_nulls_first() for c in columns]
+    downwards = [F.col(c).desc_nulls_last() for c in columns]
+    first = ranked(df.orderBy(*upwards).limit(head), *upwards).withColumn("position", F.col("_rn").cast("bigint"))
+    last = (ranked(df.orderBy(*downwards).limit(min(tail, max(total - head, 0))), *downwards)
+            .withColumn("position", F.lit(total + 1).cast("bigint") - F.col("_rn")))
+    return first.unionByName(last).select("position", F.lit(total).cast("bigint").alias("total_rows"), *df.columns)
+
+
+def head_and_tail(df: DataFrame, order: list[str], head: int = 20, tail: int = 10) -> DataFrame:
+    """The rows of ``excerpt`` without their positions."""
+    return excerpt(df, order, head, tail).select(*df.columns)
 
 
 def best_row(df: DataFrame, metric: str) -> DataFrame:

@@ -152,7 +152,7 @@ def _intents_sql() -> str:
 def statements() -> dict[str, str]:
     """Query name to a DuckDB statement over the source tables that states its result."""
     from saleslens.operators import enrich as enrich_ops
-    from saleslens.plans import approximate, customers, inventory, marketing, products, profit, reports, returns
+    from saleslens.plans import approximate, customers, inventory, management, marketing, products, profit, reports, returns
     from saleslens.functions import keywords
     from saleslens.plans import feed, quality
     from saleslens.plans import stats as stat_plans
@@ -189,10 +189,16 @@ def statements() -> dict[str, str]:
         "duplicate_report": quality.DUPLICATE_REPORT_SQL,
         "business_rule_report": over_enriched(quality.BUSINESS_RULE_REPORT_SQL),
         "missing_values_report": quality.MISSING_VALUES_REPORT_SQL,
+        "quarantine_feed_lines": over_current(feed.QUARANTINE_FEED_LINES_SQL),
+        "customer_retention": over_enriched(customers.CUSTOMER_RETENTION_SQL),
+        "reorder_alerts": over_enriched(inventory.REORDER_ALERTS_SQL),
+        "long_result_excerpt": over_current(reports.LONG_RESULT_EXCERPT_SQL),
+        "kpi_drill_through": over_enriched(management.KPI_DRILL_THROUGH_SQL),
+        "executive_reports": over_enriched(management.EXECUTIVE_REPORTS_SQL),
         "late_arrival_report": feed.LATE_ARRIVAL_REPORT_SQL,
         "audit_generated_sql": keywords.AUDIT_GENERATED_SQL_SQL,
         "copilot_intent_stream": keywords.COPILOT_INTENT_STREAM_SQL,
-        "load_current_lines": over_current("SELECT * EXCLUDE (ship_country) FROM current_lines"),
+        "load_current_lines": over_current("SELECT * FROM current_lines"),
         "customer_key": over_current(CUSTOMER_KEY_SQL),
         "sku_demand_stats": over_current(SKU_DEMAND_STATS_SQL),
         "running_stock": _enriched_columns(["sku", "inventory_available"]),
@@ -275,6 +281,10 @@ KEYS = {
     "marketing_insights": [], "returns_insights": [],
     "duplicate_report": ["duplicate_type"], "business_rule_report": ["rule_no"],
     "missing_values_report": ["column_name"], "late_arrival_report": ["week_start", "band", "kind"],
+    "quarantine_feed_lines": ["row_index", "failed_check"], "customer_retention": ["cohort_week", "weeks_since"],
+    "reorder_alerts": ["sku"], "long_result_excerpt": ["position"],
+    "kpi_drill_through": ["level", "month", "warehouse_zone", "category", "customer_segment"],
+    "executive_reports": ["report", "measure", "item"],
     "audit_generated_sql": ["log_id"], "copilot_intent_stream": ["day", "intent", "status"],
     **{f"enrich_{s}": ["row_index"] for s in ["logistics", "customer", "inventory", "returns", "marketing",
                                               "product", "finance"]},

@@ -17,7 +17,7 @@ from saleslens.sources.tables import read_order_lines
 CURRENT_LINE_COLUMNS = [
     "row_index", "order_id", "sale_date", "status", "fulfilment", "sales_channel",
     "service_level", "style", "sku", "asin", "category", "size", "qty", "amount",
-    "ship_city", "ship_state", "ship_postal_code", "promotion_ids", "is_b2b",
+    "ship_city", "ship_state", "ship_postal_code", "ship_country", "promotion_ids", "is_b2b",
     "courier_status", "courier_partner", "return_reason", "est_distance_km", "ingested_at",
 ]
 
@@ -83,15 +83,14 @@ def current_lines(raw: DataFrame) -> DataFrame:
 def load_current_lines(spark: SparkSession, base: str) -> DataFrame:
     """Read the feed with its declared schema and return the typed current lines.
 
-    The delivery country rides along for the location dimension, and
-    ``amount_readable`` records whether the amount text was a number before
+    ``amount_readable`` rides along and records whether the amount text was a number before
     the 0.00 default (for the staging checks).
     """
     return current_lines(read_order_lines(spark, base))
 
 
 def published_current_lines(lines: DataFrame) -> DataFrame:
-    """The current-lines table as published (without the carried country)."""
+    """The current-lines table as published."""
     return lines.select(*CURRENT_LINE_COLUMNS)
 
 
