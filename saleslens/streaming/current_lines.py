@@ -1,18 +1,11 @@
 """Keep the current-lines table up to date from the order-line feed read as a stream.
 
-Each micro-batch is reduced to the newest version per ``row_index`` and merged
-into a Parquet table partitioned by ``row_index`` range buckets. Only the
-buckets a batch touches are read and rewritten (dynamic partition
-overwrite). A stored row is replaced only by a strictly newer ``ingested_at``,
-so the merge is idempotent: a batch replayed after a stop changes nothing it
-already changed, and lines arriving months late are still applied. The
-stream's checkpoint folder records which input files were done, so a restart
-resumes without loss or double apply.
-
-Daily sales totals are kept from the same merge: after each batch the days
-touched by changed lines are recomputed from the current table and their
-partitions of the daily table are replaced, so each line counts once, in its
-current version.
+Each micro-batch is reduced to the newest version per ``row_index`` and stored in a
+folder of its own; nothing stored earlier is rewritten. Readers take the newest
+version of every line over all batches, so lines arriving months late are applied
+and each line counts once. A batch replayed after a stop replaces its own folder. The
+stream's checkpoint folder records which input files were done, so a restart resumes
+without loss or double apply. Daily sales totals are sums over the same current lines.
 """
 
 from __future__ import annotations
