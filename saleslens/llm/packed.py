@@ -9,11 +9,12 @@ answer back for each code, in the same order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.session import materialize
@@ -21,6 +22,7 @@ from saleslens.session import materialize
 BATCH_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def pack_documents(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -67,3 +69,27 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     codes = (codes ^ (codes >> np.uint64(32))) * _MIX
     codes = (codes ^ (codes >> np.uint64(29))) * _MIX
     return codes ^ (codes >> np.uint64(32))
+
+
+def pressed(values: np.ndarray) -> bytes:
+    """Mostly small numbers, compressed with their bytes of equal weight side by side."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpressed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Tables written inside free their shuffle files at once: the written files replace them."""
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)

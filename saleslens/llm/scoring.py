@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from saleslens.llm.corpus import read_corpus
-from saleslens.llm.packed import NO_ID, mixed, pack_documents, unpacked
+from saleslens.llm.packed import NO_ID, mixed, pack_documents, pressed, shuffles_freed, unpacked, unpressed
 from saleslens.session import materialize
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 # Bytes of n-grams that one partition of the count table may hold.
-PARTITION_BYTES = 256 << 20
+PARTITION_BYTES = 128 << 20
 
 
 def ngram_codes(words: list[bytes], order: int) -> list[np.ndarray]:
@@ -60,7 +60,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     packed = pack_documents(docs)
     size = 8 * (packed.agg(F.sum(F.octet_length("texts"))).first()[0] or 0)
-    top = 1 if size < 256 * PARTITION_BYTES else 2  # bytes of a code that name its partition
+    top = max(8, (size // PARTITION_BYTES).bit_length())  # leading bits of a code that name its partition
 
     def grams(row):
         """Each document's id and codes, and the batch's distinct codes with their places."""
@@ -71,27 +71,30 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 _, (codes, _, counts) = grams(row)
-                parts = (codes >> np.uint64(64 - 8 * top)).astype(np.int64)
-                rest = codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, top:]
+                parts = (codes >> np.uint64(64 - top)).astype(np.int64)
                 cuts = np.flatnonzero(np.diff(parts, prepend=-1))
-                for start, end in zip(cuts, [*cuts[1:], len(codes)]):
-                    yield pd.DataFrame({"part": [int(parts[start])], "batch": [row.batch], "codes": [rest[start:end].tobytes()],
-                                        "counts": [counts[start:end].astype(np.uint32).tobytes()]})
+                # Sorted codes are sent as steps: the low 40 bits of a step are random, the rest is small.
+                steps = [np.diff(c, prepend=np.uint64(0)) for c in np.split(codes, cuts[1:])] if len(codes) else []
+                yield pd.DataFrame({"part": parts[cuts], "batch": row.batch,
+                                    "low": [s.view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in steps],
+                                    "high": [pressed(s >> np.uint64(40)) for s in steps],
+                                    "counts": [pressed(c) for c in np.split(counts, cuts[1:])][:len(steps)]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(c) // (8 - top) for c in rows["codes"]]
-        codes = np.zeros((sum(sizes), 8), np.uint8)
-        codes[:, top:] = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, 8 - top)
-        place = np.unique(codes.view(">u8").ravel().astype(np.uint64), return_inverse=True)[1]
-        totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), np.uint32))[place].astype(np.uint64)
+        codes = []
+        for low, high in zip(rows["low"], rows["high"]):
+            steps = np.zeros((len(low) // 5, 8), np.uint8)
+            steps[:, :5] = np.frombuffer(low, np.uint8).reshape(-1, 5)
+            codes.append(np.cumsum(steps.view(np.uint64).ravel() + (unpressed(high) << np.uint64(40)), dtype=np.uint64))
+        place = np.unique(np.concatenate(codes), return_inverse=True)[1]
+        totals = np.bincount(place, np.concatenate([unpressed(c) for c in rows["counts"]]))[place]
         return pd.DataFrame({"part": rows["part"], "batch": rows["batch"],
-                             "totals": [t.astype(np.uint32 if t.max() < 2 ** 32 else np.uint64).tobytes()
-                                        for t in np.split(totals, np.cumsum(sizes)[:-1])],
-                             "n": sizes})
+                             "totals": [pressed(t) for t in np.split(totals, np.cumsum([len(c) for c in codes])[:-1])]})
 
-    totals = materialize(packed.select("batch", "ids", "sizes", "texts")
-                               .mapInPandas(send, "part int, batch long, codes binary, counts binary")
-                               .groupBy("part").applyInPandas(add_up, "part int, batch long, totals binary, n long"), "ngram-totals")
+    with shuffles_freed(packed.sparkSession):
+        totals = materialize(packed.select("batch", "ids", "sizes", "texts")
+                                   .mapInPandas(send, "part int, batch long, low binary, high binary, counts binary")
+                                   .groupBy("part").applyInPandas(add_up, "part int, batch long, totals binary"), "ngram-totals")
 
     def count_words(batches):
         for batch in batches:
@@ -103,8 +106,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def score(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found, (_, place, _) = grams(next(batch.itertuples()))
         answers = answers.sort_values("part")
-        total = np.concatenate([np.frombuffer(t, np.uint32 if len(t) == 4 * n else np.uint64)
-                                for t, n in zip(answers["totals"], answers["n"])] or [np.zeros(0)]).astype(np.float64)
+        total = np.concatenate([unpressed(t) for t in answers["totals"]] or [np.zeros(0)]).astype(np.float64)
         rows, at = [], 0
         for doc_id, codes in found:
             totals, own = [], []

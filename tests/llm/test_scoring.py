@@ -39,3 +39,11 @@ def test_matches_plain_tables(spark, order):
         assert found[i].n_words == len((texts[i] or "").split())
     assert found[2].mean_log_score is None
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_default_looks_at_two_words_of_context(spark):
+    texts = [prose(1, 60), "one two three", "one two four", "five two four", "one two three two four"]
+    docs = documents(spark, [(i, t, None) for i, t in enumerate(texts)])
+    found = {r.doc_id: r.log_score for r in score_documents(docs).collect()}
+    assert found == pytest.approx(dict(enumerate(plain_scores(texts, 3))), abs=1e-6)
+    assert found[4] != pytest.approx(plain_scores(texts, 2)[4], abs=1e-3)
