@@ -89,15 +89,46 @@ def plan_prefixes(packed: DataFrame, window: int, group_suffixes: int = GROUP_SU
     return PrefixPlan(depths, slots, np.where(closed, filled // size, -1).astype(np.int32))
 
 
-def _documents(row, plan: PrefixPlan):
-    """Each document's id, words, path codes at full depth and groups, always in the same order."""
+@dataclass(frozen=True)
+class BatchWindows:
+    """The distinct windows of a batch, by group and then by the smallest document that holds them."""
+
+    codes: np.ndarray
+    groups: np.ndarray
+    docs: np.ndarray  # smallest doc_id of the batch with the window
+    place: np.ndarray  # window of each suffix of the batch, document after document
+    sizes: list[int]  # suffixes of each document
+
+
+def batch_windows(row, plan: PrefixPlan) -> BatchWindows:
+    """However often a batch repeats a window, it is listed once. The order depends on the batch alone."""
+    ids, codes, groups = [], [], []
     for doc_id, words in unpacked(row.ids, row.sizes, row.texts):
         paths = path_codes(words, plan.depths)
-        yield doc_id, words, paths[-1], plan.groups_of(paths)
+        ids.append(doc_id)
+        codes.append(paths[-1])
+        groups.append(plan.groups_of(paths))
+    sizes = [len(c) for c in codes]
+    codes, groups = np.concatenate(codes), np.concatenate(groups)
+    if not len(codes):
+        return BatchWindows(codes, groups, np.zeros(0, np.int64), np.zeros(0, np.int64), sizes)
+    known, rank = np.unique(np.array(ids, np.int64), return_inverse=True)
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.concatenate(([True], codes[1:] != codes[:-1]))
+    first = np.flatnonzero(new)
+    smallest = np.minimum.reduceat(np.repeat(rank, sizes)[order], first)
+    group = np.minimum.reduceat(groups[order], first)
+    listed = np.argsort(group.astype(np.int64) * len(known) + smallest, kind="stable")
+    position = np.empty(len(listed), np.int64)
+    position[listed] = np.arange(len(listed))
+    place = np.empty(len(codes), np.int64)
+    place[order] = position[np.cumsum(new) - 1]
+    return BatchWindows(codes[first][listed], group[listed], known[smallest[listed]], place, sizes)
 
 
 def _repeated(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Suffixes below a node (an equal path code) that a document with a smaller id also reaches."""
+    """Entries whose code also occurs with a smaller document."""
     if not len(codes):
         return np.zeros(0, bool)
     order = np.argsort(codes)
@@ -124,17 +155,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool
     def send(batches):
         for batch in batches:
             for row in batch.itertuples():
-                found = [(doc_id, codes, groups) for doc_id, _, codes, groups in _documents(row, shared.value)]
-                codes, groups = (np.concatenate([f[k] for f in found]) for k in (1, 2))
-                owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(f[1]) for f in found])
-                order = np.argsort(groups, kind="stable")
-                codes, groups, owner = codes[order], groups[order], owner[order]
-                ids = np.array([f[0] for f in found], np.int64)
-                cuts = np.flatnonzero(np.diff(groups)) + 1
-                for part, own, group in zip(np.split(codes, cuts), np.split(owner, cuts), groups[np.concatenate(([0], cuts))] if len(groups) else []):
-                    members, counts = np.unique(own, return_counts=True)
-                    yield pd.DataFrame({"part": [int(group)], "batch": [row.batch], "codes": [part.tobytes()],
-                                        "ids": [ids[members].tobytes()], "counts": [counts.astype(np.int32).tobytes()]})
+                windows = batch_windows(row, shared.value)
+                cuts = np.flatnonzero(np.diff(windows.groups, prepend=-1))
+                for start, end in zip(cuts, [*cuts[1:], len(windows.codes)]):
+                    ids, counts = np.unique(windows.docs[start:end], return_counts=True)
+                    yield pd.DataFrame({"part": [int(windows.groups[start])], "batch": [row.batch], "codes": [windows.codes[start:end].tobytes()],
+                                        "ids": [ids.tobytes()], "counts": [counts.astype(np.int32).tobytes()]})
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         codes = [np.frombuffer(c, np.uint64) for c in rows["codes"]]
@@ -147,17 +173,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool
     columns = ["doc_id", "n_words", "n_removed", "kept_sha256"] + ["text"] * with_text
 
     def cut(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        flags = {part: np.unpackbits(np.frombuffer(f, np.uint8)).astype(bool) for part, f in zip(answers["part"], answers["flags"])}
-        used, rows = dict.fromkeys(flags, 0), []
-        for doc_id, words, codes, groups in _documents(next(batch.itertuples()), shared.value):
-            starts = np.zeros(len(codes), bool)
-            order = np.argsort(groups, kind="stable")
-            parts, counts = np.unique(groups, return_counts=True)
-            at = 0
-            for part, n in zip(parts.tolist(), counts.tolist()):
-                starts[order[at:at + n]] = flags[part][used[part]:used[part] + n]
-                used[part] += n
-                at += n
+        row = next(batch.itertuples())
+        windows = batch_windows(row, shared.value)
+        flags = dict(zip(answers["part"], answers["flags"]))
+        parts, counts = np.unique(windows.groups, return_counts=True)
+        elsewhere = np.concatenate([np.unpackbits(np.frombuffer(flags[part], np.uint8), count=n)
+                                    for part, n in zip(parts.tolist(), counts.tolist())] or [np.zeros(0)]).astype(bool)
+        at, rows = 0, []
+        for (doc_id, words), n in zip(unpacked(row.ids, row.sizes, row.texts), windows.sizes):
+            held = windows.place[at:at + n]
+            at += n
+            starts = elsewhere[held] | (windows.docs[held] < doc_id)
             cover = np.zeros(len(words) + 1, np.int32)
             first = np.flatnonzero(starts)
             cover[first] += 1

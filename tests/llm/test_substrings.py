@@ -1,7 +1,10 @@
 import hashlib
 
+import numpy as np
+
 from saleslens.llm import substrings
-from saleslens.llm.substrings import remove_repeats, repeated_passages
+from saleslens.llm.packed import pack_documents
+from saleslens.llm.substrings import batch_windows, plan_prefixes, remove_repeats, repeated_passages
 from tests.llm.rows import documents, prose
 
 
@@ -41,3 +44,15 @@ def test_odd_texts_and_hot_prefixes(spark, monkeypatch):
     assert [(r.n_words, r.n_removed) for r in rows if r.doc_id is None] == [(30, 30)]
     assert len(rows) == len(texts) + 2
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_batch_lists_a_repeated_line_once(spark):
+    line = prose(4, 20)
+    copies = documents(spark, [(i, f"{line}\n" * 100, None) for i in (7, 3, 5)] + [(None, None, None)]).coalesce(1)
+    packed = pack_documents(copies)
+    windows = batch_windows(packed.first(), plan_prefixes(packed, 13))
+    assert len(windows.codes) == len(np.unique(windows.codes)) == 20
+    assert set(windows.docs.tolist()) == {3}
+    found = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeats(copies).collect()}
+    assert found == {3: (2000, 0), 5: (2000, 2000), 7: (2000, 2000), None: (0, 0)}
+    assert [r.n_words for r in remove_repeats(documents(spark, [(1, None, None)])).collect()] == [0]
