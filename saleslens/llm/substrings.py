@@ -1,11 +1,11 @@
-"""Removing repeated passages with prefix-partitioned suffix trees.
-
-Every word of a document starts a suffix. Suffixes are partitioned by prefixes of
-variable length: one word where few suffixes start with it, more words where many
-do, so that each group fits in memory. The tree of a group is needed only down to
-the depth of a window: its internal nodes there are the word sequences that occur
-more than once, and each such node keeps the smallest document below it. A node is
-known by the 64-bit code of the path that leads to it.
+"""Removing repeated passages with hashed word windows, partitioned by prefix.
+
+Every word of a document starts a suffix, and the first words of a suffix are its
+window. Suffixes are partitioned by prefixes of variable length: one word where few
+suffixes start with it, more words where many do, so that each group fits in memory.
+Within a group, windows are known by 64-bit codes; sorting the codes brings equal
+windows together and gives the smallest document that holds each. No suffix tree is
+built: repeats are asked for at one length only, the window's.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def plan_prefixes(packed: DataFrame, window: int, group_suffixes: int = GROUP_SU
 
     Prefixes are counted in hashed slots, more of them for a larger corpus. A
     prefix with too many suffixes is left to the next depth; at the full depth of
-    a window all suffixes of a node stay together.
+    a window all suffixes with an equal window stay together.
     """
     depths = tuple(sorted({min(d, window) for d in (1, 2, 4)} | {window}))
     total = packed.agg(F.sum(F.octet_length("texts"))).first()[0] or 0
