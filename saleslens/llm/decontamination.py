@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.llm.corpus import read_corpus
+from saleslens.llm.corpus import read_corpus, spare_name
 from saleslens.operators.joins import bounded_broadcast
 from saleslens.session import materialize
 
@@ -83,6 +83,9 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that contain no benchmark item; rows without an id are kept."""
-    leaked = materialize(find_leaks(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no benchmark item. Each row is judged by its own text, whatever its id."""
+    row = spare_name(docs, "row_number")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    leaks = find_leaks(numbered.select(F.col(row).alias("doc_id"), "text"), items)
+    leaked = materialize(leaks.select(F.col("doc_id").alias(row)).distinct(), "contaminated")
+    return numbered.join(leaked, row, "left_anti").select(docs.columns)

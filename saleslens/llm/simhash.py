@@ -155,8 +155,9 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id.
 
-    Of repeated rows with that id one stays. Groups of rows without any id keep
-    one row too. Columns stay as they are.
+    Texts alone decide what is a group: unlike rows that share an id, or have
+    none, all stay. Of repeated rows with the smallest id one stays. Columns stay
+    as they are.
     """
     row, fp = spare_name(docs, "row_number"), spare_name(docs, "fingerprint")
     marked = materialize(docs.withColumn(row, F.monotonically_increasing_id())
@@ -164,10 +165,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = marked.select(F.col(row).alias("_row"), "doc_id", F.col(fp).alias("fp"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row"))
     leaders = materialize(rows.groupBy("fp").agg(first.alias("first")), "leaders")
-    classes = near_duplicate_classes(rows)
-    alone = F.when(F.col("component_id").isNull(), F.col("fp"))
-    kept = (leaders.join(classes, "fp", "left")
-                   .where(F.col("component_id").isNull() | (F.col("first.doc_id") == F.col("component_id")))
-                   .groupBy("component_id", alone.alias("alone")).agg(F.min("first._row").alias("_row")))
-    dropped = materialize(rows.select("_row").join(kept.select("_row"), "_row", "left_anti"), "dropped-rows")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "fp"))
+    kept = leaders.join(classes, "fp").groupBy("component_id").agg(F.min("first").alias("first")).select("first._row")
+    dropped = materialize(rows.select("_row").join(kept, "_row", "left_anti"), "dropped-rows")
     return marked.join(dropped, F.col(row) == F.col("_row"), "left_anti").drop(row, fp)

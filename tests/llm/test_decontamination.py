@@ -30,5 +30,13 @@ def test_partial_passages_and_odd_rows(spark):
     assert found == {(1, 1): 20, (2, 1): 16}
     kept = drop_contaminated(spark, docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [3, 4, 5, 6]
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_rows_are_dropped_by_their_text_not_their_id(spark):
+    item = prose(5, 24)
+    docs = documents(spark, [(None, item, None), (None, prose(8, 50), None), (1, item, None), (1, prose(9, 50), None)])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = drop_contaminated(spark, docs, items).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, prose(8, 50)), (1, prose(9, 50))} and len(kept) == 2

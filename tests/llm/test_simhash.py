@@ -84,3 +84,9 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
         [(1, prose(1, 40)), (7, prose(2, 40)), (0, prose(3, 40)), (8, "")])
     assert drop_near_duplicates(spark, docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_that_share_an_id_all_stay(spark):
+    rows = [(1, prose(1, 40), None), (1, prose(2, 40), None), (2, prose(2, 40), None), (None, prose(3, 40), None), (None, prose(4, 40), None)]
+    kept = drop_near_duplicates(spark, documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t, _ in rows if i != 2)
