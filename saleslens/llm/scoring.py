@@ -60,25 +60,33 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     packed = pack_documents(docs)
     size = 8 * (packed.agg(F.sum(F.octet_length("texts"))).first()[0] or 0)
-    top = max(8, (size // PARTITION_BYTES).bit_length())  # leading bits of a code that name its partition
+    top = max(7, (size // PARTITION_BYTES).bit_length())  # leading bits of a code that, with the length, name its partition
 
     def grams(row):
-        """Each document's id and codes, and the batch's distinct codes with their places."""
-        found = [(doc_id, ngram_codes(words, order)) for doc_id, words in unpacked(row.ids, row.sizes, row.texts)]
-        return found, np.unique(np.concatenate([c for _, codes in found for c in codes]), return_inverse=True, return_counts=True)
+        """Ids and word counts of a batch's documents, and for each length the codes of all their n-grams."""
+        ids, sizes, codes = [], [], [[] for _ in range(order)]
+        for doc_id, words in unpacked(row.ids, row.sizes, row.texts):
+            ids.append(doc_id)
+            sizes.append(len(words))
+            for own, found in zip(codes, ngram_codes(words, order)):
+                own.append(found)
+        return ids, np.array(sizes), codes
 
     def send(batches):
         for batch in batches:
             for row in batch.itertuples():
-                _, (codes, _, counts) = grams(row)
-                parts = (codes >> np.uint64(64 - top)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(parts, prepend=-1))
-                # Sorted codes are sent as steps: the low 40 bits of a step are random, the rest is small.
-                steps = [np.diff(c, prepend=np.uint64(0)) for c in np.split(codes, cuts[1:])] if len(codes) else []
-                yield pd.DataFrame({"part": parts[cuts], "batch": row.batch,
-                                    "low": [s.view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in steps],
-                                    "high": [pressed(s >> np.uint64(40)) for s in steps],
-                                    "counts": [pressed(c) for c in np.split(counts, cuts[1:])][:len(steps)]})
+                codes = grams(row)[2]
+                for n in range(order):  # one length after another, so that a worker holds little at a time
+                    own, counts = np.unique(np.concatenate(codes[n]), return_counts=True)
+                    codes[n] = None
+                    parts = (own >> np.uint64(64 - top)).astype(np.int64)
+                    cuts = np.flatnonzero(np.diff(parts, prepend=-1))
+                    # Sorted codes are sent as steps: the low 40 bits of a step are random, the rest is small.
+                    steps = [np.diff(c, prepend=np.uint64(0)) for c in np.split(own, cuts[1:])] if len(own) else []
+                    yield pd.DataFrame({"part": parts[cuts] + (n << top), "batch": row.batch,
+                                        "low": [s.view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in steps],
+                                        "high": [pressed(s >> np.uint64(40)) for s in steps],
+                                        "counts": [pressed(c) for c in np.split(counts, cuts[1:])][:len(steps)]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         codes = []
@@ -104,20 +112,24 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     corpus_words = packed.select("ids", "sizes", "texts").mapInPandas(count_words, "n long").agg(F.sum("n")).first()[0] or 0
 
     def score(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        found, (_, place, _) = grams(next(batch.itertuples()))
+        ids, sizes, codes = grams(next(batch.itertuples()))
         answers = answers.sort_values("part")
-        total = np.concatenate([unpressed(t) for t in answers["totals"]] or [np.zeros(0)]).astype(np.float64)
-        rows, at = [], 0
-        for doc_id, codes in found:
-            totals, own = [], []
-            for c in codes:
-                where = place[at:at + len(c)]
-                at += len(c)
-                times = np.unique(where, return_inverse=True, return_counts=True)
-                totals.append(total[where])
-                own.append(times[2][times[1]] if len(where) else totals[-1])
-            log_score = float(backoff_scores(totals, own, corpus_words).sum())
-            rows.append((None if doc_id == NO_ID else doc_id, len(codes[0]), log_score, log_score / len(codes[0]) if len(codes[0]) else None))
+        totals, owns = [], []  # for each length, those of each document
+        for n in range(order):
+            place = np.unique(np.concatenate(codes[n]), return_inverse=True)[1]
+            codes[n] = None
+            sent = answers["totals"][answers["part"] // (1 << top) == n]
+            total = np.concatenate([unpressed(t) for t in sent] or [np.zeros(0)]).astype(np.float64)
+            ends = np.cumsum(np.maximum(sizes - n, 0))[:-1]
+            totals.append(np.split(total[place], ends))
+            owns.append([])
+            for where in np.split(place, ends):
+                _, same, times = np.unique(where, return_inverse=True, return_counts=True)
+                owns[-1].append(times[same] if len(where) else np.zeros(0))
+        rows = []
+        for doc_id, n_words, total, own in zip(ids, sizes.tolist(), zip(*totals), zip(*owns)):
+            log_score = float(backoff_scores(total, own, corpus_words).sum())
+            rows.append((None if doc_id == NO_ID else doc_id, n_words, log_score, log_score / n_words if n_words else None))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "log_score", "mean_log_score"]).astype({"doc_id": "Int64"})
 
     return packed.groupBy("batch").cogroup(totals.groupBy("batch")).applyInPandas(
