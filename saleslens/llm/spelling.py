@@ -37,6 +37,9 @@ GROUPS = ("e", "n", "i", "a", "r", "s", "t", "o", "l", "ud", "cm", "hgp")
 _MOST = 3
 _SHELF_WORDS = 20_000
 _SHELF_ROWS = 1 << 17
+# Longer words are compared one by one.
+_WIDTH = 40
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def word_counts(docs: DataFrame, misspelt: int = MISSPELT) -> DataFrame:
@@ -106,22 +109,68 @@ def search(trie: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, i
                 stack.append((start + low, start + high, level + 1, who[fits], more[fits], less[fits]))
 
 
-def _neighbours(trie: pd.DataFrame, sought: pd.DataFrame) -> Iterator[tuple[str, int, int, str]]:
-    """For each sought word with near words in the trie: how many, and the most frequent one (the first of equals)."""
-    if trie.empty or sought.empty:
-        return
-    vectors = letter_counts(list(trie["word"]))
-    order = np.lexsort(vectors.T[::-1])
-    words, times = trie["word"].to_numpy()[order], trie["n"].to_numpy()[order].tolist()
-    names, near = sought["word"].to_numpy(), {}
-    for who, start, end in search(vectors[order], letter_counts(list(names))):
-        for i in who.tolist():
-            for k in range(start, end):
-                if differ_by_one(names[i], words[k]):
-                    number, most, best = near.get(i, (0, 0, ""))
-                    near[i] = (number + 1, *max((most, best), (times[k], words[k]), key=lambda f: (f[0], [-ord(c) for c in f[1]])))
-    for i, found in near.items():
-        yield names[i], *found
+def _letters(words: list[str]) -> np.ndarray:
+    """Words as rows of letter codes, followed by zeros; too long ones are cut off."""
+    return np.array([w[:_WIDTH] for w in words], f"U{_WIDTH + 1}").view(np.uint32).reshape(len(words), -1).astype(np.uint8)
+
+
+class Shelf:
+    """Some words in a trie, and how often each occurs."""
+
+    def __init__(self, words: pd.DataFrame):
+        vectors = letter_counts(list(words["word"]))
+        order = np.lexsort(vectors.T[::-1])
+        self.vectors, self.times = vectors[order], words["n"].to_numpy()[order]
+        self.words = words["word"].to_numpy()[order]
+        self.letters, self.lengths = _letters(list(self.words)), np.fromiter(map(len, self.words), np.int64, len(order))
+        # The most frequent word first, of equals the first in order.
+        self.ranked = np.array(sorted(range(len(order)), key=lambda k: (-self.times[k], self.words[k])), np.int64)
+
+    def _verified(self, names: np.ndarray, letters: np.ndarray, lengths: np.ndarray,
+                  i: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """Which of the pairs (sought word ``i``, own word ``k``) are one letter apart."""
+        near = np.zeros(len(i), bool)
+        long = np.maximum(lengths[i], self.lengths[k]) > _WIDTH
+        near[long] = [differ_by_one(names[a], self.words[b]) for a, b in zip(i[long], k[long])]
+        gap = self.lengths[k] - lengths[i]
+        equal = np.flatnonzero((gap == 0) & ~long)
+        near[equal] = (letters[i[equal]] != self.letters[k[equal]]).sum(axis=1) == 1
+        for sign, longer, shorter in ((1, (self.letters, k), (letters, i)), (-1, (letters, i), (self.letters, k))):
+            own = np.flatnonzero((gap == sign) & ~long)
+            x, y = longer[0][longer[1][own]], shorter[0][shorter[1][own]]
+            first = (x != y).argmax(axis=1)  # the extra letter
+            near[own] = ~((x[:, 1:] != y[:, :-1]) & (np.arange(_WIDTH) >= first[:, None])).any(axis=1)
+        return near
+
+    def near(self, sought: pd.DataFrame) -> pd.DataFrame:
+        """Sought words with near ones here: word, n_near, and n and name of the first in rank."""
+        names = sought["word"].to_numpy()
+        letters, lengths = _letters(list(names)), np.fromiter(map(len, names), np.int64, len(names))
+        number, best = np.zeros(len(names), np.int64), np.full(len(names), len(self.words))
+        rank = np.empty_like(self.ranked)
+        rank[self.ranked] = np.arange(len(rank))
+
+        def verify(pairs):
+            i, k = (np.concatenate(side) for side in zip(*pairs))
+            near = self._verified(names, letters, lengths, i, k)
+            np.add.at(number, i[near], 1)
+            np.minimum.at(best, i[near], rank[k[near]])
+
+        waiting, size = [], 0
+        for who, start, end in search(self.vectors, letter_counts(list(names))):
+            step = max(_PAIRS_AT_ONCE // (end - start), 1)
+            for at in range(0, len(who), step):
+                part = who[at:at + step]
+                waiting.append((np.repeat(part, end - start), np.tile(np.arange(start, end), len(part))))
+                size += len(part) * (end - start)
+                if size >= _PAIRS_AT_ONCE:
+                    verify(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            verify(waiting)
+        found = np.flatnonzero(number)
+        first = self.ranked[best[found]]
+        return pd.DataFrame({"word": names[found], "n_near": number[found], "form_n": self.times[first], "form": self.words[first]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -149,15 +198,13 @@ def near_words(words: DataFrame) -> DataFrame:
     placed = placed.join(placed.where("at_home").select("shelf").distinct(), "shelf", "left_semi")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"word": [], "n_near": [], "form_n": [], "form": []})]
         for block in each_block(rows, ["word"]):
-            home = block[block["at_home"]]
-            if (block["_side"] == -1).all():
-                found += _neighbours(home, block)
-            else:
-                for side in (0, 1):
-                    found += _neighbours(home[home["_side"] == side], block[block["_side"] != side])
-        return pd.DataFrame(found, columns=["word", "n_near", "form_n", "form"])
+            for side in block["_side"].unique():  # words of one side against those of the other, or all against all
+                own, others = block[block["at_home"] & (block["_side"] == side)], block[(block["_side"] != side) | (side == -1)]
+                if len(own) and len(others):
+                    found.append(Shelf(own).near(others))
+        return pd.concat(found)
 
     blocks = comparison_blocks(placed, "shelf", "word", _SHELF_ROWS).select("_bundle", "_block", "_side", "word", "n", "at_home")
     best = F.min(F.struct((-F.col("form_n")).alias("n"), "form"))
