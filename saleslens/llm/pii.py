@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,14 @@ from saleslens.llm.corpus import drawn, read_corpus
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-MENTION = re.compile(r"[^\s@,;<>]+@[^\s@,;<>]+|\+?\(?[0-9][0-9().\x20-]{4,}[0-9]")
+# Strings around an @: what may stand before it, and what must follow.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]*"), re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+ADDRESS = re.compile(r"[^\s@,;<>]*"), re.compile(r"@[^\s@,;<>]+")
+NUMBER = re.compile(r"\+?\(?[0-9][0-9().\x20-]{4,}[0-9]")
 # Documents that training reads at most (in expectation: they are drawn by hash).
 TRAINING_DOCUMENTS = 20_000
 SURE = 0.97
@@ -44,8 +47,6 @@ def _luhn(digits: str) -> bool:
 
 
 def _holds(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(int(part[-10:]) <= 255 and len(part.lstrip("0")) <= 3 for part in found.split("."))
     digits = re.sub("[^0-9]", "", found)
@@ -54,11 +55,56 @@ def _holds(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def _around_at(text: str, begin: int, parts: tuple[re.Pattern, re.Pattern]) -> tuple[int, int] | None:
+    """The first string around an @ that starts at ``begin`` or later.
+
+    Looks back from each @ that has the right string after it, so a long text
+    without any is passed over once.
+    """
+    before, after = parts
+    at = text.find("@", begin)
+    while at >= 0:
+        if at > begin and before.match(text[at - 1]).end() and (end := after.match(text, at)):
+            low = at
+            while low > begin:
+                low = max(at - 4 * (at - low) - 64, begin)
+                start = at - before.match(text[low:at][::-1]).end()
+                if start > low:
+                    break
+            return start, end.end()
+        at = text.find("@", at + 1)
+    return None
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    found = _around_at(text, 0, EMAIL)
+    while found:
+        yield found
+        found = _around_at(text, found[1], EMAIL)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Leftmost matches of each kind that pass its check, by kind and start (code points)."""
-    needs = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-    return [(kind, m.start(), m.end()) for kind in KINDS if needs[kind] in text
-            for m in PATTERNS[kind].finditer(text) if _holds(kind, m.group())]
+    needs = {"ip": ".", "card": "", "phone": "+"}
+    return [("email", *found) for found in _emails(text)] + [
+        (kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() if needs[kind] in text
+        for m in pattern.finditer(text) if _holds(kind, m.group())]
+
+
+def _mention_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Address-like and number-like strings: always the one that starts first, an address before a number."""
+    address, number, begin = _around_at(text, 0, ADDRESS), NUMBER.search(text), 0
+    while address or number:
+        if address and (not number or address[0] <= number.start()):
+            found = address
+        else:
+            found = number.span()
+        yield found
+        begin = found[1]
+        if address and address[0] < begin:
+            address = _around_at(text, begin, ADDRESS)
+        if number and number.start() < begin:
+            number = NUMBER.search(text, begin)
 
 
 @dataclass(frozen=True)
@@ -74,19 +120,19 @@ def mentions(text: str, spans: list[Span]) -> list[Mention]:
     """Number-like and address-like strings in order of appearance."""
     label_at = sorted((start, end, KINDS.index(kind)) for kind, start, end in spans)
     found, k = [], 0
-    for m in MENTION.finditer(text):
-        while k < len(label_at) and label_at[k][1] <= m.start():
+    for start, end in _mention_spans(text):
+        while k < len(label_at) and label_at[k][1] <= start:
             k += 1
-        label = label_at[k][2] if k < len(label_at) and label_at[k][0] < m.end() else _OTHER
-        own = m.group()
+        label = label_at[k][2] if k < len(label_at) and label_at[k][0] < end else _OTHER
+        own = text[start:end]
         shape = re.sub(r"(.)\1+", r"\1", re.sub("[^\\W\\d_]", "a", re.sub("[0-9]", "9", own)))[:12]
-        before = text[max(0, m.start() - 20):m.start()].lower().split()
-        after = text[m.end():m.end() + 20].lower().split()
+        before = text[max(0, start - 20):start].lower().split()
+        after = text[end:end + 20].lower().split()
         digits = re.sub("[^0-9]", "", own)
         features = ("", f"shape {shape}", f"digits {min(len(digits), 20)}",
                     f"after {before[-1] if before else ''}", f"before {after[0] if after else ''}")
         plain = re.sub(r"[\s().-]", "", own.lower())
-        found.append(Mention(m.start(), m.end(), features, (plain, own.rpartition("@")[2] if "@" in own else digits[:6]), label))
+        found.append(Mention(start, end, features, (plain, own.rpartition("@")[2] if "@" in own else digits[:6]), label))
     return found
 
 

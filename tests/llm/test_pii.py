@@ -1,7 +1,11 @@
 """All addresses and numbers here are made up for the tests."""
 
 import hashlib
+import random
 import re
+import time
+
+import pytest
 
 from saleslens.llm.pii import find_personal_data, mask_personal_data, mentions, pattern_spans, redact, train
 from tests.llm.rows import documents, prose
@@ -13,6 +17,45 @@ def test_patterns():
         ("email", "a.b@mail.example.com"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-2000")]
 
 
+STATED = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+MENTION = r"[^\s@,;<>]+@[^\s@,;<>]+|\+?\(?[0-9][0-9().\x20-]{4,}[0-9]"
+
+
+def passes(kind, found):
+    """The check of each kind, written out digit by digit."""
+    if kind == "ip":
+        return all(int(part) <= 255 for part in found.split("."))
+    digits = [int(c) for c in found if c in "0123456789"]
+    if kind == "phone":
+        return 9 <= len(digits) <= 15
+    doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+    return kind == "email" or 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_matches_are_those_of_the_stated_patterns(seed):
+    draw = random.Random(seed)
+    parts = ["@", ".", "-", " ", "a", "b9", "é", "+", "(", ")", "0", "12", "255", "256", "4111111111111111", ",", "@b.example", "1.2.3.4", "+1 555"]
+    for _ in range(200):
+        text = "".join(draw.choices(parts[:draw.randint(2, len(parts))], k=draw.randint(1, 60)))
+        assert pattern_spans(text) == [(kind, *m.span()) for kind, pattern in STATED.items()
+                                       for m in re.finditer(pattern, text) if passes(kind, m.group())]
+        assert [(m.start, m.end) for m in mentions(text, [])] == [m.span() for m in re.finditer(MENTION, text)]
+
+
+@pytest.mark.parametrize("text", ["中" * 1_000_000, "a" * 1_000_000 + "@", "@" + "a" * 1_000_000, "a" * 1_000_000 + "@b.example", "7" * 1_000_000 + ".",
+                                  "1." + "7" * 1_000_000, "a@" * 300_000, "a@b.c " * 50_000, "12 " * 300_000, "1.2.3." * 100_000])
+def test_long_texts_take_seconds(text):
+    began = time.monotonic()
+    mentions(text, pattern_spans(text))
+    assert time.monotonic() - began < 10
+
+
 def test_query_counts_and_digest(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     found = find_personal_data(spark, sf001).collect()
