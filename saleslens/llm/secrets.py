@@ -12,7 +12,7 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.llm.corpus import drawn, read_corpus
@@ -30,51 +30,60 @@ TRAINING_STRINGS = 50_000
 MIN_LOG_RATIO = 10.0
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODES = len(ALPHABET) + 1  # zero for any other character
-_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+_RANDOM = len(KINDS) - 1
 
 
-def _spans(gaps: str, found: str, kind: int) -> Column:
-    """Matches as structs (start, kind, end, value) in code points, from the texts between them."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+def _matches(docs: DataFrame) -> DataFrame:
+    """Strings found in each text: row, doc_id and, per search, the strings and the code points before each.
 
-    def step(done, pair):
-        start = done["at"] + F.char_length(pair[gaps])
-        end = start + F.char_length(pair[found])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair[found].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(F.arrays_zip(gaps, found), state, step, lambda done: done["spans"])
+    Searches run only over texts that can hold a match. The row number tells
+    repeated documents apart.
+    """
+    text, lowered = F.coalesce("text", F.lit("")), F.coalesce(F.lower("text"), F.lit(""))
+    assigns = reduce(or_, [F.contains(lowered, F.lit(word)) for word in ASSIGN_WORDS])
+    searches = [(ASSIGN, assigns), (ACCESS, F.contains(text, F.lit("AKIA"))),
+                (HEX, text.rlike(HEX)), (LONG_STRING, text.rlike(LONG_STRING))]
+    found = [F.when(may_hold, F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+        F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"))).alias(name)
+        for name, (pattern, may_hold) in zip(KINDS, searches)]
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", *found), "found-strings")
 
 
 def find_strings(docs: DataFrame) -> DataFrame:
     """Pattern spans (base) and other long strings (others) of every whole text, ordered by start.
 
-    Columns doc_id, base, others. A null text counts as empty. Patterns run only
-    over texts that can hold a match.
+    Columns doc_id, base, others; spans are structs (start, kind, end, value) in code
+    points. A null text counts as empty. Running sums over the matches of a text give
+    their places, so the work grows with its length alone.
     """
-    text, lowered = F.coalesce("text", F.lit("")), F.coalesce(F.lower("text"), F.lit(""))
-    assigns = reduce(or_, [F.contains(lowered, F.lit(word)) for word in ASSIGN_WORDS])
-    searches = {"assign": (ASSIGN, assigns), "access": (ACCESS, F.contains(text, F.lit("AKIA"))),
-                "hex": (HEX, text.rlike(HEX)), "others": (LONG_STRING, text.rlike(LONG_STRING))}
-    nothing = F.array().cast("array<string>")
-    split = docs.select("doc_id", *[column for name, (pattern, may_hold) in searches.items() for column in (
-        F.when(may_hold, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(nothing).alias(f"{name}_found"),
-        F.when(may_hold, F.split(text, pattern, -1)).otherwise(nothing).alias(f"{name}_gaps"))])
-    whole = split.select("doc_id", *[c for name in searches for c in (
-        f"{name}_found", F.slice(f"{name}_gaps", F.lit(1), F.size(f"{name}_found")).alias(f"{name}_gaps"))])
-    spans = whole.select("doc_id", *[_spans(f"{name}_gaps", f"{name}_found", k).alias(name) for k, name in enumerate(searches)])
-    kept = F.filter("assign", lambda s: F.char_length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 8)
-    return (spans.select("doc_id", F.array_sort(F.concat(kept, "access", "hex")).alias("base"), "others")
-                 .withColumn("others", F.filter("others", lambda o: ~F.exists(
-                     "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))))
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(name).alias("found")) for k, name in enumerate(KINDS)]))
+    each = (_matches(docs).select("row", "doc_id", kinds.alias("of"))
+                          .select("row", "doc_id", "of.kind", F.posexplode_outer("of.found").alias("place", "match"))
+                          .select("row", "doc_id", "kind", "place", "match.value", "match.gap")
+                          .where("value IS NOT NULL OR kind = 0"))  # at least one row for every document
+    so_far = Window.partitionBy("row", "kind").orderBy("place")
+    end = F.sum(F.col("gap") + F.char_length("value")).over(so_far).cast("int")
+    spans = each.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("value"))
+    is_base = F.when(F.col("kind") == 0, F.char_length(F.regexp_extract("value", ASSIGN, 2)) >= 8).otherwise(F.col("kind") < _RANDOM)
+    spans = spans.withColumn("is_base", F.coalesce(is_base, F.lit(False)))
+    before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    base_before = F.max(F.when(F.col("is_base"), F.col("end"))).over(before)
+    base_after = F.min(F.when(F.col("is_base"), F.col("start"))).over(after)
+    overlaps = (F.coalesce(base_before, F.lit(0)) > F.col("start")) | (F.coalesce(base_after, F.col("end")) < F.col("end"))
+    span = F.struct("start", "kind", "end", "value")
+    return (spans.withColumn("overlaps", overlaps).groupBy("row", "doc_id")
+                 .agg(F.array_sort(F.collect_list(F.when(F.col("is_base"), span))).alias("base"),
+                      F.array_sort(F.collect_list(F.when((F.col("kind") == _RANDOM) & ~F.col("overlaps"), span))).alias("others"))
+                 .drop("row"))
 
 
 def _pairs(value: Column) -> Column:
     """Numbers of a string's adjacent character pairs."""
-    def code(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1)))
-
-    return F.transform(F.sequence(F.lit(1), F.char_length(value) - 1), lambda at: code(at) * _CODES + code(at + 1))
+    letters, pairs = F.split(value, ""), F.greatest(F.char_length(value) - 1, F.lit(0))
+    code = lambda letter: F.instr(F.lit(ALPHABET), letter)
+    return F.zip_with(F.slice(letters, F.lit(1), pairs), F.slice(letters, F.lit(2), pairs), lambda a, b: code(a) * _CODES + code(b))
 
 
 def train(strings: DataFrame) -> list[float]:
