@@ -38,17 +38,19 @@ from saleslens.sources import current_lines as cl
 from saleslens.sources.tables import read_category_rates, read_copilot_log, read_order_lines, read_state_tiers
 
 
-def current_lines_table(spark: SparkSession, base: str) -> DataFrame:
+def current_lines_table(spark: SparkSession, base: str, version: str | None = None) -> DataFrame:
     """Typed current lines, written once and re-read."""
-    return written_table(spark, base, "current_lines", lambda: cl.load_current_lines(spark, base))
+    return written_table(spark, base, "current_lines", lambda: cl.load_current_lines(spark, base), version)
 
 
-def enriched_table(spark: SparkSession, base: str) -> DataFrame:
+def enriched_table(spark: SparkSession, base: str, version: str | None = None) -> DataFrame:
     """Enriched lines, written once and re-read."""
+    version = version or input_version(spark, base)
+
     def build():
-        lines = current_lines_table(spark, base)
+        lines = current_lines_table(spark, base, version)
         return enrich_ops.enrich(lines, read_category_rates(spark, base), read_state_tiers(spark, base))
-    return enrich_ops.check_enriched(written_table(spark, base, "enriched_lines", build))
+    return enrich_ops.check_enriched(written_table(spark, base, "enriched_lines", build, version))
 
 
 def load_current_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -291,12 +293,10 @@ def star_tables(spark: SparkSession, base: str, internal: bool = False) -> dict[
     With ``internal`` the dimensions keep their per-key line counts (used to
     spread hot keys when the fact is linked); published tables drop them.
     """
-    enriched = enriched_table(spark, base)
-    dims = {name: written_table(spark, base, name, lambda b=builder: b(enriched))
-            for name, builder in wh.DIMENSION_BUILDERS.items()}
-    fact = written_table(spark, base, "fact_sales", lambda: wh.fact_sales(enriched, dims))
-    tables = dims if internal else {n: wh.published(d) for n, d in dims.items()}
-    return {**tables, "fact_sales": fact}
+    version = input_version(spark, base)
+    tables = wh.star_schema(enriched_table(spark, base, version),
+                            lambda name, build: written_table(spark, base, name, build, version))
+    return tables if internal else {name: wh.published(table) for name, table in tables.items()}
 
 
 def staging_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -314,6 +314,31 @@ def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
     return wh.table_counts(tables)
 
 
+def refresh_star_schema(spark: SparkSession, base: str, cut: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Build the star schema from the lines that arrived before ``cut`` (UTC), then refresh it with the rest.
+
+    Surrogate keys given out before the refresh stay the same; key checks must pass
+    after it. One row per table: rows before and after, keys added and removed.
+    """
+    version = input_version(spark, base)
+    delivery = "".join(c for c in cut if c.isdigit())
+
+    def stored(state: str):
+        return lambda name, build: written_table(spark, base, f"{name}_{state}_{delivery}", build, version)
+
+    def enriched_before():
+        lines = cl.current_lines(read_order_lines(spark, base).where(F.col("ingested_at") < F.lit(cut).cast("timestamp")))
+        return enrich_ops.enrich(stored("before")("current_lines", lambda: lines),
+                                 read_category_rates(spark, base), read_state_tiers(spark, base))
+
+    before = wh.star_schema(stored("before")("enriched_lines", enriched_before), stored("before"))
+    after = wh.star_schema(enriched_table(spark, base, version), stored("after"), before)
+    failed = wh.key_checks(after).where(~F.col("passed")).collect()
+    if failed:
+        raise ValueError(f"star schema key checks failed: {[r.asDict() for r in failed]}")
+    return wh.refresh_summary(before, after)
+
+
 def _star(name: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return star_tables(spark, base)[name]

@@ -9,12 +9,17 @@ ones are joined with hot keys spread over several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslens.operators.joins import attach_key_stats, bounded_broadcast
 from saleslens.operators.ordering import surrogate_keys
+from saleslens.session import materialize
 
 DIMENSIONS = ["dim_date", "dim_customer", "dim_product", "dim_location", "dim_marketing",
               "dim_inventory", "dim_returns"]
@@ -62,10 +67,14 @@ def staging_checks(current: DataFrame) -> DataFrame:
         F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"))
 
 
-def dim_date(enriched: DataFrame) -> DataFrame:
+# Numbers the rows of a dimension: (rows, natural key columns, name of the surrogate key).
+Numbering = Callable[[DataFrame, list[str], str], DataFrame]
+
+
+def dim_date(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
     dates = enriched.where(F.col("sale_date").isNotNull()).select(F.col("sale_date").alias("full_date")).distinct()
     d = F.col("full_date")
-    keyed = surrogate_keys(dates, ["full_date"], "date_id")
+    keyed = number(dates, ["full_date"], "date_id")
     return keyed.select(
         F.col("date_id").cast("int"), "full_date", F.dayofmonth(d).alias("day"), F.month(d).alias("month"),
         F.date_format(d, "MMMM").alias("month_name"), F.quarter(d).alias("quarter"), F.year(d).alias("year"),
@@ -73,53 +82,53 @@ def dim_date(enriched: DataFrame) -> DataFrame:
         F.dayofweek(d).isin(1, 7).alias("is_weekend"))
 
 
-def dim_customer(enriched: DataFrame) -> DataFrame:
+def dim_customer(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
     """One row per customer key from its line with the highest loyalty score."""
     best = enriched.groupBy(F.col("customer_id").alias("customer_code")).agg(
         F.max(F.struct("loyalty_score", "customer_segment", "repeat_customer_flag", "estimated_clv"))
         .alias("_b"), F.count(F.lit(1)).alias("_rows"))
     flat = best.select("customer_code", "_b.*", "_rows")
-    keyed = surrogate_keys(flat, ["customer_code"], "customer_id")
+    keyed = number(flat, ["customer_code"], "customer_id")
     return keyed.select("customer_id", "customer_code", "customer_segment", "repeat_customer_flag",
                         "estimated_clv", "loyalty_score", "_rows")
 
 
-def dim_product(enriched: DataFrame) -> DataFrame:
+def dim_product(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
     """One row per SKU; attributes from its line with the smallest row_index."""
     first = enriched.groupBy("sku").agg(
         F.min(F.struct("row_index", "style", "asin", "category", "size")).alias("_f"),
         F.count(F.lit(1)).alias("_rows"))
     flat = first.select("sku", "_f.style", "_f.asin", "_f.category", "_f.size", "_rows")
-    keyed = surrogate_keys(flat, ["sku"], "product_id")
+    keyed = number(flat, ["sku"], "product_id")
     return keyed.select("product_id", "sku", "style", "asin", "category", "size", "_rows")
 
 
-def _distinct_dim(enriched: DataFrame, cols: list[str], key: str) -> DataFrame:
+def _distinct_dim(enriched: DataFrame, cols: list[str], key: str, number: Numbering) -> DataFrame:
     combos = enriched.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-    return surrogate_keys(combos, cols, key).select(key, *cols, "_rows")
+    return number(combos, cols, key).select(key, *cols, "_rows")
 
 
-def dim_location(enriched: DataFrame) -> DataFrame:
-    return _distinct_dim(enriched, NATURAL_KEYS["dim_location"], "location_id")
+def dim_location(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
+    return _distinct_dim(enriched, NATURAL_KEYS["dim_location"], "location_id", number)
 
 
-def dim_marketing(enriched: DataFrame) -> DataFrame:
+def dim_marketing(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
     """One row per campaign; channel and cost from the campaign's first line."""
     per = enriched.groupBy("campaign_name", "campaign_type").agg(
         F.min(F.struct("row_index", "acquisition_channel", "campaign_cost")).alias("_f"),
         F.count(F.lit(1)).alias("_rows"))
     flat = per.select("campaign_name", "campaign_type", "_f.acquisition_channel", "_f.campaign_cost", "_rows")
-    keyed = surrogate_keys(flat, ["campaign_name", "campaign_type"], "marketing_id")
+    keyed = number(flat, ["campaign_name", "campaign_type"], "marketing_id")
     return keyed.select("marketing_id", "campaign_name", "campaign_type", "acquisition_channel",
                         "campaign_cost", "_rows")
 
 
-def dim_inventory(enriched: DataFrame) -> DataFrame:
-    return _distinct_dim(enriched, NATURAL_KEYS["dim_inventory"], "inventory_id")
+def dim_inventory(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
+    return _distinct_dim(enriched, NATURAL_KEYS["dim_inventory"], "inventory_id", number)
 
 
-def dim_returns(enriched: DataFrame) -> DataFrame:
-    return _distinct_dim(enriched, NATURAL_KEYS["dim_returns"], "return_id")
+def dim_returns(enriched: DataFrame, number: Numbering = surrogate_keys) -> DataFrame:
+    return _distinct_dim(enriched, NATURAL_KEYS["dim_returns"], "return_id", number)
 
 
 DIMENSION_BUILDERS = {"dim_date": dim_date, "dim_customer": dim_customer, "dim_product": dim_product,
@@ -177,6 +186,65 @@ def fact_sales(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         F.col("qty").alias("quantity"), *measures)
 
 
+def lasting_keys(rows: DataFrame, natural: list[str], key: str, known: DataFrame) -> DataFrame:
+    """Number ``rows`` so that natural keys of ``known``, an earlier state of the table, keep their numbers.
+
+    New ones get numbers above the highest used so far. Rows of ``known`` that no
+    line uses any more stay as they were.
+    """
+    named = known.select(F.col(key), *[F.col(c).alias(f"_known_{c}") for c in natural])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in natural])
+    matched = materialize(rows.join(named, same, "left").select(*rows.columns, key), "matched-keys")
+    highest = known.agg(F.max(key)).first()[0] or 0
+    new = surrogate_keys(matched.where(F.col(key).isNull()).drop(key), natural, key).withColumn(key, F.col(key) + highest)
+    unused = known.join(matched.select(key), key, "left_anti").select(*rows.columns, key)
+    if "_rows" in rows.columns:
+        unused = unused.withColumn("_rows", F.lit(0).cast("long"))
+    return matched.where(F.col(key).isNotNull()).unionByName(new).unionByName(unused)
+
+
+def star_schema(enriched: DataFrame, store: Callable[[str, Callable[[], DataFrame]], DataFrame],
+                earlier: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The seven dimensions and the fact over the enriched lines.
+
+    ``store(name, build)`` writes what ``build()`` returns and reads it back. With
+    ``earlier``, the tables before a delivery, every natural key that was there keeps
+    its surrogate key, so reports and extracts that hold keys stay valid. The fact
+    has the lines as they are now: corrected ones change, and one whose current
+    version has no date goes.
+    """
+    tables = {}
+    for name, builder in DIMENSION_BUILDERS.items():
+        number = partial(lasting_keys, known=earlier[name]) if earlier else surrogate_keys
+        tables[name] = store(name, lambda: builder(enriched, number))
+    tables["fact_sales"] = store("fact_sales", lambda: fact_sales(enriched, tables))
+    return tables
+
+
+def store_in(folder: str) -> Callable[[str, Callable[[], DataFrame]], DataFrame]:
+    """Storage for ``star_schema``: one new Parquet table per name in ``folder``, never over an older one."""
+    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = build()
+        table.write.parquet(f"{folder.rstrip('/')}/{name}")
+        return table.sparkSession.read.parquet(f"{folder.rstrip('/')}/{name}")
+    return store
+
+
+def refresh_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows before and after a refresh, and how many keys came and went with it."""
+    parts = []
+    for name in TABLES:
+        key = PRIMARY_KEYS[name]
+        sides = (before[name].select(key, F.lit(1).alias("was"), F.lit(0).alias("is"))
+                 .union(after[name].select(key, F.lit(0), F.lit(1))).groupBy(key).agg(F.sum("was").alias("was"), F.sum("is").alias("is")))
+        count = lambda condition: F.count(F.when(condition, F.lit(1)))
+        parts.append(sides.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("was"), F.lit(0)).alias("rows_before"),
+            count(F.col("was") == 0).alias("rows_added"), count(F.col("is") == 0).alias("rows_removed"),
+            F.coalesce(F.sum("is"), F.lit(0)).alias("rows_after")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary keys unique and not null; every fact foreign key found in its dimension.
 

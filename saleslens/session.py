@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -81,15 +82,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def input_version(spark: SparkSession, base: str) -> str:
-    """Changes whenever a file below ``base`` is added, removed or rewritten."""
+    """Changes whenever a file below ``base`` is added, removed or rewritten.
+
+    The listing comes back in one call, however many files there are. It goes
+    four folders deep; adding or removing a file further down changes its
+    folder's time only if that folder is listed.
+    """
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(base)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
-    seen = []
-    while files.hasNext():
-        file = files.next()
-        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:12]
+    levels = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{{*,*/*,*/*/*,*/*/*/*}}")
+    found = levels.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(levels)
+    listing = re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(found))
+    return hashlib.sha1(listing.encode("utf-8")).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, base: str, name: str) -> str:
@@ -101,14 +104,17 @@ def table_path(spark: SparkSession, base: str, name: str) -> str:
 _WRITTEN: dict[tuple[str, str], str] = {}
 
 
-def written_table(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+def written_table(spark: SparkSession, base: str, name: str, build, version: str | None = None) -> DataFrame:
     """Write ``build()`` once per application and state of the input folder, then read it back.
 
+    ``version`` is that state, for callers that need several tables and list the
+    folder once.
+
     Writing cuts the lineage of long plans (a lost executor recomputes from
     the written files, not from the raw feed) and lets later reports share one
     computation, the way the enriched snapshot feeds every analysis.
     """
-    version = input_version(spark, base)
+    version = version or input_version(spark, base)
     key = (spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{version}::{name}")
     path = _WRITTEN.get(key)
     if path is None:
