@@ -11,18 +11,26 @@ ordered exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.joins import bounded_broadcast
 
 
+def _written(df: DataFrame) -> DataFrame:
+    from saleslens.session import materialize
+    return materialize(df, "groups")
+
+
 def _small(df: DataFrame) -> DataFrame:
     """A per-group (or per-range) frame: written once, then broadcast if its row
     count is within the lookup bound. Writing first means neither the count nor
     the join recomputes the pass over the data that produced it."""
-    from saleslens.session import materialize
-    return bounded_broadcast(materialize(df, "groups"))
+    return bounded_broadcast(_written(df))
 
 
 def _with_range(df: DataFrame, partition: list[str], value: str, descending: bool,
@@ -94,52 +102,91 @@ def global_positions(df: DataFrame, value: str, ties: list[str], descending: boo
     return ordered_running(df, value, ties, [], descending, sum_col, buckets, position_col, running_col)
 
 
+# Rank error of the sketch that brackets a quantile, as a share of the rows.
+_SKETCH = 10_000
+
+
+def _value_counts(data: DataFrame, groups: list[str], columns: int, marks: DataFrame | None, probs: int) -> DataFrame:
+    """Values of every column with their counts, one scan: only those near a quantile keep a row each.
+
+    Whatever lies between two brackets shares a row (``value`` is its largest,
+    ``_least`` its smallest), which still ranks it rightly.
+    """
+    if marks is not None:
+        data = data.join(_small(marks), groups)
+
+    def entry(i: int):
+        x, inside, region = F.col(f"_x{i}"), F.lit(marks is None), F.lit(0)
+        for k in range(probs if marks is not None else 0):
+            low, high = F.get(f"_marks{i}", 2 * k), F.get(f"_marks{i}", 2 * k + 1)
+            inside, region = inside | x.between(low, high), region + (x > high).cast("int")
+        return F.struct(F.lit(i).alias("column"), x.alias("x"), F.when(inside, x).alias("own"), region.alias("region"))
+
+    return (data.select(*groups, F.explode(F.array(*map(entry, range(columns)))).alias("e")).where("e.x IS NOT NULL")
+                .groupBy(*groups, F.col("e.column").alias("_column"), "e.own", F.when(F.col("e.own").isNull(), F.col("e.region")).alias("_region"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.min("e.x").alias("_least"), F.max("e.x").alias("value")))
+
+
+def _interpolated(counts: DataFrame, groups: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """Quantiles of values with counts, and ``_exact``: whether each came from rows of a single value."""
+    if counts.count() <= SINGLE_TASK_ROWS:
+        whole = Window.partitionBy(*groups)
+        ranked = counts.withColumn("_cum", F.sum("_c").over(whole.orderBy("value"))).withColumn("_n", F.sum("_c").over(whole))
+    else:
+        sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+        ranked = ordered_running(counts, "value", [], groups, descending=False, sum_col="_c",
+                                 running_col="_cum").join(_small(sizes), groups)
+
+    def at(rank):
+        holds = (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+        return F.max(F.when(holds, F.col("value"))), F.coalesce(F.max(F.when(holds, F.col("_least") < F.col("value"))), F.lit(False))
+
+    found, vague = [], []
+    for p, name in zip(probs, names):
+        place = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        (low, low_vague), (high, high_vague) = at(F.floor(place) + 1), at(F.ceil(place) + 1)
+        found.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+        vague += [low_vague, high_vague]
+    return ranked.groupBy(*groups).agg(*found, (~reduce(or_, vague)).alias("_exact"))
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str], label: str = "column_name",
+                     partition: list[str] | None = None, measures: dict[str, Callable[[Column], Column]] | None = None,
+                     sketch: int = _SKETCH) -> DataFrame:
+    """Exact quantiles of several columns at once, by linear interpolation at position (n - 1) * p.
+
+    Two scans, whatever the number of columns: the first brackets every quantile
+    with a sketch (and takes ``measures``, further aggregates of each column, on the
+    way); the second counts what lies between the brackets and keeps only the values
+    inside. Should a quantile still lie outside its bracket, the second scan is
+    repeated with every value. One row per group and column with a non-null value:
+    ``partition`` columns, ``label``, ``names`` (ascending ``probs``), measures.
+    """
+    groups, measures = list(partition or ["_all"]), measures or {}
+    own = partition or [F.lit(0).alias("_all")]
+    data = df.select(*own, *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(columns)])
+    around = [min(max(p + side * 4 / sketch, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    first = _written(data.groupBy(*groups).agg(
+        *[F.percentile_approx(f"_x{i}", around, sketch).alias(f"_marks{i}") for i in range(len(columns))],
+        *[measure(F.col(f"_x{i}")).alias(f"{name}{i}") for i in range(len(columns)) for name, measure in measures.items()]))
+    marks = first.select(*groups, *[f"_marks{i}" for i in range(len(columns))])
+    keys = [*groups, "_column"]
+    found = _written(_interpolated(_written(_value_counts(data, groups, len(columns), marks, len(probs))), keys, probs, names))
+    if not found.where(~F.col("_exact")).isEmpty():
+        found = _written(_interpolated(_written(_value_counts(data, groups, len(columns), None, len(probs))), keys, probs, names))
+    if measures:
+        each = F.explode(F.array(*[F.struct(F.lit(i).alias("_column"), *[F.col(f"{name}{i}").alias(name) for name in measures])
+                                   for i in range(len(columns))])).alias("m")
+        found = found.join(first.select(*groups, each).select(*groups, "m.*"), keys)
+    named = F.get(F.array(*map(F.lit, columns)), F.col("_column")).alias(label)
+    return found.select(*(partition or []), named, *names, *measures)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], partition: list[str] | None = None,
                     names: list[str] | None = None) -> DataFrame:
-    """Exact quantiles by linear interpolation between order statistics (the
-    usual definition: position (n - 1) * p), one row per group that has a
-    non-null value, one column per probability.
-
-    Values are first counted per (group, value), so a value repeated by a
-    third of the rows is a single row; the counts are ranked with
-    ``ordered_running`` and only the rows holding the two order statistics
-    around each position are kept. No group is gathered into one task.
-    """
-    partition = list(partition or [])
+    """Exact quantiles of one column: one row per group that has a non-null value."""
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    groups = partition or ["_all"]
-    data = df.where(F.col(value).isNotNull())
-    if not partition:
-        data = data.withColumn("_all", F.lit(0))
-    counts = data.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ordered_running(counts, value, [], groups, descending=False, sum_col="_c",
-                             running_col="_cum")
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(_small(sizes), groups).withColumn("_first", F.col("_cum") - F.col("_c") + 1)
-
-    def holds(rank):
-        return (F.col("_first") <= rank) & (rank <= F.col("_cum"))
-
-    targets = []
-    hit = F.lit(False)
-    for i, p in enumerate(probs):
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
-        hit = hit | holds(lo) | holds(hi)
-        targets.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi"),
-                                (h - F.floor(h)).alias("frac")))
-    hits = (ranked.where(hit)
-                  .withColumn("_t", F.explode(F.array(*targets)))
-                  .where(holds(F.col("_t.lo")) | holds(F.col("_t.hi"))))
-    v = F.col(value).cast("double")
-    per = hits.groupBy(*groups, F.col("_t.i").alias("_i")).agg(
-        F.max(F.when(holds(F.col("_t.lo")), v)).alias("_lo_v"),
-        F.max(F.when(holds(F.col("_t.hi")), v)).alias("_hi_v"),
-        F.max(F.col("_t.frac")).alias("_frac"))
-    q = F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))
-    out = per.groupBy(*groups).agg(*[F.max(F.when(F.col("_i") == i, q)).alias(n)
-                                     for i, n in enumerate(names)])
-    return out if partition else out.drop("_all")
+    return column_quantiles(df, [value], probs, names, "_name", partition).drop("_name")
 
 
 # Frames with at most this many rows are numbered by one window in one task.

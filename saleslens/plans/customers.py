@@ -43,9 +43,9 @@ def repeat_vs_new(enriched: DataFrame) -> DataFrame:
 def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, whisker ends (1.5 IQR fences) and outlier counts per group."""
     data = df.select(group, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    quart = exact_quantiles(data, "_x", [0.25, 0.5, 0.75], [group], ["q1", "median", "q3"])
+    quart = small_table(exact_quantiles(data, "_x", [0.25, 0.5, 0.75], [group], ["q1", "median", "q3"]))
     # one row per group: broadcast after a size check, so a hot group stays spread out
-    fenced = (data.join(bounded_broadcast(small_table(quart)), group)
+    fenced = (data.join(bounded_broadcast(quart), group)
                   .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
                   .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))

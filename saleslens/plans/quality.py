@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslens.operators.customer import customer_key
-from saleslens.operators.ordering import exact_quantiles
+from saleslens.operators.ordering import column_quantiles
 from saleslens.functions.parsing import is_true_text
 
 # Date and timestamp layouts tried when deciding whether a text column holds dates.
@@ -168,20 +168,16 @@ def outlier_report(enriched: DataFrame, columns: list[str] | None = None, unroun
     present = [c for c in columns if c in enriched.columns]
     total = enriched.count()
     if present:
-        long = enriched.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                            F.col(c).cast("double").alias("x"))
-                                                   for c in present])).alias("r")).select("r.*")
-        quart = exact_quantiles(long, "x", [0.25, 0.75], ["column_name"], ["q1", "q3"])
-        moments = long.groupBy("column_name").agg(F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd"))
-        bounds = quart.join(moments, "column_name", "full")
-        # one row per column: a small broadcast side
-        flagged = long.join(F.broadcast(bounds), "column_name")
-        iqr = F.col("q3") - F.col("q1")
-        out_iqr = (F.col("x") < F.col("q1") - 1.5 * iqr) | (F.col("x") > F.col("q3") + 1.5 * iqr)
-        out_z = (F.col("sd") > 0) & (F.abs(F.col("x") - F.col("mu")) / F.col("sd") > 3)
-        counts = flagged.groupBy("column_name").agg(
-            F.count(F.when(F.coalesce(out_iqr, F.lit(False)), F.lit(1))).alias("iqr"),
-            F.count(F.when(F.coalesce(out_z, F.lit(False)), F.lit(1))).alias("z"))
+        bounds = {r["column_name"]: r for r in column_quantiles(
+            enriched, present, [0.25, 0.75], ["q1", "q3"], measures={"mu": F.avg, "sd": F.stddev_pop}).collect()}
+        flags = []
+        for c in present:
+            x, b = F.col(c).cast("double"), bounds.get(c)
+            whisker = 1.5 * (b["q3"] - b["q1"]) if b else 0.0
+            out_iqr = (x < b["q1"] - whisker) | (x > b["q3"] + whisker) if b else F.lit(False)
+            out_z = F.abs(x - b["mu"]) / b["sd"] > 3 if b and b["sd"] else F.lit(False)
+            flags.append(F.struct(F.lit(c).alias("column_name"), F.count_if(out_iqr).alias("iqr"), F.count_if(out_z).alias("z")))
+        counts = enriched.agg(F.array(*flags).alias("c")).select(F.explode("c").alias("c")).select("c.*")
     else:
         counts = spark.createDataFrame([], "column_name string, iqr bigint, z bigint")
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")

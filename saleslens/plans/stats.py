@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslens.functions import distributions as dist
 from saleslens.functions.numeric import normal_pdf
-from saleslens.operators.ordering import exact_quantiles
+from saleslens.operators.ordering import column_quantiles
 from saleslens.plans.common import complete_months, msum
 from saleslens.plans.inventory import equal_width_histogram
 
@@ -33,27 +33,15 @@ def _r(x, places):
     return None if x is None else round(float(x), places)
 
 
-def _long(enriched: DataFrame, metrics: list[str]) -> DataFrame:
-    return enriched.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                                        F.col(m).cast("double").alias("x"))
-                                               for m in metrics])).alias("r")).select("r.*") \
-                   .where(F.col("x").isNotNull())
-
-
 def descriptive_stats(enriched: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, quartiles, extremes, bias-corrected skewness and
     excess kurtosis, and coefficient of variation per metric (rounded to 3 places)."""
     metrics = metrics or DESCRIBED_METRICS
-    long = _long(enriched, metrics)
-    moments = long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.max("x").alias("max"),
-        F.skewness("x").alias("g1"), F.kurtosis("x").alias("g2"))
-    quart = exact_quantiles(long, "x", [0.25, 0.5, 0.75], ["metric"], ["p25", "p50", "p75"])
+    out = column_quantiles(enriched, metrics, [0.25, 0.5, 0.75], ["p25", "p50", "p75"], "metric", measures={
+        "n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max, "g1": F.skewness, "g2": F.kurtosis})
     n = F.col("n").cast("double")
     skew = F.when(n > 2, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(n > 3, (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * F.col("g2") + 6))
-    out = moments.join(quart, "metric", "left")
 
     def r3(c):
         return F.round(c, 3)

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from saleslens.operators import ordering
 from saleslens.operators.joins import attach_key_stats
-from saleslens.operators.ordering import exact_quantiles, ordered_running, surrogate_keys
+from saleslens.operators.ordering import column_quantiles, exact_quantiles, ordered_running, surrogate_keys
 
 
 def _lines(spark, n=3000):
@@ -68,3 +69,23 @@ def test_surrogate_keys_follow_byte_order_with_nulls_first(spark, single_task_ro
     assert list(out["id"]) == list(range(1, len(codes) + 1))
     expected = [None] + sorted([c for c in codes if c is not None], key=lambda s: s.encode("utf-8"))
     assert list(out["code"]) == expected
+
+
+@pytest.mark.parametrize(("sketch", "single_task_rows"), [(10_000, 200_000), (50, 200_000), (50, 10)])
+def test_column_quantiles_match_numpy(spark, monkeypatch, sketch, single_task_rows):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+    draw = np.random.default_rng(4)
+    n = 20_000
+    columns = {"normal": draw.normal(size=n), "tied": draw.choice([0.0, 1.0, 5.0], n, p=[0.4, 0.35, 0.25]),
+               "steps": np.floor(draw.exponential(30, n)), "one": np.where(np.arange(n) == 3, 7.0, np.nan), "none": np.full(n, np.nan)}
+    pdf = pd.DataFrame({"g": np.where(draw.random(n) < 0.8, "hot", "cold"), **columns})
+    rows = spark.createDataFrame(pdf).select("g", *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in columns])
+    probs, names = [0.01, 0.25, 0.26, 0.5, 0.999], ["a", "b", "c", "d", "e"]
+    whole = column_quantiles(rows, list(columns), probs, names, measures={"n": F.count, "mean": F.avg}, sketch=sketch).collect()
+    assert {r.column_name for r in whole} == {"normal", "tied", "steps", "one"}
+    for r in whole:
+        own = pdf[r.column_name].dropna()
+        assert [r[name] for name in names] == pytest.approx(np.quantile(own, probs).tolist())
+        assert (r.n, r["mean"]) == (len(own), pytest.approx(own.mean()))
+    for r in column_quantiles(rows, ["steps", "tied"], probs, names, partition=["g"], sketch=sketch).collect():
+        assert [r[name] for name in names] == pytest.approx(np.quantile(pdf[r.column_name][pdf.g == r.g], probs).tolist())
