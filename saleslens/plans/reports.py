@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,58 +122,82 @@ def latest_vs_prior_month(monthly: DataFrame) -> DataFrame:
 
 # ---- display shaping of any result table --------------------------------------------------
 
-_ID_HINTS = ("id", "code", "key", "index", "zip", "postal", "phone")
-# Words in the names of columns that are preferred as the metric.
-_METRIC_HINTS = ("revenue", "profit", "amount", "sales", "cost", "margin", "total", "count", "orders", "units")
-_IDENTIFIERS = ("sku", "asin")
-_DATE_HINTS = ("date", "day", "month", "week", "quarter", "year", "time", "period")
+# Parts of column names that mark a measure, and endings that mark an identifier.
+MEASURE_WORDS = ["sold", "revenue", "profit", "amount", "count", "qty", "quantity", "sales", "margin", "price",
+                 "cost", "spend", "orders", "units", "income", "gross", "net"]
+IDENTIFIER_ENDINGS = ("id", "asin", "sku", "code", "key", "num", "no")
+# Parts of a date from the longest to the shortest, and words for a date as a whole.
+PERIODS = ("year", "quarter", "month", "week", "day")
+_DATES = ("date", "time", "period")
+# Words that only say how a period is written.
+_NUMBERED = {"no", "num", "number", "index", "name", "label", "short"}
+
+
+def period_of(name: str) -> str | None:
+    """The part of a date that a column is named for, by whole words: month for ``month_no``
+    and ``sale_month``, week for ``week_of_year``, none for ``recency_days`` or ``lifetime_value``."""
+    words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1_\2", name).lower())
+    if "of" in words:
+        words = words[:words.index("of")]
+    words = [w for w in words if w not in _NUMBERED]
+    return words[-1] if words and words[-1] in (*PERIODS, *_DATES) else None
 
 
-def _is_identifier(name: str) -> bool:
-    low = name.lower()
-    return low in _IDENTIFIERS or any(low == h or low.endswith("_" + h) or low.startswith(h + "_") for h in _ID_HINTS)
+def metric_column(schema: T.StructType) -> str | None:
+    """The first number named like a measure, else the first that is neither an identifier nor part of a date."""
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)
+               and not f.name.lower().endswith(IDENTIFIER_ENDINGS) and not period_of(f.name)]
+    return next((n for n in numbers if any(w in n.lower() for w in MEASURE_WORDS)), next(iter(numbers), None))
 
 
 def display_columns(schema: T.StructType) -> dict:
     """Choose the label, metric and date columns of a result from its schema alone.
 
-    Metric: of the numeric columns that are not an identifier or a date part,
-    the first one named like a usual measure, else the first. Label: the first
-    text column that is not an identifier, else the first. Date: the first date
-    or timestamp column, else the first column named like a period.
+    Date: the first date or timestamp, else the first text named for a period, else the
+    number for the longest period. Label: the first other text that is not an identifier,
+    else the first.
     """
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    fields = schema.fields
-    date = next((f.name for f in fields if isinstance(f.dataType, (T.DateType, T.TimestampType))), None)
-    if date is None:
-        date = next((f.name for f in fields if any(h in f.name.lower() for h in _DATE_HINTS)
-                     and not isinstance(f.dataType, numeric)), None)
-    metrics = [f.name for f in fields if isinstance(f.dataType, numeric) and not _is_identifier(f.name)
-               and not any(h in f.name.lower() for h in _DATE_HINTS)]
-    metric = next((m for m in metrics if any(h in m.lower() for h in _METRIC_HINTS)), next(iter(metrics), None))
-    labels = [f.name for f in fields if isinstance(f.dataType, T.StringType) and f.name != date]
-    label = next((c for c in labels if not _is_identifier(c)), next(iter(labels), None))
-    return {"label": label, "metric": metric, "date": date}
-
-
-def period_number(schema: T.StructType, date: str) -> str | None:
-    """The numeric column that puts named periods in order, such as month_no beside month."""
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-    if not isinstance(schema[date].dataType, T.StringType):
-        return None
-    return next((f.name for f in schema.fields if f.name != date and isinstance(f.dataType, numeric)
-                 and any(h in f.name.lower() for h in _DATE_HINTS)), None)
+    dated = [f.name for f in schema.fields if isinstance(f.dataType, (T.DateType, T.TimestampType))]
+    dated += [f.name for f in schema.fields if isinstance(f.dataType, T.StringType) and period_of(f.name)]
+    date = next(iter(dated + _period_columns(schema)), None)
+    labels = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType) and not period_of(f.name)]
+    label = next((c for c in labels if not c.lower().endswith(IDENTIFIER_ENDINGS)), next(iter(labels), None))
+    return {"label": label, "metric": metric_column(schema), "date": date}
+
+
+def _period_columns(schema: T.StructType) -> list[str]:
+    """Columns that order a result by time: for each part of a date, longest first, its number
+    or else its text; whole dates come last, as they matter only within equal parts."""
+    found = []
+    for period in (*PERIODS, *_DATES):
+        own = [f for f in schema.fields if period_of(f.name) == period]
+        numbers = [f.name for f in own if isinstance(f.dataType, T.NumericType)]
+        found += numbers[:1] or [f.name for f in own if isinstance(f.dataType, (T.StringType, T.DateType, T.TimestampType))][:1]
+    return found
+
+
+def _in_time(schema: T.StructType, name: str) -> list[Column]:
+    """Sort keys of a period column: names of months and weekdays by their place in the calendar."""
+    if not isinstance(schema[name].dataType, T.StringType) or period_of(name) not in ("month", "day"):
+        return [F.col(name).asc_nulls_last()]
+    calendar = "janfebmaraprmayjunjulaugsepoctnovdec" if period_of(name) == "month" else "montuewedthufrisatsun"
+    place = F.instr(F.lit(calendar), F.lower(F.substring(F.trim(name), 1, 3)))
+    return [F.when(F.col(name).rlike("^ *[A-Za-z]{3}"), place).asc_nulls_last(), F.col(name).asc_nulls_last()]
 
 
 def shape_for_display(df: DataFrame, max_rows: int = 15) -> DataFrame:
     """Drop all-null columns and order the rows: a series by time, with all its periods;
-    any other result by the metric descending, of which the first ``max_rows`` rows stay."""
+    any other result by the metric descending, of which the first ``max_rows`` rows stay.
+
+    A date orders a series by itself; otherwise all columns for parts of a date do, from
+    year to day. Rows of one period follow their label.
+    """
     non_null = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).collect()[0].asDict()
     kept = df.select(*[c for c in df.columns if non_null[c] > 0])
     roles = display_columns(kept.schema)
     if roles["date"]:
-        number = period_number(kept.schema, roles["date"])
-        order = [F.col(c).asc_nulls_last() for c in (number, roles["date"]) if c]
+        whole = isinstance(kept.schema[roles["date"]].dataType, (T.DateType, T.TimestampType))
+        order = [key for name in ([roles["date"]] if whole else _period_columns(kept.schema)) for key in _in_time(kept.schema, name)]
         if roles["label"]:
             order.append(F.col(roles["label"]).asc_nulls_last())
         return kept.orderBy(*order)

@@ -59,3 +59,30 @@ def test_head_and_tail_keep_repeated_rows(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "name string, n int")
     assert sorted(reports.head_and_tail(df, ["name"], 2, 2).collect()) == [("a", 1), ("a", 1), ("b", 2)]
     assert sorted(reports.head_and_tail(df, ["name"], 1, 1).collect()) == [("a", 1), ("b", 2)]
+
+
+def shaped(spark, schema, rows):
+    return [tuple(r) for r in reports.shape_for_display(spark.createDataFrame(rows[::-1], schema)).collect()]
+
+
+def test_all_parts_of_a_date_order_a_series(spark):
+    named = [(year, name, k, 1.0 * k) for year in (2023, 2024) for k, name in enumerate(["Jan", "Feb", "Mar", "Apr"], 1)]
+    assert shaped(spark, "year int, month string, month_no int, revenue double", named) == named
+    unnumbered = [(year, name, 5.0) for year in (2023, 2024) for name in ("January", "February", "August", "December")]
+    assert shaped(spark, "year int, month_name string, revenue double", unnumbered) == unnumbered
+    quarters = [(year, quarter, float(year % 7)) for year in range(2019, 2025) for quarter in range(1, 5)]
+    assert shaped(spark, "year int, quarter int, revenue double", quarters) == quarters
+    weeks = [(2024, 9, "a", 3), (2024, 9, "b", 1), (2024, 10, "a", 2)]
+    assert shaped(spark, "year int, week_of_year int, state string, orders int", weeks) == weeks
+    months = [("2023-12", 1), ("2024-01", 3), ("2024-02", 2)]
+    assert shaped(spark, "month string, orders int", months) == months
+
+
+def test_measures_are_told_from_periods_by_whole_words():
+    def metric(*names):
+        return reports.metric_column(T.StructType([T.StructField(n, T.DoubleType()) for n in names]))
+
+    assert metric("customer_id", "year", "lifetime_value") == "lifetime_value"
+    assert metric("month_no", "recency_days") == "recency_days"
+    assert metric("rating", "net_profit") == "net_profit"
+    assert metric("week_of_year", "saleYear", "postal_code") is None
