@@ -29,46 +29,58 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words_col: str, make, n: int = SHINGLE_WORDS) -> Column:
-    """One value per run of ``n`` words, made from the run's words by ``make``."""
-    at = F.sequence(F.lit(1), F.size(words_col) - (n - 1))
-    values = F.transform(at, lambda i: make(*[F.get(F.col(words_col), i + (k - 1)) for k in range(n)]))
-    return F.when(F.size(words_col) >= n, values)
+def _runs(make, n: int) -> Column:
+    """One value per run of ``n`` of the row's words, made from them by ``make``; none in a shorter text."""
+    at = F.when(F.size("_words") >= n, F.sequence(F.lit(1), F.size("_words") - (n - 1)))
+    return F.transform(F.coalesce(at, F.array().cast("array<int>")), lambda i: make(*[F.get(F.col("_words"), i + (k - 1)) for k in range(n)]))
 
 
-def shingle_hashes(words_col: str) -> Column:
-    return _shingles(words_col, F.xxhash64)
+def _joined(*run: Column) -> Column:
+    return F.concat_ws(" ", *run)
 
 
-def shingle_texts(words_col: str) -> Column:
-    return _shingles(words_col, lambda *w: F.concat_ws(" ", *w))
+def shingle_length() -> Column:
+    """Words of an item's shingles: five, or all that a shorter item has."""
+    return F.least(F.size("_words"), F.lit(SHINGLE_WORDS))
 
 
-def item_sketches(items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+def item_shingles(make, lengths: list[int]) -> Column:
+    """An item's shingles, all of one length."""
+    return F.coalesce(*[F.when(shingle_length() == n, _runs(make, n)) for n in lengths])
+
+
+def document_shingles(make, lengths: list[int]) -> Column:
+    """A document's shingles of every length that an item has."""
+    return F.concat(*[_runs(make, n) for n in lengths])
+
+
+def item_sketches(items: DataFrame, lengths: list[int], min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Sketch entries (hash, item_id): the smallest hashes of each item, as many as its size asks for."""
-    hashes = items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes("_words"))).alias("h"))
+    hashes = items.select("item_id", F.array_sort(F.array_distinct(item_shingles(F.xxhash64, lengths))).alias("h"))
     entries = F.floor((1 - min_containment) * F.size("h") + 1e-9).cast("int") + 1
-    return hashes.where("h is not null").select("item_id", F.explode(F.slice("h", F.lit(1), entries)).alias("hash"))
+    return hashes.select("item_id", F.explode(F.slice("h", F.lit(1), entries)).alias("hash"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Pairs of document and contained item: doc_id, item_id, n_shared, n_item, containment.
 
-    Items of fewer than five words have no shingle and match nothing, like null
-    and empty texts. Rows with an equal doc_id count as one document, those with
+    An item of fewer than five words is one shingle of its own length; null and
+    empty texts match nothing. Rows with an equal doc_id count as one document, those with
     an equal item_id as one item; rows without an id are left out.
     """
     items = items.where("item_id is not null").select("item_id", words(F.col("text")).alias("_words"))
     docs = docs.where("doc_id is not null").select("doc_id", words(F.col("text")).alias("_words"))
-    sketches = bounded_broadcast(materialize(item_sketches(items, min_containment), "item-sketches"), BROADCAST_ROWS)
-    hashed = docs.select("doc_id", F.explode(shingle_hashes("_words")).alias("hash"))
+    items = items.where(F.size("_words") > 0)
+    lengths = [r[0] for r in items.select(shingle_length()).distinct().collect()] or [SHINGLE_WORDS]
+    sketches = bounded_broadcast(materialize(item_sketches(items, lengths, min_containment), "item-sketches"), BROADCAST_ROWS)
+    hashed = docs.select("doc_id", F.explode(document_shingles(F.xxhash64, lengths)).alias("hash"))
     pairs = materialize(hashed.join(sketches, "hash").select("doc_id", "item_id").distinct(), "candidate-leaks")
 
-    wanted = items.select("item_id", F.explode(shingle_texts("_words")).alias("shingle")).distinct()
+    wanted = items.select("item_id", F.explode(item_shingles(_joined, lengths)).alias("shingle")).distinct()
     wanted = materialize(wanted, "item-shingles")
     sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_item"))
     suspects = docs.join(materialize(pairs.select("doc_id").distinct(), "suspects"), "doc_id", "left_semi")
-    held = suspects.select("doc_id", F.explode(F.array_distinct(shingle_texts("_words"))).alias("shingle"))
+    held = suspects.select("doc_id", F.explode(F.array_distinct(document_shingles(_joined, lengths))).alias("shingle"))
     shared = (held.join(bounded_broadcast(wanted, BROADCAST_ROWS), "shingle")
                   .groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("n_shared")))
     return (shared.join(sizes, "item_id")

@@ -27,10 +27,10 @@ def test_partial_passages_and_odd_rows(spark):
         (4, None, None), (5, "", None), (None, item, None), (6, "too short", None), (1, item, None)], extra=True)
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, ""), (None, item), (1, item)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.n_shared for r in find_leaks(docs, items).collect()}
-    assert found == {(1, 1): 20, (2, 1): 16}
+    assert found == {(1, 1): 20, (2, 1): 16, (6, 3): 1}
     kept = drop_contaminated(spark, docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [3, 4, 5, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [3, 4, 5]
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
 
 
@@ -40,3 +40,11 @@ def test_rows_are_dropped_by_their_text_not_their_id(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     kept = drop_contaminated(spark, docs, items).collect()
     assert {(r.doc_id, r.text) for r in kept} == {(None, prose(8, 50)), (1, prose(9, 50))} and len(kept) == 2
+
+
+def test_short_items_are_found_whole(spark):
+    docs = documents(spark, [(1, "What is the capital, Paris? More text", None), (2, "capital is what the Paris", None), (3, "paris", None)])
+    items = spark.createDataFrame([(1, "the capital paris"), (2, "Paris"), (3, "what is the capital"), (4, "more text than there is"), (5, "")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.n_shared, r.n_item) for r in find_leaks(docs, items).collect()}
+    assert found == dict.fromkeys([(1, 1), (1, 2), (1, 3), (2, 2), (3, 2)], (1, 1))
