@@ -31,7 +31,7 @@ from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
 from saleslens.plans import stats as stat_plans
 from saleslens.plans import warehouse as wh
-from saleslens.session import ensure_settings, input_version, table_path, written_table
+from saleslens.session import ensure_settings, input_version, kept_result, table_path, written_table
 from saleslens.streaming import current_lines as stream_lines
 from saleslens.streaming import questions as stream_questions
 from saleslens.sources import current_lines as cl
@@ -463,17 +463,17 @@ def profit_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- data quality ------------------------------------------------------------------------
 
-def raw_row_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Identical raw feed rows folded with their copy counts, written once."""
-    return written_table(spark, base, "raw_row_groups", lambda: dq.raw_row_groups(read_order_lines(spark, base)))
+def feed_scan(spark: SparkSession, base: str) -> dq.FeedScan:
+    """Counts, keys and repeated rows of the raw feed, from one scan."""
+    return kept_result(spark, base, "feed_scan", lambda: dq.scan_feed(read_order_lines(spark, base)))
 
 
 def missing_values_report(spark: SparkSession, base: str) -> DataFrame:
-    return dq.missing_values_report(raw_row_groups(spark, base))
+    return dq.missing_values_report(feed_scan(spark, base))
 
 
 def duplicate_report(spark: SparkSession, base: str) -> DataFrame:
-    return dq.duplicate_report(raw_row_groups(spark, base))
+    return dq.duplicate_report(feed_scan(spark, base))
 
 
 def outlier_report(spark: SparkSession, base: str) -> DataFrame:
@@ -486,16 +486,16 @@ def business_rule_report(spark: SparkSession, base: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Score 0-100 with a grade; the four reports are written on the way."""
-    groups = raw_row_groups(spark, base)
+    feed = feed_scan(spark, base)
     enriched = enriched_table(spark, base)
-    missing = written_table(spark, base, "missing_values_report", lambda: dq.missing_values_report(groups))
-    written_table(spark, base, "duplicate_report", lambda: dq.duplicate_report(groups))
+    missing = written_table(spark, base, "missing_values_report", lambda: dq.missing_values_report(feed))
+    written_table(spark, base, "duplicate_report", lambda: dq.duplicate_report(feed))
     outliers = written_table(spark, base, "outlier_report_unrounded",
                              lambda: dq.outlier_report(enriched, unrounded=True))
     written_table(spark, base, "outlier_report",
                   lambda: outliers.withColumn("outlier_pct", F.round(F.col("outlier_pct"), 4)))
     rules = written_table(spark, base, "business_rule_report", lambda: dq.business_rule_report(enriched))
-    return dq.quality_score(dq.mean_missing_pct(groups), dq.duplicated_rows(groups), outliers, rules)
+    return dq.quality_score(dq.mean_missing_pct(feed), dq.duplicated_rows(feed), outliers, rules)
 
 
 # ---- statistics --------------------------------------------------------------------------

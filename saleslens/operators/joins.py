@@ -82,3 +82,26 @@ def attach_key_stats(lines: DataFrame, stats: DataFrame, keys: list[str],
     on = _null_safe_on(tagged, exploded, keys, stat_names) & (tagged["_salt"] == exploded["_stat_salt"])
     return tagged.join(exploded, on, how).drop(*stat_names, "_salt", "_stat_salt")
 
+
+
+# A set of marks has 2 ** 27 bits (16 MB), however many codes it marks.
+_MARK_BITS = 27
+
+
+def with_marked_code(rows: DataFrame, code: Column, marked: DataFrame) -> DataFrame:
+    """Rows whose 64-bit ``code`` is one of those in column ``code`` of ``marked``, without shuffling ``rows``.
+
+    The codes become a bit map of fixed size that every task gets, in at most 4,096
+    rows. Codes may share a bit, so a few other rows stay too: a filter before a
+    costly exact step, never instead of it.
+    """
+    def mark(column: Column) -> Column:
+        return column.bitwiseAND(F.lit((1 << _MARK_BITS) - 1))
+
+    part, place = F.shiftright(mark(code), 15).cast("int"), mark(code).bitwiseAND(F.lit(32767)).cast("int")
+    own = F.col("code")
+    bits = marked.groupBy(F.shiftright(mark(own), 15).cast("int").alias("_part")).agg(
+        F.bitmap_construct_agg(mark(own).bitwiseAND(F.lit(32767))).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(F.col("_place"), 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_place", place).join(F.broadcast(bits), part == F.col("_part"))
+                .where(F.getbit(byte, F.col("_place").bitwiseAND(F.lit(7))) == 1).select(*rows.columns))

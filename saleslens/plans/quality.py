@@ -8,15 +8,18 @@ distributed sort and limit, never by collecting a whole group.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslens.operators.customer import customer_key
+from saleslens.operators.joins import with_marked_code
 from saleslens.operators.ordering import column_quantiles
 from saleslens.functions.parsing import is_true_text
+from saleslens.session import materialize
 
 # Date and timestamp layouts tried when deciding whether a text column holds dates.
 DATE_LAYOUTS = ["yyyy-MM-dd", "MM-dd-yy", "MM-dd-yyyy", "MM/dd/yy", "MM/dd/yyyy", "dd-MM-yyyy",
@@ -54,31 +57,56 @@ def _reads_as_date(col: Column) -> Column:
             .otherwise(F.lit(False))
 
 
-def raw_row_groups(raw: DataFrame) -> DataFrame:
-    """Identical raw rows folded into one with their count ``_copies`` (nulls equal).
+@dataclass(frozen=True)
+class FeedScan:
+    """What the reports on the raw feed need of it."""
 
-    Every raw-feed report below reads this table, so the feed is scanned once.
-    """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fields: list[T.StructField]
+    totals: DataFrame  # one row: _rows and, per column, m_ (nulls), n_ (values) and bad_ (values that are no date)
+    keys: DataFrame  # per raw row its narrow columns: order, SKU, customer key
+    repeated: DataFrame  # whole rows that occur more than once, with their number _copies
 
 
-def _columns(groups: DataFrame) -> list[T.StructField]:
-    return [f for f in groups.schema.fields if f.name != "_copies"]
+def row_code(raw: DataFrame) -> Column:
+    """A 64-bit code of a whole row; which columns are null counts too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")) for c in raw.columns])
+    return F.xxhash64(nulls, *raw.columns)
 
 
-def missing_values_report(groups: DataFrame) -> DataFrame:
-    """Per column: type label, null count and percent, and a recommendation."""
-    w = F.col("_copies")
-    aggs = [F.sum(w).alias("_rows")]
-    for f in _columns(groups):
-        aggs.append(F.coalesce(F.sum(F.when(F.col(f.name).isNull(), w)), F.lit(0)).alias(f"m_{f.name}"))
+def scan_feed(raw: DataFrame, code: Column | None = None) -> FeedScan:
+    """Read the feed once: its counts are gathered while its narrow columns are written.
+
+    Rows with a ``code`` that no other row has are unique. Only the others are read
+    again and compared as whole rows (nulls equal), so equal codes of unlike rows do
+    no harm and the feed itself is never shuffled.
+    """
+    code = row_code(raw) if code is None else code
+    fields, spark = raw.schema.fields, raw.sparkSession
+    counts = {"_rows": F.count(F.lit(1))}
+    for f in fields:
+        c = F.col(f.name)
+        counts[f"m_{f.name}"] = F.count_if(c.isNull())
         if _type_label(f) is None:
-            c = F.col(f.name)
-            aggs.append(F.count(c).alias(f"n_{f.name}"))
-            aggs.append(F.count(F.when(c.isNotNull() & ~_reads_as_date(c), F.lit(1))).alias(f"bad_{f.name}"))
-    totals = groups.agg(*aggs)
+            counts |= {f"n_{f.name}": F.count(c), f"bad_{f.name}": F.count_if(c.isNotNull() & ~_reads_as_date(c))}
+    seen = Observation()
+    narrow = [c for c in ("order_id", "sku") if c in raw.columns]
+    if {"ship_city", "ship_state", "style", "b2b"} <= set(raw.columns):
+        narrow.append(customer_key(F.col("ship_city"), F.col("ship_state"), F.col("style"),
+                                   is_true_text(F.col("b2b"))).alias("customer_key"))
+    keys = materialize(raw.observe(seen, *[value.alias(name) for name, value in counts.items()])
+                          .select(code.alias("code"), *narrow), "feed-keys")
+    found = seen.get
+    totals = spark.createDataFrame([tuple(found[name] for name in counts)], ", ".join(f"`{name}` long" for name in counts))
+    several = keys.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = (with_marked_code(raw, code, several).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .where("_copies > 1"))
+    return FeedScan(fields, totals, keys, materialize(repeated, "repeated-rows"))
+
+
+def missing_values_report(feed: FeedScan) -> DataFrame:
+    """Per column: type label, null count and percent, and a recommendation."""
     rows = []
-    for f in _columns(groups):
+    for f in feed.fields:
         label = _type_label(f)
         if label is None:
             dtype = F.when((F.col(f"n_{f.name}") > 0) & (F.col(f"bad_{f.name}") == 0), F.lit("DateTime")) \
@@ -87,7 +115,7 @@ def missing_values_report(groups: DataFrame) -> DataFrame:
             dtype = F.lit(label)
         rows.append(F.struct(F.lit(f.name).alias("column_name"), dtype.alias("data_type"),
                              F.col(f"m_{f.name}").alias("missing_count")))
-    long = totals.select("_rows", F.explode(F.array(*rows)).alias("r")).select("_rows", "r.*")
+    long = feed.totals.select("_rows", F.explode(F.array(*rows)).alias("r")).select("_rows", "r.*")
     pct = F.round(F.lit(100.0) * F.col("missing_count") / F.col("_rows"), 4)
     rec = (F.when(F.col("missing_pct") == 0, F.lit("Keep"))
             .when(F.col("column_name").isin(CRITICAL_COLUMNS), F.lit("Investigate"))
@@ -101,12 +129,10 @@ def missing_values_report(groups: DataFrame) -> DataFrame:
                 .select("column_name", "data_type", "missing_count", "missing_pct", "recommendation"))
 
 
-def mean_missing_pct(groups: DataFrame) -> DataFrame:
+def mean_missing_pct(feed: FeedScan) -> DataFrame:
     """One row: mean over all columns of the unrounded percent of nulls."""
-    w = F.col("_copies")
-    names = [f.name for f in _columns(groups)]
-    parts = [F.coalesce(F.sum(F.when(F.col(c).isNull(), w)), F.lit(0)) / F.sum(w) for c in names]
-    return groups.agg((F.lit(100.0) * reduce(lambda a, b: a + b, parts) / F.lit(len(parts))).alias("m"))
+    parts = [F.col(f"m_{f.name}") / F.col("_rows") for f in feed.fields]
+    return feed.totals.select((F.lit(100.0) * reduce(lambda a, b: a + b, parts) / F.lit(len(parts))).alias("m"))
 
 
 def smallest_values(values: DataFrame, col: str, n: int = 5) -> Column:
@@ -122,17 +148,15 @@ def smallest_values(values: DataFrame, col: str, n: int = 5) -> Column:
     return ordered.select(F.array_join(F.transform(F.col("a"), lambda x: x["t"]), " | ")).scalar()
 
 
-def duplicate_report(groups: DataFrame) -> DataFrame:
+def duplicate_report(feed: FeedScan) -> DataFrame:
     """Repeated order ids, fully repeated rows, repeated SKUs and repeated customer keys."""
-    spark = groups.sparkSession
-    w = F.col("_copies")
-    rep_orders = (groups.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum(w).alias("_n"))
-                        .where(F.col("_n") > 1))
-    rep_rows = groups.where(w > 1).withColumnRenamed("_copies", "_n")
-    skus = groups.groupBy("sku").agg(F.sum(w).alias("_n")).where(F.col("_n") > 1)
-    keyed = groups.select(customer_key(F.col("ship_city"), F.col("ship_state"), F.col("style"),
-                                       is_true_text(F.col("b2b"))).alias("customer_key"), w)
-    custs = keyed.groupBy("customer_key").agg(F.sum(w).alias("_n")).where(F.col("_n") > 1)
+    spark = feed.keys.sparkSession
+
+    def repeated(key: str) -> DataFrame:
+        return feed.keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+
+    rep_orders, skus, custs = repeated("order_id").where("order_id IS NOT NULL"), repeated("sku"), repeated("customer_key")
+    rep_rows = feed.repeated.withColumnRenamed("_copies", "_n")
 
     # the four counts in one job each, then samples only where something repeats
     counts = {
@@ -152,10 +176,9 @@ def duplicate_report(groups: DataFrame) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def duplicated_rows(groups: DataFrame) -> DataFrame:
+def duplicated_rows(feed: FeedScan) -> DataFrame:
     """One row: raw rows that have at least one fully identical other row, and all rows."""
-    w = F.col("_copies")
-    return groups.agg(F.coalesce(F.sum(F.when(w > 1, w)), F.lit(0)).alias("d"), F.sum(w).alias("n"))
+    return feed.repeated.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("d"), feed.totals.select("_rows").scalar().alias("n"))
 
 
 def outlier_report(enriched: DataFrame, columns: list[str] | None = None, unrounded: bool = False) -> DataFrame:

@@ -124,6 +124,19 @@ def written_table(spark: SparkSession, base: str, name: str, build, version: str
     return spark.read.parquet(path)
 
 
+_KEPT: dict[tuple[str, str], object] = {}
+
+
+def kept_result(spark: SparkSession, base: str, name: str, build):
+    """What ``build()`` returns, made once per application and state of the input folder.
+
+    For results of several written tables and figures.
+    """
+    key = (spark.sparkContext.applicationId, f"{os.path.abspath(base)}::{input_version(spark, base)}::{name}")
+    if key not in _KEPT:
+        _KEPT[key] = build()
+    return _KEPT[key]
+
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back.

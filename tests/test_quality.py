@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from saleslens import jobs
 from saleslens.plans import quality as dq
@@ -48,7 +49,7 @@ def test_missing_column_skips_its_rule(spark):
 def test_missing_values_match_pandas(spark, data_root):
     base = os.path.join(data_root, "odd")
     raw = read_order_lines(spark, base)
-    out = dq.missing_values_report(dq.raw_row_groups(raw)).toPandas().set_index("column_name")
+    out = dq.missing_values_report(dq.scan_feed(raw)).toPandas().set_index("column_name")
     pdf = raw.toPandas()
     for c in pdf.columns:
         assert out.loc[c, "missing_count"] == pdf[c].isna().sum()
@@ -60,7 +61,7 @@ def test_missing_values_match_pandas(spark, data_root):
 
 def test_text_dates_are_labelled_datetime(spark):
     df = spark.createDataFrame([("2024-01-05", "x"), ("01-06-24", "y"), (None, None)], "d string, s string")
-    out = dq.missing_values_report(dq.raw_row_groups(df)).toPandas().set_index("column_name")
+    out = dq.missing_values_report(dq.scan_feed(df)).toPandas().set_index("column_name")
     assert out.loc["d", "data_type"] == "DateTime"
     assert out.loc["s", "data_type"] == "Categorical"
     assert out.loc["s", "recommendation"] == "Keep"
@@ -69,7 +70,7 @@ def test_text_dates_are_labelled_datetime(spark):
 def test_duplicate_report_matches_pandas(spark, data_root):
     base = os.path.join(data_root, "odd")
     raw = read_order_lines(spark, base)
-    out = dq.duplicate_report(dq.raw_row_groups(raw)).toPandas().set_index("duplicate_type")
+    out = dq.duplicate_report(dq.scan_feed(raw)).toPandas().set_index("duplicate_type")
     pdf = raw.toPandas()
     ids = pdf["order_id"].dropna()
     rep = ids[ids.duplicated(keep=False)]
@@ -83,6 +84,22 @@ def test_duplicate_report_matches_pandas(spark, data_root):
     assert out.loc["Duplicate SKUs", "count"] == (skus > 1).sum()
 
 
+@pytest.mark.parametrize("code", [None, "row_index % 3", "1"])
+def test_repeated_rows_are_compared_whole(spark, data_root, code):
+    """Codes that unlike rows share change nothing."""
+    raw = read_order_lines(spark, os.path.join(data_root, "odd"))
+    scan = dq.scan_feed(raw, code and F.expr(code).cast("long"))
+    expected = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    assert sorted(map(str, scan.repeated.collect())) == sorted(map(str, expected.collect())) != []
+    assert set(scan.keys.columns) == {"code", "order_id", "sku", "customer_key"}
+
+
+def test_swapped_nulls_are_no_copies(spark):
+    rows = [("a", None), (None, "a"), ("b", None), ("b", None), (None, None)]
+    scan = dq.scan_feed(spark.createDataFrame(rows, "x string, y string"))
+    assert [tuple(r) for r in scan.repeated.collect()] == [("b", None, 2)]
+
+
 def test_outlier_report_matches_pandas(spark, sf001):
     enriched = jobs.enriched_table(spark, sf001)
     out = dq.outlier_report(enriched).toPandas().set_index(["column_name", "method"])
