@@ -24,13 +24,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def drawn(rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
-    """About ``expected_rows`` rows drawn by the hash of ``key``, all of a smaller table.
+def drawn(rows: DataFrame, key: str, expected_rows: int, *more: str) -> DataFrame:
+    """About ``expected_rows`` rows drawn by the hash of ``key`` and ``more`` columns, all of a smaller table.
 
     For fitting models: what is drawn does not depend on how the table is stored.
     """
     share = expected_rows / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key, *more, F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
 
 def spare_name(df: DataFrame, name: str) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.llm.corpus import drawn, read_corpus
+from saleslens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -35,6 +36,8 @@ ADDRESS = re.compile(r"[^\s@,;<>]*"), re.compile(r"@[^\s@,;<>]+")
 NUMBER = re.compile(r"\+?\(?[0-9][0-9().\x20-]{4,}[0-9]")
 # Documents that training reads at most (in expectation: they are drawn by hash).
 TRAINING_DOCUMENTS = 20_000
+# Different kinds of mentions in them that it learns from at most, likewise.
+TRAINING_MENTIONS = 500_000
 SURE = 0.97
 _OTHER = len(KINDS)
 _SEEN_BY_PATTERN = 6.0
@@ -216,9 +219,11 @@ def train(docs: DataFrame, expected_documents: int = TRAINING_DOCUMENTS) -> Ment
                     rows += [(name, str(found[i].label), found[j].label) for i, j in pairs]
             yield pd.DataFrame(rows, columns=["part", "value", "label"])
 
-    sample = drawn(docs.where("text is not null"), "doc_id", expected_documents).select("text")
-    seen = (sample.where(F.col("text").rlike("[0-9@]")).mapInPandas(collect, "part string, value string, label int")
-                  .groupBy("part", "value", "label").count().collect())
+    sample = drawn(docs.where("text is not null"), "doc_id", expected_documents, "text").select("text")
+    counted = materialize(sample.where(F.col("text").rlike("[0-9@]")).mapInPandas(collect, "part string, value string, label int")
+                                .groupBy("part", "value", "label").count(), "mentions")
+    is_mention = F.col("part") == "mention"
+    seen = [*counted.where(~is_mention).collect(), *drawn(counted.where(is_mention), "value", TRAINING_MENTIONS).collect()]
     pairs = {"chain": np.zeros((_OTHER + 1, _OTHER + 1)), "skip": np.zeros((_OTHER + 1, _OTHER + 1))}
     known: Counter[str] = Counter()
     for row in seen:
