@@ -83,11 +83,12 @@ def train(docs: DataFrame, labels: DataFrame, names: tuple[str, ...] = LABELS,
           expected_documents: int = TRAINING_DOCUMENTS) -> ToxicityChain:
     """Fit the chain on a drawn sample of the labelled documents.
 
-    Rows without an id, a text or one of the labels teach nothing. Without any
-    labelled document every probability is one half.
+    Rows without an id, a text or one of the labels teach nothing, nor do documents
+    whose labels disagree. Without any labelled document every probability is one half.
     """
-    known = labels.dropna(subset=["doc_id", *names]).select("doc_id", *[F.col(n).cast("double").alias(f"_{n}") for n in names])
-    sample = materialize(drawn(known.dropDuplicates(["doc_id"]), "doc_id", expected_documents), "label-sample")
+    given = labels.dropna(subset=["doc_id", *names]).select("doc_id", F.struct(*[F.col(n).cast("double").alias(f"_{n}") for n in names]).alias("own"))
+    known = given.groupBy("doc_id").agg(F.min("own").alias("own"), F.max("own").alias("other")).where("own = other").select("doc_id", "own.*")
+    sample = materialize(drawn(known, "doc_id", expected_documents), "label-sample")
 
     def extract(batches):
         for batch in batches:

@@ -32,3 +32,13 @@ def test_odd_tables(spark):
     assert found[0, 1] > 0.5 > found[1, 1] and found.shape == (4, 2)
     for no_docs, no_labels in ((docs.limit(0), labels), (docs, labels.limit(0))):
         assert (train(no_docs, no_labels).probabilities(["dreadful"]) == 0.5).all()
+
+
+def test_clashing_labels_teach_nothing(spark):
+    docs = documents(spark, [(i, prose(i, 20) + (" dreadful" if i % 2 else " lovely"), None) for i in range(40)])
+    plain = [(i, 1 - i % 2, i % 2) for i in range(30)]
+    clashing = [(i, *labels) for i in range(30, 40) for labels in ((1, 0), (0, 1))]
+    schema, text = "doc_id long, quality int, toxic int", ["dreadful day", "lovely day"]
+    expected = train(docs, spark.createDataFrame(plain, schema)).probabilities(text)
+    for labels in (plain + clashing, clashing[::-1] + plain[::-1]):
+        assert abs(train(docs, spark.createDataFrame(labels, schema)).probabilities(text) - expected).max() < 1e-9
