@@ -45,6 +45,14 @@ def segment(freq: Column, rules: Rules = DEFAULT_RULES) -> Column:
              .otherwise(F.lit("At_Risk")))
 
 
+def lifetime_value(revenue: Column, segment_name: Column) -> Column:
+    """Revenue of a customer times the multiplier of the segment, to cents."""
+    multiplier = F.lit(None).cast("decimal(4,2)")
+    for name, m in reversed(list(config.SEGMENT_MULTIPLIER.items())):
+        multiplier = F.when(segment_name == name, dec(m, 2)).otherwise(multiplier)
+    return F.round(revenue * multiplier, 2)
+
+
 def customer_stats(keyed: DataFrame) -> DataFrame:
     """Lines and amount per customer key (partial sums before the shuffle).
 
@@ -73,10 +81,6 @@ def add_customer(lines: DataFrame, max_freq: int, max_amount, rules: Rules = DEF
     loyalty = F.round(clip(F.lit(40.0) * flag + F.lit(30.0) * freq / F.lit(float(max_freq or 1))
                            + F.lit(20.0) * F.col("amount").cast("double") / F.lit(top_amount)
                            + F.lit(10.0) * promo, 0.0, 100.0), 1)
-    seg = F.col("customer_segment")
-    multiplier = F.lit(None).cast("decimal(4,2)")
-    for name, m in reversed(list(config.SEGMENT_MULTIPLIER.items())):
-        multiplier = F.when(seg == name, dec(m, 2)).otherwise(multiplier)
     channel = (F.when(F.col("is_b2b"), F.lit("Enterprise_Sales"))
                 .when(F.coalesce(F.col("promotion_ids").contains("PLCC"), F.lit(False)),
                       F.lit("Credit_Card_Offer"))
@@ -92,7 +96,7 @@ def add_customer(lines: DataFrame, max_freq: int, max_amount, rules: Rules = DEF
                  .withColumns({
                      "loyalty_score": loyalty,
                      "acquisition_channel": channel,
-                     "estimated_clv": F.round(F.col("_cust_amount") * multiplier, 2),
+                     "estimated_clv": lifetime_value(F.col("_cust_amount"), F.col("customer_segment")),
                      "estimated_cac": cac,
                  })
                  .drop("_cust_freq", "_cust_amount", "_max_amount", "_best_cm"))

@@ -1,9 +1,9 @@
 """Keep the current-lines table up to date from the order-line feed read as a stream.
 
 Each micro-batch is reduced to the newest version per ``row_index`` and stored in a
-folder of its own; nothing stored earlier is rewritten. Readers take the newest
-version of every line over all batches, so lines arriving months late are applied
-and each line counts once. A batch replayed after a stop replaces its own folder. The
+folder of its own, and every fifty batches are folded into a new base. Readers take the
+newest version of every line over the base and later batches, so lines arriving months
+late are applied and each line counts once. A batch replayed after a stop replaces its own folder. The
 stream's checkpoint folder records which input files were done, so a restart resumes
 without loss or double apply. Daily sales totals are sums over the same current lines.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saleslens.sources.current_lines import CURRENT_LINE_COLUMNS, type_lines
 from saleslens.sources.tables import ORDER_LINES_SCHEMA
+from saleslens.streaming.store import FOLD_EVERY, fold_before, stored_parts, write_batch
 
 STREAM_COLUMNS = ["row_index", "order_id", "sale_date", "status", "qty", "amount", "courier_status",
                   "return_reason", "ingested_at"]
@@ -37,14 +38,14 @@ def newest_per_line(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v")
 
 
-def append_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+def append_batch(batch: DataFrame, table_path: str, batch_id: int, fold_every: int = FOLD_EVERY) -> None:
     """Store the newest version of each line of one micro-batch in a folder of its own.
 
     Nothing stored earlier is touched, so the work follows the size of the batch. A
     batch that is run again after a stop replaces its own folder, whole or not.
     """
-    rows = newest_per_line(type_lines(batch)).select(*CURRENT_LINE_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+    fold_before(batch.sparkSession, table_path, batch_id, newest_per_line, fold_every)
+    write_batch(newest_per_line(type_lines(batch)).select(*CURRENT_LINE_COLUMNS), table_path, batch_id)
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
@@ -71,8 +72,20 @@ def run_current_lines_stream(spark: SparkSession, source: DataFrame, table_path:
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of every line over all batches."""
-    return newest_per_line(spark.read.parquet(table_path)).select(*CURRENT_LINE_COLUMNS)
+    """The newest version of every line.
+
+    Base lines that no later batch touches are current as they are; only the others
+    are shuffled to be compared with the versions that came later.
+    """
+    base, later = stored_parts(spark, table_path)
+    if later is None:
+        return base.select(*CURRENT_LINE_COLUMNS)
+    if base is None:
+        return newest_per_line(later).select(*CURRENT_LINE_COLUMNS)
+    changed = later.select(F.col("row_index").alias("_changed")).distinct()
+    same_line = base["row_index"].eqNullSafe(changed["_changed"])
+    compared = newest_per_line(base.join(changed, same_line, "left_semi").unionByName(later))
+    return base.join(changed, same_line, "left_anti").unionByName(compared).select(*CURRENT_LINE_COLUMNS)
 
 
 # ---- the final tables as plain SQL over the view ``current_lines`` (used to check the streams) ----

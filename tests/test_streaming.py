@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens import jobs
+from saleslens.plans.sql import over_enriched
 from saleslens.streaming import current_lines as sl
+from saleslens.streaming import customers as sc
 from saleslens.streaming import questions as sq
-from tests.helpers import mismatches
+from tests.helpers import duck_frame, mismatches
 
 
 def _deliver(table, folder, start, stop, chunks, name):
@@ -100,3 +102,49 @@ def test_question_stream_matches_batch(spark, data_root):
     batch = sq.intent_counts(jobs.read_copilot_log(spark, os.path.join(data_root, "sf0.01"))).toPandas()
     assert mismatches(streamed, batch, ["day", "intent", "status"]) == {}
     assert streamed["questions"].sum() == log.num_rows
+
+
+def test_folded_table_reads_the_base_and_later_batches(spark, data_root, feed):
+    work = tempfile.mkdtemp(prefix="fold-test-")
+    table, n = os.path.join(work, "table"), 7
+    _deliver(feed, work, 0, n, n, "order_lines")
+    for i in range(n):
+        batch = spark.read.schema(sl.ORDER_LINES_SCHEMA).parquet(os.path.join(work, f"order_lines-{i:03d}.parquet"))
+        sl.append_batch(batch, table, i, fold_every=3)
+    current = sl.read_current_table(spark, table)
+    read = {os.path.basename(os.path.dirname(f)) for f in current.inputFiles()}
+    assert read == {"base=6", "batch=6"}
+    expected = jobs.load_current_lines(spark, os.path.join(data_root, "odd")).toPandas()
+    assert mismatches(current.toPandas(), expected, "row_index") == {}
+    os.remove(os.path.join(table, "base=6", "_SUCCESS"))    # as if the job had stopped while folding
+    assert mismatches(sl.read_current_table(spark, table).toPandas(), expected, "row_index") == {}
+
+
+def test_customer_profiles_follow_corrections(spark, data_root, feed):
+    work = tempfile.mkdtemp(prefix="profiles-test-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    state, checkpoint = os.path.join(work, "state"), os.path.join(work, "checkpoint")
+
+    def run():
+        sc.run_profile_stream(sl.feed_stream(spark, src, files_per_batch=1), state, checkpoint, fold_every=2).awaitTermination()
+
+    _deliver(feed, src, 0, 3, 5, "order_lines")
+    run()
+    _deliver(feed, src, 3, 5, 5, "order_lines")
+    run()
+    last = spark.read.schema(sl.ORDER_LINES_SCHEMA).parquet(os.path.join(src, "order_lines-004.parquet"))
+    sc.apply_batch(last, state, 4, fold_every=2)    # the last batch once more
+    sc.apply_batch(last, state, 5, fold_every=2)    # its rows delivered again
+    expected = duck_frame(os.path.join(data_root, "odd"), over_enriched(sc.CUSTOMER_PROFILES_SQL))
+    assert mismatches(sc.read_profiles(spark, state).toPandas(), expected, "customer_id") == {}
+
+
+def test_line_that_moves_to_another_customer(spark, data_root, tmp_path):
+    line = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_lines.parquet")).where("order_date = '01-05-24'").limit(1)
+    moved = line.withColumn("ship_city", F.lit("ELSEWHERE")).withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    sc.apply_batch(line, str(tmp_path), 0)
+    before = sc.read_profiles(spark, str(tmp_path)).collect()
+    sc.apply_batch(moved, str(tmp_path), 1)
+    after = sc.read_profiles(spark, str(tmp_path)).collect()
+    assert [r.lines for r in before + after] == [1, 1] and before[0].customer_id != after[0].customer_id
