@@ -17,6 +17,7 @@ from saleslens.operators import enrich as enrich_ops
 from saleslens.operators.customer import with_customer_key
 from saleslens.operators import inventory as inventory_ops
 from saleslens.plans import approximate as approx_plans
+from saleslens.plans import baskets as basket_plans
 from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
 from saleslens.plans import feed as feed_plans
@@ -29,10 +30,13 @@ from saleslens.plans import quality as dq
 from saleslens.plans import profit as profit_plans
 from saleslens.plans import reports as report_plans
 from saleslens.plans import returns as ret_plans
+from saleslens.plans import scenarios as scenario_plans
 from saleslens.plans import stats as stat_plans
+from saleslens.plans import stock as stock_plans
 from saleslens.plans import warehouse as wh
 from saleslens.session import ensure_settings, input_version, kept_result, table_path, written_table
 from saleslens.streaming import current_lines as stream_lines
+from saleslens.streaming import customers as stream_customers
 from saleslens.streaming import questions as stream_questions
 from saleslens.sources import current_lines as cl
 from saleslens.sources.tables import read_category_rates, read_copilot_log, read_order_lines, read_state_tiers
@@ -564,6 +568,30 @@ def query_result_shaping(spark: SparkSession, base: str) -> DataFrame:
     return report_plans.shape_for_display(copilot_plans.daily_question_counts(read_copilot_log(spark, base)))
 
 
+# ---- planning: scenarios, promotions, bundles and stock ------------------------------------
+
+def profit_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per category under changed prices, fees and fulfilment."""
+    version = input_version(spark, base)
+    return scenario_plans.profit_scenarios(enriched_table(spark, base, version), current_lines_table(spark, base, version),
+                                           read_category_rates(spark, base), read_state_tiers(spark, base))
+
+
+def promotion_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, cost and return of every single promotion."""
+    return mkt_plans.promotion_attribution(enriched_table(spark, base))
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products found in the same orders."""
+    return basket_plans.bought_together(current_lines_table(spark, base))
+
+
+def stock_with_reorders(spark: SparkSession, base: str) -> DataFrame:
+    """Each SKU's stock simulated day by day under the reorder rules."""
+    return stock_plans.stock_with_reorders(current_lines_table(spark, base))
+
+
 # ---- approximate dashboards and feed health ----------------------------------------------
 
 def approx_customers_by_state(spark: SparkSession, base: str) -> DataFrame:
@@ -582,6 +610,11 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     return feed_plans.late_arrival_report(read_order_lines(spark, base))
 
 
+def restated_monthly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """How each month's sales looked at the end of every later month."""
+    return feed_plans.restated_monthly_sales(read_order_lines(spark, base))
+
+
 def quarantine_feed_lines(spark: SparkSession, base: str) -> DataFrame:
     """One row per failed check; quarantined and clean lines are written as tables of their own."""
     def checked():
@@ -618,6 +651,13 @@ def daily_sales_stream(spark: SparkSession, base: str) -> DataFrame:
     return stream_lines.daily_totals(stream_lines.read_current_table(spark, table))
 
 
+def live_customer_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Run the stream that keeps customer profiles until caught up; return the profiles."""
+    state, checkpoint = _stream_paths(spark, base, "live_customer_profiles")
+    stream_customers.run_profile_stream(stream_lines.feed_stream(spark, base), state, checkpoint).awaitTermination()
+    return stream_customers.read_profiles(spark, state)
+
+
 def copilot_intent_stream(spark: SparkSession, base: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, base, "copilot_intent_stream")
     query = stream_questions.run_intent_stream(stream_questions.log_stream(spark, base), table, checkpoint)

@@ -1,5 +1,5 @@
-"""Feed health: how late rows arrive, how many are re-deliveries or corrections, and which
-lines have an unusable date or amount."""
+"""Feed health: how late rows arrive, how many are re-deliveries or corrections, which
+lines have an unusable date or amount, and how months were restated by late rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.parsing import amount_is_readable, sale_date
+from saleslens.session import materialize
+from saleslens.sources.current_lines import partitions_for, type_lines
 
 
 def failed_checks(order_date: Column, amount: Column) -> Column:
@@ -55,7 +57,43 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     return counted.groupBy("week_start", "band", "kind").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
-# The same report as plain SQL over ``order_lines`` (used to check the plan).
+def restated_monthly_sales(raw: DataFrame) -> DataFrame:
+    """Sales of each month as they were known at the end of every calendar month of arrivals.
+
+    A line's last version of an arrival month holds until a later month brings another. So
+    each version is added in its month and taken back in that of the next one, and what was
+    known is the running sum of these changes: the feed is shuffled once, whatever the number of months.
+    """
+    arrived = F.trunc("ingested_at", "month")
+    typed = type_lines(raw).select("row_index", "ingested_at", arrived.alias("known"), F.trunc("sale_date", "month").alias("sale"),
+                                   "status", "amount")
+    last = F.row_number().over(Window.partitionBy("row_index", "known").orderBy(F.col("ingested_at").desc()))
+    versions = (typed.repartition(partitions_for(typed), "row_index").withColumn("_v", last).where("_v = 1")
+                .withColumn("_next", F.lead("known").over(Window.partitionBy("row_index").orderBy("known"))))
+    lost = F.coalesce(F.col("status").startswith("Cancelled") | F.col("status").contains("Return"), F.lit(False))
+    steps = F.array(F.struct(F.col("known").alias("known"), F.lit(1).alias("sign")),
+                    F.struct(F.col("_next").alias("known"), F.lit(-1).alias("sign")))
+    changes = versions.select("sale", "amount", lost.alias("lost"), F.explode(steps).alias("s")).where("s.known IS NOT NULL")
+    sign = F.col("s.sign")
+    per_month = materialize(changes.groupBy("sale", F.col("s.known").alias("known")).agg(
+        F.sum(sign).alias("lines"), F.sum(sign * F.col("amount")).alias("revenue"),
+        F.sum(F.when(F.col("lost"), F.lit(0)).otherwise(sign * F.col("amount"))).alias("kept")), "restatements")
+    # from here on there is at most one row per pair of months
+    end = per_month.agg(F.max("known")).scalar()
+    months = (per_month.where("sale IS NOT NULL").groupBy("sale").agg(F.min("known").alias("_from"))
+              .select("sale", F.explode(F.sequence("_from", end, F.expr("INTERVAL 1 MONTH"))).alias("known")))
+    by_month = Window.partitionBy("sale").orderBy("known")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = months.join(per_month, ["sale", "known"], "left").select("sale", "known", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias(c)
+        for c, kind in (("lines", "bigint"), ("revenue", "decimal(22,2)"), ("kept", "decimal(22,2)"))])
+    before = F.coalesce(F.lag("kept").over(by_month), F.lit(0))
+    return known.withColumn("change", (F.col("kept") - before).cast("decimal(22,2)")).where("lines > 0").select(
+        F.date_format("known", "yyyy-MM").alias("known_at"), F.date_format("sale", "yyyy-MM").alias("sale_month"),
+        "lines", "revenue", F.col("kept").alias("kept_revenue"), "change")
+
+
+# The same reports as plain SQL over ``order_lines`` (used to check the plans).
 LATE_ARRIVAL_REPORT_SQL = """
 WITH g AS (SELECT COLUMNS(*), count(*) AS copies FROM order_lines GROUP BY ALL),
 v AS (SELECT *, min(ingested_at) OVER (PARTITION BY row_index) AS first_at,

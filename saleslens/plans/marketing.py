@@ -37,6 +37,24 @@ def channel_marketing(enriched: DataFrame) -> DataFrame:
             .withColumn("profit_per_order", F.col("net_profit") / F.col("orders")))
 
 
+def promotion_attribution(enriched: DataFrame) -> DataFrame:
+    """What each promotion brings in and costs; a line with several promotions is shared equally among them.
+
+    Lines without a promotion, organic ones included, keep their figures whole in the row without a name.
+    """
+    names = F.array_distinct(F.filter(F.transform(F.split("promotion_ids", ","), lambda p: F.upper(F.trim(p))), lambda p: p != ""))
+    carried = F.when(F.coalesce(F.col("campaign_type") != "Organic", F.lit(True)), names)
+    figures = {"revenue": "amount", "attributed_revenue": "attributed_revenue", "campaign_cost": "campaign_cost",
+               "net_profit": "net_profit"}
+    shares = (enriched.withColumn("_names", carried)
+              .select(F.explode_outer("_names").alias("promotion"), F.greatest(F.size("_names"), F.lit(1)).alias("_n"),
+                      *[F.col(column).cast("double").alias(name) for name, column in figures.items()]))
+    return (shares.groupBy("promotion")
+            .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(name) / F.col("_n")).alias(name) for name in figures])
+            .withColumn("roi", F.when(F.col("campaign_cost") == 0, F.lit(1.0))
+                        .otherwise(F.col("attributed_revenue") / F.nullif("campaign_cost", F.lit(0.0)))))
+
+
 def marketing_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
     camp = small_table(campaign_performance(enriched))
     order = (F.col("avg_roi").desc(), F.col("campaign_name").asc())
@@ -62,6 +80,18 @@ def marketing_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
 
 # ---- the same reports as plain SQL over the view ``enriched`` (used to check the plans) ----
 
+PROMOTION_ATTRIBUTION_SQL = """
+WITH p AS (SELECT *, CASE WHEN campaign_type = 'Organic' THEN [] ELSE coalesce(list_distinct(list_filter(
+               list_transform(string_split(promotion_ids, ','), lambda x: upper(trim(x))), lambda x: x <> '')), []) END AS names FROM enriched),
+s AS (SELECT unnest(CASE WHEN len(names) = 0 THEN [NULL] ELSE names END) AS promotion, greatest(len(names), 1) AS n,
+             amount, attributed_revenue, campaign_cost, net_profit FROM p)
+SELECT promotion, count(*) AS lines, sum(amount::DOUBLE / n) AS revenue, sum(attributed_revenue::DOUBLE / n) AS attributed_revenue,
+       sum(campaign_cost::DOUBLE / n) AS campaign_cost, sum(net_profit::DOUBLE / n) AS net_profit,
+       CASE WHEN sum(campaign_cost::DOUBLE / n) = 0 THEN 1.0
+            ELSE sum(attributed_revenue::DOUBLE / n) / sum(campaign_cost::DOUBLE / n) END AS roi
+FROM s GROUP BY promotion
+"""
+
 CAMPAIGN_PERFORMANCE_SQL = """
 WITH per AS (
   SELECT campaign_name, sum(amount)::DOUBLE AS revenue, sum(net_profit::DECIMAL(18,2))::DOUBLE AS net_profit,

@@ -157,7 +157,9 @@ def statements() -> dict[str, str]:
     from saleslens.plans import feed, quality
     from saleslens.plans import stats as stat_plans
     from saleslens.plans import warehouse
+    from saleslens.plans import baskets
     from saleslens.streaming import current_lines as stream_lines
+    from saleslens.streaming import customers as stream_customers
     out = {
         "kpi_tiles": over_enriched(reports.KPI_TILES_SQL),
         "monthly_revenue_first12": over_enriched(reports.MONTHLY_REVENUE_FIRST12_SQL),
@@ -243,6 +245,9 @@ def statements() -> dict[str, str]:
         "return_cost_by_category": over_enriched(returns.RETURN_COST_BY_CATEGORY_SQL),
         "order_status_funnel": over_enriched(returns.ORDER_STATUS_FUNNEL_SQL),
         "top_returned_products": over_enriched(returns.TOP_RETURNED_PRODUCTS_SQL),
+        "promotion_attribution": over_enriched(marketing.PROMOTION_ATTRIBUTION_SQL),
+        "bought_together": over_current(baskets.BOUGHT_TOGETHER_SQL),
+        "live_customer_profiles": over_enriched(stream_customers.CUSTOMER_PROFILES_SQL),
     }
     for step, cols in enrich_ops.STEP_COLUMNS.items():
         out[f"enrich_{step}"] = _enriched_columns(cols)
@@ -282,6 +287,7 @@ KEYS = {
     "duplicate_report": ["duplicate_type"], "business_rule_report": ["rule_no"],
     "missing_values_report": ["column_name"], "late_arrival_report": ["week_start", "band", "kind"],
     "quarantine_feed_lines": ["row_index", "failed_check"], "customer_retention": ["cohort_week", "weeks_since"],
+    "promotion_attribution": ["promotion"], "bought_together": ["sku_a", "sku_b"], "live_customer_profiles": ["customer_id"],
     "reorder_alerts": ["sku"], "long_result_excerpt": ["position"],
     "kpi_drill_through": ["level", "month", "warehouse_zone", "category", "customer_segment"],
     "executive_reports": ["report", "measure", "item"],
