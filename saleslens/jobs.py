@@ -20,6 +20,7 @@ from saleslens.plans import approximate as approx_plans
 from saleslens.plans import baskets as basket_plans
 from saleslens.plans import copilot as copilot_plans
 from saleslens.plans import customers as cust_plans
+from saleslens.plans import demand as demand_plans
 from saleslens.plans import feed as feed_plans
 from saleslens.plans import inventory as inv_plans
 from saleslens.plans import management as management_plans
@@ -587,6 +588,11 @@ def bought_together(spark: SparkSession, base: str) -> DataFrame:
     return basket_plans.bought_together(current_lines_table(spark, base))
 
 
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Units that every SKU, category and the shop will sell in the next four weeks."""
+    return demand_plans.demand_forecast(current_lines_table(spark, base))
+
+
 def stock_with_reorders(spark: SparkSession, base: str) -> DataFrame:
     """Each SKU's stock simulated day by day under the reorder rules."""
     return stock_plans.stock_with_reorders(current_lines_table(spark, base))

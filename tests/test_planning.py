@@ -88,3 +88,32 @@ def test_restated_months_match_the_feed_cut_at_each_month_end(spark, data_root,
         expected += [(f"{month:%Y-%m}", sale, n, revenue, kept, kept - before.get(sale, 0)) for sale, n, revenue, kept in rows]
         before = {row[0]: row[3] for row in rows}
     assert sorted(found.itertuples(index=False, name=None)) == sorted(expected)
+
+
+def test_demand_forecast_adds_up_and_is_as_good_as_the_average(spark, sf001):
+    found = jobs.demand_forecast(spark, sf001).toPandas()
+    assert (found.groupby(["category", "sku"], dropna=False)["week"].apply(sorted).map(tuple) == tuple(range(-3, 5))).all()
+    assert ((found["low"] <= found["forecast"]) & (found["forecast"] <= found["high"])).all()
+    skus, shop = found[found["sku"].notna()], found[found["category"].isna()].set_index("week")
+    categories = found[found["sku"].isna() & found["category"].notna()].set_index(["category", "week"])
+    assert np.allclose(skus.groupby(["category", "week"])["forecast"].sum().sort_index(), categories["forecast"].sort_index())
+    assert np.allclose(categories.groupby("week")["forecast"].sum(), shop["forecast"].sort_index())
+    lines = jobs.current_lines_table(spark, sf001).toPandas()
+    status = lines["status"].fillna("")
+    sold = lines[~status.str.startswith("Cancelled") & ~status.str.contains("Return", regex=False) & lines["sale_date"].notna()]
+    start = shop["week_start"][-3]
+    assert max(sold["sale_date"]) - start == datetime.timedelta(days=27)
+    assert shop["actual"][[-3, -2, -1, 0]].sum() == sold.loc[sold["sale_date"] >= start, "qty"].sum()
+    before = sold[sold["sale_date"] < start]
+    weeks = ((start - min(before["sale_date"])).days) / 7
+    average = (before.groupby(["category", "sku"])["qty"].sum() / weeks).rename("average").reset_index()
+    tested = skus[skus["week"] <= 0].merge(average, on=["category", "sku"], how="left").fillna({"average": 0.0})
+    ours, plain = ((tested["actual"] - tested[c]).abs().sum() for c in ("forecast", "average"))
+    assert ours <= 1.1 * plain
+
+
+def test_demand_forecast_without_history(spark, sf0001):
+    lines = jobs.current_lines_table(spark, sf0001)
+    assert jobs.demand_plans.demand_forecast(lines.limit(0)).count() == 0
+    one = jobs.demand_plans.demand_forecast(lines.where("status LIKE 'Shipped' AND sale_date IS NOT NULL").limit(1)).collect()
+    assert len(one) == 24 and all(r.forecast == 0 for r in one)
