@@ -34,6 +34,7 @@ from saleslens.plans import returns as ret_plans
 from saleslens.plans import scenarios as scenario_plans
 from saleslens.plans import stats as stat_plans
 from saleslens.plans import stock as stock_plans
+from saleslens.plans import summary as summary_plans
 from saleslens.plans import warehouse as wh
 from saleslens.session import ensure_settings, input_version, kept_result, table_path, written_table
 from saleslens.streaming import current_lines as stream_lines
@@ -58,6 +59,20 @@ def enriched_table(spark: SparkSession, base: str, version: str | None = None) -
     return enrich_ops.check_enriched(written_table(spark, base, "enriched_lines", build, version))
 
 
+def line_summary_table(spark: SparkSession, base: str) -> DataFrame:
+    """Sums per month and reporting dimension, written once: the additive reports read these, not the lines."""
+    version = input_version(spark, base)
+    return written_table(spark, base, "line_summary",
+                         lambda: summary_plans.summarize_lines(enriched_table(spark, base, version)), version)
+
+
+def product_totals_table(spark: SparkSession, base: str) -> DataFrame:
+    """Totals per (SKU, category), written once."""
+    version = input_version(spark, base)
+    return written_table(spark, base, "product_totals",
+                         lambda: prod_plans.product_totals(enriched_table(spark, base, version)), version)
+
+
 def load_current_lines(spark: SparkSession, base: str) -> DataFrame:
     return cl.published_current_lines(current_lines_table(spark, base))
 
@@ -133,101 +148,83 @@ def running_stock(spark: SparkSession, base: str) -> DataFrame:
 # ---- profit reports over the enriched lines ------------------------------------------------------
 
 def pnl_decomposition(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.pnl_decomposition(e)
+    return profit_plans.pnl_decomposition(line_summary_table(spark, base))
 
 def pnl_bridge(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.pnl_bridge(profit_plans.pnl_decomposition(e))
+    return profit_plans.pnl_bridge(pnl_decomposition(spark, base))
 
 def leakage_by_driver(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.leakage_by_driver(e)
+    return profit_plans.leakage_by_driver(line_summary_table(spark, base))
 
 def category_profit(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.category_profit(e)
+    return profit_plans.category_profit(line_summary_table(spark, base))
 
 def category_pareto(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.category_pareto(profit_plans.category_profit(e))
+    return profit_plans.category_pareto(category_profit(spark, base))
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.monthly_trend(e)
+    return profit_plans.monthly_trend(line_summary_table(spark, base))
 
 def top_loss_skus(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return profit_plans.top_loss_skus(e)
 
 def profit_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return profit_plans.profit_insights(spark, e)
+    return profit_plans.profit_insights(spark, line_summary_table(spark, base))
 
 # ---- customer reports over the enriched lines ----------------------------------------------------
 
 def segment_profitability(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return cust_plans.segment_profitability(e)
+    return cust_plans.segment_profitability(line_summary_table(spark, base))
 
 def channel_profitability(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return cust_plans.channel_profitability(e)
+    return cust_plans.channel_profitability(line_summary_table(spark, base))
 
 def repeat_vs_new(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return cust_plans.repeat_vs_new(e)
+    return cust_plans.repeat_vs_new(line_summary_table(spark, base))
 
 def clv_box_by_segment(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return cust_plans.clv_box_by_segment(e)
 
 def month_segment_orders(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return cust_plans.month_segment_orders(e)
+    return cust_plans.month_segment_orders(line_summary_table(spark, base))
 
 def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     return cust_plans.customer_retention(with_customer_key(current_lines_table(spark, base)))
 
 def customer_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return cust_plans.customer_insights(spark, e)
+    return cust_plans.customer_insights(spark, line_summary_table(spark, base))
 
 # ---- product reports over the enriched lines -----------------------------------------------------
 
 def category_performance(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.category_performance(e)
+    return prod_plans.category_performance(line_summary_table(spark, base))
 
 def abc_summary(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
     return prod_plans.abc_summary(e)
 
 def velocity_summary(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.velocity_summary(e)
+    return prod_plans.velocity_summary(line_summary_table(spark, base))
 
 def product_ranking(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.product_ranking(e)
+    return prod_plans.product_ranking(product_totals_table(spark, base))
 
 def top_bottom_products(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.top_bottom_products(prod_plans.product_ranking(e))
+    return prod_plans.top_bottom_products(product_totals_table(spark, base))
 
 def return_vs_contribution(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.return_vs_contribution(e)
+    return prod_plans.return_vs_contribution(line_summary_table(spark, base))
 
 def product_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return prod_plans.product_insights(spark, e)
+    return prod_plans.product_insights(spark, enriched_table(spark, base), product_totals_table(spark, base),
+                                       line_summary_table(spark, base))
 
 # ---- inventory reports over the enriched lines ---------------------------------------------------
 
 def warehouse_performance(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return inv_plans.warehouse_performance(e)
+    return inv_plans.warehouse_performance(line_summary_table(spark, base))
 
 def dead_stock_by_category(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
@@ -238,43 +235,35 @@ def inventory_age_histogram(spark: SparkSession, base: str) -> DataFrame:
     return inv_plans.inventory_age_histogram(e)
 
 def stockout_risk_by_category(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return inv_plans.stockout_risk_by_category(e)
+    return inv_plans.stockout_risk_by_category(line_summary_table(spark, base))
 
 def reorder_alerts(spark: SparkSession, base: str) -> DataFrame:
     return inv_plans.reorder_alerts(enriched_table(spark, base))
 
 def inventory_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return inv_plans.inventory_insights(spark, e)
+    return inv_plans.inventory_insights(spark, enriched_table(spark, base), line_summary_table(spark, base))
 
 # ---- marketing reports over the enriched lines ---------------------------------------------------
 
 def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return mkt_plans.campaign_performance(e)
+    return mkt_plans.campaign_performance(line_summary_table(spark, base))
 
 def channel_marketing(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return mkt_plans.channel_marketing(e)
+    return mkt_plans.channel_marketing(line_summary_table(spark, base))
 
 def marketing_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return mkt_plans.marketing_insights(spark, e)
+    return mkt_plans.marketing_insights(spark, line_summary_table(spark, base))
 
 # ---- returns reports over the enriched lines -----------------------------------------------------
 
 def return_reason_costs(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return ret_plans.return_reason_costs(e)
+    return ret_plans.return_reason_costs(line_summary_table(spark, base))
 
 def courier_performance(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return ret_plans.courier_performance(e)
+    return ret_plans.courier_performance(line_summary_table(spark, base))
 
 def return_cost_by_category(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return ret_plans.return_cost_by_category(e)
+    return ret_plans.return_cost_by_category(line_summary_table(spark, base))
 
 def top_returned_products(spark: SparkSession, base: str) -> DataFrame:
     e = enriched_table(spark, base)
@@ -282,12 +271,10 @@ def top_returned_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return ret_plans.order_status_funnel(e)
+    return ret_plans.order_status_funnel(line_summary_table(spark, base))
 
 def returns_insights(spark: SparkSession, base: str) -> DataFrame:
-    e = enriched_table(spark, base)
-    return ret_plans.returns_insights(spark, e)
+    return ret_plans.returns_insights(spark, line_summary_table(spark, base))
 
 
 # ---- star schema ---------------------------------------------------------------------------
@@ -426,7 +413,7 @@ def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_vs_prior_month(spark: SparkSession, base: str) -> DataFrame:
-    return report_plans.latest_vs_prior_month(profit_plans.monthly_trend(enriched_table(spark, base)))
+    return report_plans.latest_vs_prior_month(monthly_trend(spark, base))
 
 
 def long_result_excerpt(spark: SparkSession, base: str) -> DataFrame:

@@ -54,14 +54,16 @@ def pick_last(df: DataFrame, col: str, *order: Column) -> Column:
     return r.agg(F.max_by(F.col(col), F.col("_rn"))).scalar()
 
 
-def complete_months(lines: DataFrame) -> DataFrame:
+def complete_months(lines: DataFrame, first: str = "sale_date", last: str = "sale_date") -> DataFrame:
     """Dated lines with ``month`` = 'yyyy-MM', the first and last months left
-    out when the data do not cover them from their first to their last day."""
-    dated = lines.where(F.col("sale_date").isNotNull())
-    span = dated.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
+    out when the data do not cover them from their first to their last day.
+
+    Rows that sum up lines of one month name the columns of their ``first`` and ``last`` date."""
+    dated = lines.where(F.col(first).isNotNull())
+    span = dated.agg(F.min(first).alias("lo"), F.max(last).alias("hi"))
     packed = span.select(F.struct("lo", "hi").alias("s")).scalar()
     lo, hi = packed.getField("lo"), packed.getField("hi")
-    month = F.date_format(F.col("sale_date"), "yyyy-MM")
+    month = F.date_format(F.col(first), "yyyy-MM")
     first_partial = lo != F.trunc(lo, "month")
     last_partial = hi != F.last_day(hi)
     keep = ~((month == F.date_format(lo, "yyyy-MM")) & first_partial) & \

@@ -8,35 +8,36 @@ from pyspark.sql import functions as F
 
 from saleslens.operators.joins import bounded_broadcast
 from saleslens.operators.ordering import exact_quantiles
-from saleslens.plans.common import small_table, complete_months, margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, complete_months, margin_pct, one_row, pick, pick_last
+from saleslens.plans.summary import line_count, mean, rows_by, total
 
 SEGMENTS = ["Champion", "Loyal", "Potential_Loyal", "At_Risk"]
 
 
-def segment_profitability(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy("customer_segment")
-            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                 F.count(F.lit(1)).alias("orders"), F.avg("estimated_clv").alias("avg_clv"),
-                 F.avg("estimated_cac").alias("avg_cac"), F.avg("loyalty_score").alias("avg_loyalty"))
+def segment_profitability(summary: DataFrame) -> DataFrame:
+    return (rows_by(summary, "customer_segment").groupBy("customer_segment")
+            .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                 line_count().alias("orders"), mean("estimated_clv").alias("avg_clv"),
+                 mean("estimated_cac").alias("avg_cac"), mean("loyalty_score").alias("avg_loyalty"))
             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue")))
             .withColumn("clv_cac_ratio", F.col("avg_clv") / F.col("avg_cac")))
 
 
-def channel_profitability(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy("acquisition_channel")
-            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                 F.count(F.lit(1)).alias("orders"), F.avg("estimated_cac").alias("avg_cac"))
+def channel_profitability(summary: DataFrame) -> DataFrame:
+    return (rows_by(summary, "acquisition_channel").groupBy("acquisition_channel")
+            .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                 line_count().alias("orders"), mean("estimated_cac").alias("avg_cac"))
             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue")))
             .withColumn("revenue_per_order", F.col("revenue") / F.col("orders")))
 
 
-def repeat_vs_new(enriched: DataFrame) -> DataFrame:
+def repeat_vs_new(summary: DataFrame) -> DataFrame:
     kind = F.when(F.col("repeat_customer_flag") == 1, F.lit("Repeat")) \
             .when(F.col("repeat_customer_flag") == 0, F.lit("New"))
-    return (enriched.where(kind.isNotNull()).groupBy(kind.alias("customer_type"))
-            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                 F.count(F.lit(1)).alias("orders"), F.avg("amount").cast("double").alias("avg_order_value"),
-                 F.avg("estimated_clv").alias("avg_clv"), F.avg("return_probability").alias("return_prob"))
+    return (rows_by(summary, "repeat_customer_flag").where(kind.isNotNull()).groupBy(kind.alias("customer_type"))
+            .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                 line_count().alias("orders"), mean("amount").alias("avg_order_value"),
+                 mean("estimated_clv").alias("avg_clv"), mean("return_probability").alias("return_prob"))
             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue"))))
 
 
@@ -64,11 +65,11 @@ def clv_box_by_segment(enriched: DataFrame) -> DataFrame:
     return box_plot(data, "customer_segment", "clv_k")
 
 
-def month_segment_orders(enriched: DataFrame) -> DataFrame:
+def month_segment_orders(summary: DataFrame) -> DataFrame:
     """Lines per complete month and segment, one column per segment, zeros filled."""
-    months = complete_months(enriched)
+    months = complete_months(rows_by(summary, "customer_segment"), "first_date", "last_date")
     return months.groupBy("month").agg(
-        *[F.count(F.when(F.col("customer_segment") == s, F.lit(1))).alias(s) for s in SEGMENTS])
+        *[F.sum(F.when(F.col("customer_segment") == s, F.col("lines")).otherwise(0)).alias(s) for s in SEGMENTS])
 
 
 def customer_retention(lines: DataFrame) -> DataFrame:
@@ -98,19 +99,17 @@ def customer_retention(lines: DataFrame) -> DataFrame:
         F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"))
 
 
-def customer_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    seg = small_table(segment_profitability(enriched))
-    chan = small_table(channel_profitability(enriched))
+def customer_insights(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    seg = small_table(segment_profitability(summary))
+    chan = small_table(channel_profitability(summary))
     seg_order = (F.col("net_profit").desc(), F.col("customer_segment").asc())
     chan_order = (F.col("net_profit").desc(), F.col("acquisition_channel").asc())
-    facts = enriched.agg(
-        msum("amount").alias("rev"),
-        F.sum(F.when(F.col("repeat_customer_flag") == 1, F.col("amount").cast("decimal(18,2)")))
-         .cast("double").alias("rev_repeat"),
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("customer_segment") == "At_Risk", F.lit(1))).alias("n_risk"),
-        F.avg(F.when(F.col("customer_segment") == "Champion", F.col("estimated_clv"))).alias("clv_champion"),
-        F.avg(F.when(F.col("customer_segment") == "At_Risk", F.col("estimated_clv"))).alias("clv_risk"))
+    repeat = rows_by(summary, "repeat_customer_flag").where(F.col("repeat_customer_flag") == 1).agg(total("amount")).scalar()
+    facts = seg.agg(
+        F.sum("revenue").alias("rev"), F.sum("orders").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("customer_segment") == "At_Risk", F.col("orders"))), F.lit(0)).alias("n_risk"),
+        F.max(F.when(F.col("customer_segment") == "Champion", F.col("avg_clv"))).alias("clv_champion"),
+        F.max(F.when(F.col("customer_segment") == "At_Risk", F.col("avg_clv"))).alias("clv_risk"))
     f = facts.select(F.struct(*facts.columns).alias("s")).scalar()
     return one_row(spark).select(
         pick(seg, "customer_segment", *seg_order).alias("best_segment"),
@@ -118,7 +117,7 @@ def customer_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         (pick(seg, "net_profit", *seg_order) - pick_last(seg, "net_profit", *seg_order)).alias("segment_gap"),
         pick(chan, "acquisition_channel", *chan_order).alias("best_channel"),
         pick_last(chan, "acquisition_channel", *chan_order).alias("worst_channel"),
-        (F.lit(100.0) * F.coalesce(f["rev_repeat"], F.lit(0.0)) / F.nullif(f["rev"], F.lit(0.0)))
+        (F.lit(100.0) * F.coalesce(repeat, F.lit(0.0)) / F.nullif(f["rev"], F.lit(0.0)))
         .alias("repeat_revenue_pct"),
         (F.lit(100.0) * f["n_risk"] / F.nullif(f["n"], F.lit(0))).alias("at_risk_pct"),
         (F.lit(100.0) * (f["clv_champion"] - f["clv_risk"]) / F.greatest(f["clv_risk"], F.lit(1.0)))

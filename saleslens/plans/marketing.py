@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.plans.common import small_table, margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, margin_pct, one_row, pick, pick_last
+from saleslens.plans.summary import line_count, mean, rows_by, total
 
 
-def campaign_performance(enriched: DataFrame) -> DataFrame:
+def campaign_performance(summary: DataFrame) -> DataFrame:
     """Per campaign. ``total_marketing_spend`` adds the discount to the campaign
     cost that already contains it, as the shop has always reported it;
     ``total_spend_net`` is the spend counted once."""
-    per = (enriched.groupBy("campaign_name")
-           .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                F.count(F.lit(1)).alias("orders"), msum("campaign_cost").alias("total_campaign_cost"),
-                msum("discount_cost").alias("total_discount_cost"),
-                msum("attributed_revenue").alias("attributed_revenue"),
-                msum("marketing_attribution_cost").alias("attribution_cost"),
-                F.avg("campaign_roi").alias("avg_roi")))
+    per = (rows_by(summary, "campaign_name").groupBy("campaign_name")
+           .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                line_count().alias("orders"), total("campaign_cost").alias("total_campaign_cost"),
+                total("discount_cost").alias("total_discount_cost"),
+                total("attributed_revenue").alias("attributed_revenue"),
+                total("marketing_attribution_cost").alias("attribution_cost"),
+                mean("campaign_roi").alias("avg_roi")))
     spend = F.col("total_campaign_cost") + F.col("total_discount_cost")
     return (per.withColumn("total_marketing_spend", spend)
                .withColumn("total_spend_net", F.col("total_campaign_cost"))
@@ -29,10 +30,10 @@ def campaign_performance(enriched: DataFrame) -> DataFrame:
                                         .otherwise(F.lit("destroys_profit"))))
 
 
-def channel_marketing(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy("acquisition_channel")
-            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                 F.count(F.lit(1)).alias("orders"), F.avg("estimated_cac").alias("avg_cac"))
+def channel_marketing(summary: DataFrame) -> DataFrame:
+    return (rows_by(summary, "acquisition_channel").groupBy("acquisition_channel")
+            .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                 line_count().alias("orders"), mean("estimated_cac").alias("avg_cac"))
             .withColumn("revenue_per_order", F.col("revenue") / F.col("orders"))
             .withColumn("profit_per_order", F.col("net_profit") / F.col("orders")))
 
@@ -55,10 +56,10 @@ def promotion_attribution(enriched: DataFrame) -> DataFrame:
                         .otherwise(F.col("attributed_revenue") / F.nullif("campaign_cost", F.lit(0.0)))))
 
 
-def marketing_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    camp = small_table(campaign_performance(enriched))
+def marketing_insights(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    camp = small_table(campaign_performance(summary))
     order = (F.col("avg_roi").desc(), F.col("campaign_name").asc())
-    chan = small_table(channel_marketing(enriched))
+    chan = small_table(channel_marketing(summary))
     chan_order = (F.col("net_profit").desc(), F.col("acquisition_channel").asc())
     facts = camp.agg(
         F.sum("revenue").alias("rev"), F.sum("total_marketing_spend").alias("spend"),

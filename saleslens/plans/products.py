@@ -7,74 +7,83 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.ordering import ordered_running
-from saleslens.plans.common import small_table, band, margin_pct, msum, one_row, pick, pick_last
+from saleslens.plans.common import small_table, band, margin_pct, msum, one_row, pick, pick_last, ranked
+from saleslens.plans.summary import line_count, mean, rows_by, total
 
 VELOCITY_ORDER = [("Fast", 1), ("Medium", 2), ("Slow", 3)]
 
 
-def category_performance(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy("category")
-            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                 F.count(F.lit(1)).alias("orders"), F.avg("return_probability").alias("return_rate"),
-                 F.avg("contribution_margin").alias("contribution_margin"),
-                 F.avg("profit_margin_pct").alias("avg_margin_pct"))
+def category_performance(summary: DataFrame) -> DataFrame:
+    return (rows_by(summary, "category").groupBy("category")
+            .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                 line_count().alias("orders"), mean("return_probability").alias("return_rate"),
+                 mean("contribution_margin").alias("contribution_margin"),
+                 mean("profit_margin_pct").alias("avg_margin_pct"))
             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue")))
             .withColumn("return_band", band(F.col("return_rate"), 0.15, 0.10)))
 
 
 def abc_summary(enriched: DataFrame) -> DataFrame:
-    total = enriched.agg(msum("amount")).scalar()
+    revenue = enriched.agg(msum("amount")).scalar()
     return (enriched.groupBy("abc_class")
             .agg(F.countDistinct("sku").alias("skus"), msum("amount").alias("revenue"),
                  msum("net_profit").alias("net_profit"), F.count(F.lit(1)).alias("orders"))
-            .withColumn("revenue_share", F.lit(100.0) * F.col("revenue") / F.nullif(total, F.lit(0.0)))
+            .withColumn("revenue_share", F.lit(100.0) * F.col("revenue") / F.nullif(revenue, F.lit(0.0)))
             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue"))))
 
 
-def velocity_summary(enriched: DataFrame) -> DataFrame:
+def velocity_summary(summary: DataFrame) -> DataFrame:
     """Exactly three rows in the order Fast, Medium, Slow; absent classes have null measures."""
-    spark = enriched.sparkSession
+    spark = summary.sparkSession
     classes = spark.createDataFrame(VELOCITY_ORDER, "velocity_class string, class_order int")
-    per = (enriched.groupBy("velocity_class")
-           .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                F.count(F.lit(1)).alias("orders"), F.avg("return_probability").alias("return_rate"),
-                F.avg("dead_stock_flag").alias("dead_stock_rate"))
+    per = (rows_by(summary, "velocity_class").groupBy("velocity_class")
+           .agg(total("amount").alias("revenue"), total("net_profit").alias("net_profit"),
+                line_count().alias("orders"), mean("return_probability").alias("return_rate"),
+                mean("dead_stock_flag").alias("dead_stock_rate"))
            .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue"))))
     return (classes.join(per, "velocity_class", "left")
                    .select("velocity_class", "class_order", "revenue", "net_profit", "orders",
                            "return_rate", "dead_stock_rate", "net_margin_pct"))
 
 
-def product_ranking(enriched: DataFrame) -> DataFrame:
+def product_totals(enriched: DataFrame) -> DataFrame:
+    """Revenue, net profit, lines and return rate of every (SKU, category)."""
+    return (enriched.groupBy("sku", "category")
+            .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
+                 F.count(F.lit(1)).alias("orders"), F.avg("return_probability").alias("return_rate"))
+            .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue"))))
+
+
+def product_ranking(totals: DataFrame) -> DataFrame:
     """Every (SKU, category) with its net-profit rank (1 = most profitable).
 
-    The rank is computed over value ranges in parallel, not in one task.
+    The rank is computed over value ranges in parallel, not in one task. ``totals``
+    is read several times, so it should be a written table.
     """
-    pairs = (enriched.groupBy("sku", "category")
-             .agg(msum("amount").alias("revenue"), msum("net_profit").alias("net_profit"),
-                  F.count(F.lit(1)).alias("orders"), F.avg("return_probability").alias("return_rate"))
-             .withColumn("net_margin_pct", margin_pct(F.col("net_profit"), F.col("revenue"))))
-    ranked = ordered_running(pairs, "net_profit", ["sku", "category"], descending=True,
+    placed = ordered_running(totals, "net_profit", ["sku", "category"], descending=True,
                              position_col="profit_rank")
-    return ranked.select("sku", "category", "revenue", "net_profit", "orders", "return_rate",
+    return placed.select("sku", "category", "revenue", "net_profit", "orders", "return_rate",
                          "net_margin_pct", F.col("profit_rank").cast("bigint"))
 
 
-def top_bottom_products(ranking: DataFrame, n: int = 12) -> DataFrame:
-    total = ranking.agg(F.count(F.lit(1))).scalar()
-    top = ranking.where(F.col("profit_rank") <= n).select(
-        F.lit("top").alias("side"), F.col("profit_rank").cast("int").alias("position"),
-        "sku", "category", "net_profit")
-    bottom = ranking.where(F.col("profit_rank") > total - n).select(
-        F.lit("bottom").alias("side"), (total - F.col("profit_rank") + 1).cast("int").alias("position"),
-        "sku", "category", "net_profit")
-    return top.unionByName(bottom)
+def top_bottom_products(totals: DataFrame, n: int = 12) -> DataFrame:
+    """The ``n`` most and the ``n`` least profitable (SKU, category), by two bounded sorts.
+
+    Position 1 is the best of the top and the worst of the bottom; ties follow the ranking."""
+    best = [F.col("net_profit").desc_nulls_last(), F.col("sku").asc_nulls_first(), F.col("category").asc_nulls_first()]
+    worst = [F.col("net_profit").asc_nulls_first(), F.col("sku").desc_nulls_last(), F.col("category").desc_nulls_last()]
+
+    def side(name: str, order: list) -> DataFrame:
+        return ranked(totals.orderBy(*order).limit(n), *order).select(
+            F.lit(name).alias("side"), F.col("_rn").cast("int").alias("position"), "sku", "category", "net_profit")
+
+    return side("top", best).unionByName(side("bottom", worst))
 
 
-def return_vs_contribution(enriched: DataFrame) -> DataFrame:
-    per = enriched.groupBy("category").agg(F.avg("return_probability").alias("return_rate"),
-                                           F.avg("contribution_margin").alias("avg_contribution"),
-                                           msum("net_profit").alias("net_profit"))
+def return_vs_contribution(summary: DataFrame) -> DataFrame:
+    per = rows_by(summary, "category").groupBy("category").agg(
+        mean("return_probability").alias("return_rate"), mean("contribution_margin").alias("avg_contribution"),
+        total("net_profit").alias("net_profit"))
     # one row per category: the means across rows are over a small frame
     everything = Window.partitionBy()
     return (per.withColumn("mean_return_rate", F.avg("return_rate").over(everything))
@@ -83,12 +92,11 @@ def return_vs_contribution(enriched: DataFrame) -> DataFrame:
                            & (F.col("avg_contribution") < F.col("mean_contribution"))))
 
 
-def product_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    cats = small_table(category_performance(enriched))
+def product_insights(spark: SparkSession, enriched: DataFrame, totals: DataFrame, summary: DataFrame) -> DataFrame:
+    cats = small_table(category_performance(summary))
     order = (F.col("net_profit").desc(), F.col("category").asc())
     abc = small_table(abc_summary(enriched))
-    pairs = enriched.groupBy("sku", "category").agg(msum("net_profit").alias("net_profit"))
-    velocity = small_table(velocity_summary(enriched))
+    velocity = small_table(velocity_summary(summary))
     return one_row(spark).select(
         pick(cats, "category", *order).alias("best_category"),
         pick_last(cats, "category", *order).alias("worst_category"),
@@ -98,8 +106,7 @@ def product_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         abc.where(F.col("abc_class") == "A").select("revenue_share").scalar().alias("a_revenue_share"),
         abc.where(F.col("abc_class") == "A").select("net_profit").scalar().alias("a_net_profit"),
         abc.where(F.col("abc_class") == "C").select("net_profit").scalar().alias("c_net_profit"),
-        F.lit(pairs.agg(F.count(F.when(F.col("net_profit") < 0, F.lit(1)))).collect()[0][0])
-        .alias("loss_making_skus"),
+        totals.agg(F.count(F.when(F.col("net_profit") < 0, F.lit(1)))).scalar().alias("loss_making_skus"),
         F.coalesce(velocity.where(F.col("velocity_class") == "Slow").select("net_profit").scalar(),
                    F.lit(0.0)).alias("slow_net_profit"))
 

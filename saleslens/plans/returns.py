@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.plans.common import small_table, band, msum, one_row, pick
+from saleslens.plans.summary import line_count, mean, rows_by, total
 
 # Return cost components: display name and column.
 RETURN_COMPONENTS = [
@@ -18,57 +19,58 @@ RETURN_COMPONENTS = [
 ]
 
 
-def return_reason_costs(enriched: DataFrame) -> DataFrame:
-    lines = enriched.where((F.col("refund_amount") > 0) & F.col("return_reason").isNotNull())
+def return_reason_costs(summary: DataFrame) -> DataFrame:
+    lines = rows_by(summary, "return_reason").where(F.col("refunded") & F.col("return_reason").isNotNull())
     per = lines.groupBy("return_reason").agg(
-        F.count(F.lit(1)).alias("count"), msum("refund_amount").alias("total_refund"),
-        msum("refurbishment_cost").alias("refurb_cost"), msum("disposal_cost").alias("disposal_cost"),
-        msum("refund_processing_cost").alias("processing_cost"),
-        msum("reverse_logistics_cost").alias("reverse_logistics"))
-    total = (F.col("total_refund") + F.col("refurb_cost") + F.col("disposal_cost")
-             + F.col("processing_cost") + F.col("reverse_logistics"))
+        line_count().alias("count"), total("refund_amount").alias("total_refund"),
+        total("refurbishment_cost").alias("refurb_cost"), total("disposal_cost").alias("disposal_cost"),
+        total("refund_processing_cost").alias("processing_cost"),
+        total("reverse_logistics_cost").alias("reverse_logistics"))
+    every_cost = (F.col("total_refund") + F.col("refurb_cost") + F.col("disposal_cost")
+                  + F.col("processing_cost") + F.col("reverse_logistics"))
     # one row per reason: the share of all counted lines is over a small frame
     pct = F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())
-    return (per.withColumn("total_return_cost", total)
+    return (per.withColumn("total_return_cost", every_cost)
                .withColumn("pct_of_returns", pct)
                .withColumn("band", band(F.col("pct_of_returns"), 20, 10)))
 
 
-def courier_performance(enriched: DataFrame) -> DataFrame:
-    return (enriched.where(F.col("courier_partner").isNotNull()).groupBy("courier_partner")
-            .agg(F.count(F.lit(1)).alias("shipments"), msum("shipping_cost").alias("total_shipping_cost"),
-                 F.avg("shipping_cost").alias("avg_shipping_cost"),
-                 F.avg("delay_probability").alias("avg_delay_prob"),
-                 F.avg("return_probability").alias("return_rate"), msum("net_profit").alias("net_profit"))
+def courier_performance(summary: DataFrame) -> DataFrame:
+    return (rows_by(summary, "courier_partner").where(F.col("courier_partner").isNotNull()).groupBy("courier_partner")
+            .agg(line_count().alias("shipments"), total("shipping_cost").alias("total_shipping_cost"),
+                 mean("shipping_cost").alias("avg_shipping_cost"),
+                 mean("delay_probability").alias("avg_delay_prob"),
+                 mean("return_probability").alias("return_rate"), total("net_profit").alias("net_profit"))
             .withColumn("cost_per_shipment", F.col("total_shipping_cost") / F.col("shipments"))
             .withColumn("delay_band", band(F.col("avg_delay_prob"), 0.10, 0.15, higher_is_worse=False)))
 
 
-def return_cost_by_category(enriched: DataFrame) -> DataFrame:
-    per = enriched.where(F.col("refund_amount") > 0).groupBy("category").agg(
-        *[msum(c).alias(c) for _, c in RETURN_COMPONENTS])
+def return_cost_by_category(summary: DataFrame) -> DataFrame:
+    per = rows_by(summary, "category").where("refunded").groupBy("category").agg(
+        *[total(c).alias(c) for _, c in RETURN_COMPONENTS])
     rows = F.array(*[F.struct(F.lit(n).alias("component"), (F.col(c) / 1_000_000.0).alias("cost_millions"))
                      for n, c in RETURN_COMPONENTS])
     return per.select("category", F.explode(rows).alias("r")).select("category", "r.*")
 
 
-def order_status_funnel(enriched: DataFrame) -> DataFrame:
-    per = enriched.where(F.col("status").isNotNull()).groupBy("status").agg(
-        F.count(F.lit(1)).alias("orders"), msum("amount").alias("revenue"),
-        msum("net_profit").alias("net_profit"))
+def order_status_funnel(summary: DataFrame) -> DataFrame:
+    per = rows_by(summary, "status").where(F.col("status").isNotNull()).groupBy("status").agg(
+        line_count().alias("orders"), total("amount").alias("revenue"),
+        total("net_profit").alias("net_profit"))
     return per.withColumn("order_pct", F.lit(100.0) * F.col("orders")
                           / F.sum("orders").over(Window.partitionBy()))
 
 
-def returns_insights(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    reasons = small_table(return_reason_costs(enriched))
+def returns_insights(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    reasons = small_table(return_reason_costs(summary))
     order = (F.col("total_return_cost").desc(), F.col("return_reason").asc())
-    couriers = small_table(courier_performance(enriched))
-    facts = enriched.agg(
-        msum("refund_amount").alias("refund"),
-        (F.lit(100.0) * F.avg(F.when(F.col("status") == "Cancelled", 1.0).otherwise(0.0))).alias("cancelled"),
-        (F.lit(100.0) * F.avg(F.when(F.col("status") == "Shipped - Delivered to Buyer", 1.0).otherwise(0.0)))
-        .alias("delivered"))
+    couriers = small_table(courier_performance(summary))
+
+    def share(status: str):
+        return F.lit(100.0) * F.sum(F.when(F.col("status") == status, F.col("lines")).otherwise(0)) / line_count()
+
+    facts = rows_by(summary, "status").agg(total("refund_amount").alias("refund"), share("Cancelled").alias("cancelled"),
+                                           share("Shipped - Delivered to Buyer").alias("delivered"))
     f = facts.select(F.struct(*facts.columns).alias("s")).scalar()
     total_cost = reasons.agg(F.sum("total_return_cost")).scalar()
     gap = couriers.agg(F.max("avg_delay_prob") - F.min("avg_delay_prob")).scalar()
