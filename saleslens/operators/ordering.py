@@ -82,24 +82,51 @@ def ordered_running(df: DataFrame, value: str, ties: list[str] | None = None,
     return out.drop(*drop)
 
 
+def _positions_by_range(df: DataFrame, order: list[Column], position_col: str, sum_col: str | None = None,
+                        running_col: str = "_running", partitions: int | None = None) -> DataFrame:
+    """Position of every row in ``order``, and the running sum of ``sum_col`` if one is given.
+
+    Rows are range-partitioned by all columns of the order, so rows of equal value are
+    spread by their tie-breaks. Every partition starts after the rows and the sum of
+    those before it. The partitioned frame is written first, so that the totals and the
+    positions see the same partitions.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = _written(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                        .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+    weight = F.col(sum_col) if sum_col else F.lit(0)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: a bounded frame
+    offsets = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.sum(weight).alias("_sum")).select(
+        "_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_s_before"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    out = staged.join(F.broadcast(offsets), "_pid").withColumn(position_col, F.col("_n_before") + local + 1)
+    if sum_col:
+        upto = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn(running_col, F.col("_s_before") + F.coalesce(F.sum(weight).over(upto), F.lit(0)))
+    return out.drop("_pid", "_mid", "_n_before", "_s_before")
+
+
 def global_positions(df: DataFrame, value: str, ties: list[str], descending: bool = True,
-                     sum_col: str | None = None, buckets: int = 64,
+                     sum_col: str | None = None,
                      position_col: str = "_position", running_col: str = "_running",
                      single_task_rows: int | None = None) -> DataFrame:
-    """``ordered_running`` over the whole frame (one order for all rows).
+    """Position of each row in one order (value, *ties) of the whole frame and, when
+    ``sum_col`` is given, its running sum. Null values order last.
 
     With ``single_task_rows``, a frame proven to have at most that many rows
     is ordered by one window instead (fewer jobs for small frames).
     """
+    order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    order = [order_value, *[F.col(t).asc_nulls_first() for t in ties]]
     if single_task_rows is not None and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-        order = [order_value, *[F.col(t).asc_nulls_first() for t in ties]]
         out = df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
         if sum_col:
             upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
             out = out.withColumn(running_col, F.sum(sum_col).over(upto))
         return out
-    return ordered_running(df, value, ties, [], descending, sum_col, buckets, position_col, running_col)
+    return _positions_by_range(df, order, position_col, sum_col, running_col)
 
 
 # Rank error of the sketch that brackets a quantile, as a share of the rows.
@@ -198,30 +225,14 @@ def surrogate_keys(df: DataFrame, order_cols: list[str], key_name: str, partitio
     """Number rows 1, 2, ... in ascending order of ``order_cols`` (nulls first,
     strings in byte order) without sorting everything in one task.
 
-    Rows are range-partitioned and sorted inside each partition; every
-    partition then starts after the row counts of the partitions before it.
-    The partitioned frame is written first, so the partition ids and
-    positions used for the offsets are the same ones the keys are built from.
     A frame proven to have at most ``single_task_rows`` rows is numbered by one
     window instead.
     """
     from saleslens.session import materialize
-    spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     # written first, so that counting and numbering do not each aggregate the lines
     frozen = materialize(df, "keys")
     if frozen.limit(single_task_rows + 1).count() <= single_task_rows:
         # proven small: one ordered window
         return frozen.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = materialize(frozen.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                               .withColumn("_pid", F.spark_partition_id())
-                               .withColumn("_mid", F.monotonically_increasing_id()), "keys")
-    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: a bounded frame
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (staged.join(F.broadcast(offsets), "_pid")
-                  .withColumn(key_name, F.col("_offset") + local + 1)
-                  .drop("_pid", "_mid", "_offset"))
+    return _positions_by_range(frozen, order, key_name, partitions=partitions)

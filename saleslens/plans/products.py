@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslens.operators.ordering import ordered_running
+from saleslens.operators.ordering import SINGLE_TASK_ROWS, global_positions
 from saleslens.plans.common import small_table, band, margin_pct, msum, one_row, pick, pick_last, ranked
 from saleslens.plans.summary import line_count, mean, rows_by, total
 
@@ -60,8 +60,8 @@ def product_ranking(totals: DataFrame) -> DataFrame:
     The rank is computed over value ranges in parallel, not in one task. ``totals``
     is read several times, so it should be a written table.
     """
-    placed = ordered_running(totals, "net_profit", ["sku", "category"], descending=True,
-                             position_col="profit_rank")
+    placed = global_positions(totals, "net_profit", ["sku", "category"], position_col="profit_rank",
+                              single_task_rows=SINGLE_TASK_ROWS)
     return placed.select("sku", "category", "revenue", "net_profit", "orders", "return_rate",
                          "net_margin_pct", F.col("profit_rank").cast("bigint"))
 

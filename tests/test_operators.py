@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslens.operators import ordering
 from saleslens.operators.joins import attach_key_stats
-from saleslens.operators.ordering import column_quantiles, exact_quantiles, ordered_running, surrogate_keys
+from saleslens.operators.ordering import column_quantiles, exact_quantiles, global_positions, ordered_running, surrogate_keys
 
 
 def _lines(spark, n=3000):
@@ -48,6 +48,20 @@ def test_ordered_running_matches_sorted_cumsum(spark):
     assert np.allclose(merged["_running"], merged["cum"])
 
 
+@pytest.mark.parametrize("single_task_rows", [None, 10_000])
+@pytest.mark.parametrize("descending", [True, False])
+def test_global_positions_spread_equal_values(spark, single_task_rows, descending):
+    v = np.random.default_rng(3).integers(-50, 50, 3000).astype(object)
+    v[:1500], v[1500:1520] = 0, None  # half of all rows tie
+    rows = [(f"s{i:05d}", x) for i, x in enumerate(v.tolist())]
+    out = global_positions(spark.createDataFrame(rows, "id string, v long"), "v", ["id"], descending, sum_col="v",
+                           single_task_rows=single_task_rows)
+    ordered = sorted(rows, key=lambda r: (r[1] is None, (-1 if descending else 1) * (r[1] or 0), r[0]))
+    sums = np.cumsum([x or 0 for _, x in ordered]).tolist()
+    found = sorted((r["_position"], r["id"], r["_running"]) for r in out.collect())
+    assert found == [(i, name, total) for i, ((name, _), total) in enumerate(zip(ordered, sums), start=1)]
+
+
 def test_exact_quantiles_match_linear_interpolation(spark):
     rng = np.random.default_rng(5)
     g = rng.choice(["a", "b", "c"], size=4000, p=[0.7, 0.2, 0.1])
