@@ -31,12 +31,22 @@ VECTORS_PER_FILTER = 24
 LEAST_WORDS = 64
 
 
+def largest_sums(first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` largest sums of one number of each array (all of them, if there are fewer).
+
+    Only the ``n`` largest numbers of either array can be part of them.
+    """
+    sums = np.add.outer(np.sort(first)[-n:], np.sort(second)[-n:]).ravel()
+    return np.partition(sums, len(sums) - n)[-n:] if len(sums) > n else sums
+
+
 @lru_cache(maxsize=4 * CODES)
 def product_code(dimensions: int, words: int, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Rotation, the two codes of ``words`` unit vectors each, and the cap's least product.
 
     The same for every task. The limit is set on random vectors, so that one
-    lies in FILTERS_PER_CODE of the words**2 caps on average.
+    lies in FILTERS_PER_CODE of the words**2 caps on average. They are taken one by
+    one, so memory does not grow with the number of caps.
     """
     chance = np.random.default_rng([dimensions, words, number])
     rotation = np.linalg.qr(chance.normal(size=(dimensions, dimensions)))[0]
@@ -45,8 +55,14 @@ def product_code(dimensions: int, words: int, number: int) -> tuple[np.ndarray,
     first, second = (c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12) for c in codes)
     probe = chance.normal(size=(max(20, 4_000_000 // words ** 2), dimensions))
     probe /= np.linalg.norm(probe, axis=1, keepdims=True)
-    sums = (probe[:, :half] @ first.T)[:, :, None] + (probe[:, half:] @ second.T)[:, None, :]
-    return rotation, first, second, float(np.quantile(sums, max(0.0, 1 - FILTERS_PER_CODE / words ** 2)))
+    held = FILTERS_PER_CODE * len(probe)
+    largest = np.zeros(0)
+    for left, right in zip(probe[:, :half] @ first.T, probe[:, half:] @ second.T):
+        sums = largest_sums(left, right, held)
+        if len(largest) == held:
+            sums = sums[sums > largest[0]]
+        largest = np.sort(np.concatenate([largest, sums]))[-held:]
+    return rotation, first, second, float(largest[0])
 
 
 def caps_of(vectors: np.ndarray, words: int) -> list[np.ndarray]:

@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from saleslens.llm import blocks
-from saleslens.llm.embeddings import embedding_near_duplicates, near_duplicates
+from saleslens.llm.embeddings import FILTERS_PER_CODE, caps_of, embedding_near_duplicates, largest_sums, near_duplicates, product_code
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
 
@@ -58,3 +60,21 @@ def test_odd_vectors(spark):
 
 def test_query(spark, sf001):
     assert embedding_near_duplicates(spark, sf001).count() == spark.read.parquet(f"{sf001}/embeddings.parquet").count()
+
+
+def test_memory_of_the_filters_does_not_grow_with_their_number():
+    tracemalloc.start()
+    product_code.__wrapped__(48, 4000, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4000 ** 2 * 8 / 4  # far less than one number for each filter
+
+
+@pytest.mark.parametrize("words", [64, 150, 700])
+def test_vectors_lie_in_as_many_filters_as_planned(words):
+    chance = np.random.default_rng(1)
+    a, b = chance.normal(size=40), chance.normal(size=40)
+    assert np.allclose(np.sort(largest_sums(a, b, 30)), np.sort(np.add.outer(a, b).ravel())[-30:])
+    vectors = chance.normal(size=(400, 48))
+    caps = caps_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), words)
+    assert 0.5 < np.mean([len(c) for c in caps]) / (8 * FILTERS_PER_CODE) < 2
