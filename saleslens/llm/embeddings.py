@@ -86,7 +86,7 @@ def _unit(vectors) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def block_links(vectors: np.ndarray, caps: list[np.ndarray], own_cap: int, sides: np.ndarray, min_cosine: float) -> np.ndarray:
+def block_links(vectors: np.ndarray, lower_caps: list[np.ndarray], sides: np.ndarray, min_cosine: float) -> np.ndarray:
     """Which members of one filter are linked, leaving out pairs that also share a filter of lower number."""
     near = vectors @ vectors.T >= min_cosine
     np.fill_diagonal(near, False)
@@ -94,7 +94,7 @@ def block_links(vectors: np.ndarray, caps: list[np.ndarray], own_cap: int, sides
         near &= sides[:, None] != sides[None, :]
     some = np.flatnonzero(near.any(axis=1))
     if len(some):
-        lower = [caps[i][caps[i] < own_cap] for i in some]
+        lower = [lower_caps[i] for i in some]
         numbers, column = np.unique(np.concatenate(lower), return_inverse=True)
         held = np.zeros((len(some), len(numbers)), np.float32)
         held[np.repeat(np.arange(len(some)), [len(c) for c in lower]), column] = 1
@@ -122,16 +122,19 @@ def cap_links(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """
     words = max(LEAST_WORDS, int(np.ceil(np.sqrt(classes.count() * FILTERS_PER_CODE / VECTORS_PER_FILTER))))
 
+    # every copy of a vector carries filter numbers, so they are kept as short as they can be
+    number, kind = (np.int32, "int") if CODES * words ** 2 < 2 ** 31 else (np.int64, "long")
+
     def decode(batches):
         for batch in batches:
             for size, part in batch.groupby(batch["v"].map(len)):
-                caps = caps_of(_unit(part["v"]), words)
+                caps = [c.astype(number) for c in caps_of(_unit(part["v"]), words)]
                 yield part.assign(caps=caps, size=size)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for block in each_block(rows, ["node", "class"]):
-            near = block_links(_unit(block["v"]), list(block["caps"]), block["cap"].iat[0], block["_side"].to_numpy(), min_cosine)
+            near = block_links(_unit(block["v"]), list(block["lower"]), block["_side"].to_numpy(), min_cosine)
             linked = near.any(axis=1)
             if linked.any():
                 node = block["node"].to_numpy()
@@ -139,9 +142,10 @@ def cap_links(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
                                            "links": near @ block["n"].to_numpy()})[linked])
         return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("class", "node", "root", "links")})
 
-    decoded = classes.mapInPandas(decode, "class long, node long, n long, v array<float>, caps array<long>, size int")
-    filed = materialize(decoded, "caps").select("*", F.explode("caps").alias("cap")).withColumn("key", F.xxhash64("size", "cap"))
-    return (comparison_blocks(filed, "key", "class").drop("key", "size")
+    decoded = classes.mapInPandas(decode, f"class long, node long, n long, v array<float>, caps array<{kind}>, size int")
+    filed = (materialize(decoded, "caps").select("*", F.posexplode("caps").alias("at", "cap"))
+             .select("class", "node", "n", "v", F.slice("caps", 1, F.col("at")).alias("lower"), F.xxhash64("size", "cap").alias("key")))
+    return (comparison_blocks(filed, "key", "class").drop("key")
             .groupBy("_bundle").applyInPandas(compare, "class long, node long, root long, links long"))
 
 
