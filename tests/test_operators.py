@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslens.operators import ordering
 from saleslens.operators.joins import attach_key_stats
+from saleslens.sources import current_lines
 from saleslens.operators.ordering import column_quantiles, exact_quantiles, global_positions, ordered_running, surrogate_keys
 
 
@@ -33,6 +34,19 @@ def test_attach_key_stats_equals_plain_join(spark, broadcast_bytes):
     assert set(got.columns) == {"k", "top"}
 
 
+def test_lines_delivered_once_are_not_shuffled_in_a_large_feed(spark, monkeypatch, tmp_path):
+    # made-up feed: every tenth line comes again with a correction, one of them twice; two lines have no id
+    rows = [(i, 1, f"first {i}") for i in range(500)] + [(i, 2, f"second {i}") for i in range(0, 500, 10)]
+    rows += [(0, 3, "third 0"), (0, 3, "third 0"), (None, 1, "first"), (None, 2, "second")]
+    spark.createDataFrame(rows, "row_index long, ingested_at long, note string").write.parquet(str(tmp_path / "feed"))
+    monkeypatch.setattr(current_lines, "LARGE_FEED_BYTES", 0)
+    out = current_lines.latest_versions(spark.read.parquet(str(tmp_path / "feed")))
+    newest = {i: (at, note) for i, at, note in sorted(rows, key=lambda r: r[1])}
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(i, *v) for i, v in newest.items()], key=str)
+    once = [r for part in out.rdd.glom().collect()[:-current_lines.partitions_for(out)] for r in part]
+    assert len(once) == 450
+
+
 def test_ordered_running_matches_sorted_cumsum(spark):
     rng = np.random.default_rng(3)
     v = np.round(rng.normal(0, 50, 5000), 0)
