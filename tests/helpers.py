@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import re
 from decimal import Decimal
 
 import duckdb
@@ -25,6 +26,12 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
     return duck_connection(folder).execute(sql).fetchdf()
 
 
+def shuffles_of(df, column: str) -> int:
+    """How many shuffles of the plan of ``df`` carry ``column``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput [^\n]*\b{column}#", plan))
+
+
 def _norm(v):
     if v is None or v is pd.NaT:
         return None

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens.operators import ordering
-from saleslens.operators.joins import attach_key_stats
+from saleslens.operators.joins import attach_all_key_stats, attach_key_stats
 from saleslens.sources import current_lines
+from tests.helpers import shuffles_of
 from saleslens.operators.ordering import column_quantiles, exact_quantiles, global_positions, ordered_running, surrogate_keys
 
 
@@ -34,6 +35,19 @@ def test_attach_key_stats_equals_plain_join(spark, broadcast_bytes):
     assert set(got.columns) == {"k", "top"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20])
+def test_several_key_stats_move_whole_lines_once_at_most(spark, broadcast_bytes):
+    lines = _lines(spark).withColumn("day", F.col("row_index") % 7).withColumn("note", F.concat(F.lit("n"), "row_index"))
+    by_key = lines.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"), F.max("row_index").alias("top"))
+    by_day = lines.groupBy("k", "day").agg(F.count(F.lit(1)).alias("_rows"), F.min("row_index").alias("first"))
+    out = attach_all_key_stats(lines, [(by_key, ["k"]), (by_day, ["k", "day"])], broadcast_bytes=broadcast_bytes)
+    pdf = lines.toPandas().fillna({"k": "(none)"})
+    pdf["top"], pdf["first"] = pdf.groupby("k")["row_index"].transform("max"), pdf.groupby(["k", "day"])["row_index"].transform("min")
+    found = out.toPandas().fillna({"k": "(none)"})[list(pdf.columns)].sort_values("row_index", ignore_index=True)
+    pd.testing.assert_frame_equal(found, pdf.sort_values("row_index", ignore_index=True))
+    assert shuffles_of(out, "note") == (1 if broadcast_bytes == 0 else 0)
+
+
 def test_lines_delivered_once_are_not_shuffled_in_a_large_feed(spark, monkeypatch, tmp_path):
     # made-up feed: every tenth line comes again with a correction, one of them twice; two lines have no id
     rows = [(i, 1, f"first {i}") for i in range(500)] + [(i, 2, f"second {i}") for i in range(0, 500, 10)]
