@@ -1,12 +1,17 @@
 """Skew-safe joins, global ordering, exact quantiles and surrogate keys against brute force."""
 
+import datetime
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from saleslens.operators import ordering
+from saleslens.operators.inventory import sku_days
 from saleslens.operators.joins import attach_all_key_stats, attach_key_stats
+from saleslens.operators.product import sku_profile
 from saleslens.sources import current_lines
 from tests.helpers import shuffles_of
 from saleslens.operators.ordering import column_quantiles, exact_quantiles, global_positions, ordered_running, surrogate_keys
@@ -48,6 +53,15 @@ def test_several_key_stats_move_whole_lines_once_at_most(spark, broadcast_bytes)
     assert shuffles_of(out, "note") == (1 if broadcast_bytes == 0 else 0)
 
 
+def test_tables_of_skus_are_not_gathered_for_a_broadcast(spark, tmp_path):
+    # made-up sales: five SKUs on three days
+    rows = [(f"s{i % 5}", datetime.date(2024, 1, 1 + i % 3), "Shipped", 1 + i % 2, Decimal(10 + i)) for i in range(60)]
+    lines = spark.createDataFrame(rows, "sku string, sale_date date, status string, qty int, amount decimal(12,2)")
+    profile = sku_profile(sku_days(lines), 2, datetime.date(2024, 1, 3))
+    assert profile.count() == 5
+    assert "Broadcast" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_delivered_once_are_not_shuffled_in_a_large_feed(spark, monkeypatch, tmp_path):
     # made-up feed: every tenth line comes again with a correction, one of them twice; two lines have no id
     rows = [(i, 1, f"first {i}") for i in range(500)] + [(i, 2, f"second {i}") for i in range(0, 500, 10)]
