@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from saleslens.llm.phrases import collocations
+from saleslens.llm.phrases import collocations, write_counts
 from tests.llm.rows import documents
 
 
@@ -57,3 +58,15 @@ def test_matches_counting_everything(spark, texts, top, min_count):
 def test_no_documents(spark):
     assert collocations(documents(spark, []).limit(0)).count() == 0
     assert collocations(documents(spark, [(1, "too few words", "en")])).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
+def test_texts_reach_the_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    found = write_counts(spark.range(0, 2500, 1, 1).mapInArrow(sizes, "rows long"), "sizes")
+    assert sorted(r["rows"] for r in found.collect()) == [500, 1000, 1000]
+    assert spark.conf.get(setting) == before
